@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import dashboard as ops
-from tidemark.plans.score_store import cleaned_scores
+from tidemark.plans.score_store import CLEANED_SCORES_SQL, cleaned_scores
 from tidemark.sources.tables import work_dir
 
 # The range the report queries use: 2025-03-10 up to midnight at the start of 2025-04-20.
@@ -122,3 +122,86 @@ def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     written = refresh_dashboard(spark, labelled_scores(spark, data_dir), DEFAULT_START, DEFAULT_END, out)
     counts = [(name, spark.read.parquet(path).count(), path) for name, path in written.items()]
     return spark.createDataFrame(counts, "panel string, n_rows long, path string")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the panel queries return, over the tables
+# registered as views under their names; tests compare them with DuckDB.
+
+LABEL_EMOTIONS_SQL = f"""
+SELECT *, CASE WHEN flair >= 0.9 THEN 'Very Positive' WHEN flair >= 0.5 THEN 'Positive'
+               WHEN flair <= -0.9 THEN 'Very Negative' WHEN flair <= -0.5 THEN 'Negative'
+               ELSE 'Neutral' END AS emotion
+FROM ({CLEANED_SCORES_SQL})
+"""
+
+SCORE_TIME_BOUNDS_SQL = f"SELECT min(timestamp) AS first_ts, max(timestamp) AS last_ts FROM ({CLEANED_SCORES_SQL})"
+
+FILTER_SCORE_WINDOW_SQL = f"""
+SELECT * FROM ({LABEL_EMOTIONS_SQL})
+WHERE timestamp >= TIMESTAMP '2025-03-10 00:00:00' AND timestamp <= TIMESTAMP '2025-04-20 00:00:00'
+"""
+
+_ROWS = f"({FILTER_SCORE_WINDOW_SQL})"
+_M = ["flair", "tb_polarity", "tb_subjectivity", "vader_pos", "vader_neg", "vader_neu", "vader_compound"]
+
+DAILY_TREND_SQL = f"""
+WITH d AS (SELECT CAST(timestamp AS DATE) AS date, {", ".join(f"avg({m}) AS {m}_mean" for m in _M)}
+           FROM {_ROWS} GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series(min(CAST(timestamp AS DATE)), max(CAST(timestamp AS DATE)), INTERVAL 1 day)) AS DATE) AS date
+      FROM {_ROWS} HAVING count(*) > 0)
+SELECT s.date, {", ".join(f"d.{m}_mean" for m in _M)} FROM s LEFT JOIN d ON s.date = d.date
+"""
+
+EMOTION_DISTRIBUTION_SQL = f"""
+SELECT emotion, count(*) AS n, count(*) / sum(count(*)) OVER () AS share,
+       row_number() OVER (ORDER BY count(*) DESC, emotion) AS rank
+FROM {_ROWS} GROUP BY emotion
+"""
+
+HOURLY_HEATMAP_SQL = f"""
+SELECT CAST(timestamp AS DATE) AS date,
+       {", ".join(f"avg(flair) FILTER (WHERE hour(timestamp) = {h}) AS h{h:02d}" for h in range(24))}
+FROM {_ROWS} WHERE flair IS NOT NULL GROUP BY 1
+"""
+
+EMOTION_MODEL_PROFILE_SQL = f"""
+SELECT emotion, avg(flair) AS flair_mean, avg(tb_polarity) AS tb_polarity_mean,
+       avg(vader_compound) AS vader_compound_mean
+FROM {_ROWS} GROUP BY emotion
+"""
+
+EMOTION_PROFILE_LONG_SQL = f"""
+SELECT emotion, 'flair' AS model, avg(flair) AS mean FROM {_ROWS} GROUP BY emotion
+UNION ALL SELECT emotion, 'tb_polarity', avg(tb_polarity) FROM {_ROWS} GROUP BY emotion
+UNION ALL SELECT emotion, 'vader_compound', avg(vader_compound) FROM {_ROWS} GROUP BY emotion
+"""
+
+_PAIRS_LONG = " UNION ALL ".join(
+    f"SELECT emotion, '{x}' AS x, '{y}' AS y, {x} AS xv, {y} AS yv FROM {_ROWS} "
+    f"WHERE {x} IS NOT NULL AND {y} IS NOT NULL"
+    for x, y in [("flair", "tb_polarity"), ("flair", "vader_compound"), ("tb_polarity", "vader_compound")]
+)
+
+MODEL_PAIR_CORRELATION_SQL = f"""
+SELECT emotion, x, y, count(*) AS n,
+       CASE WHEN count(*) < 2 OR stddev_samp(xv) = 0 OR stddev_samp(yv) = 0 THEN NULL
+            ELSE corr(xv, yv) END AS r
+FROM ({_PAIRS_LONG}) GROUP BY 1, 2, 3
+"""
+
+MODEL_PAIR_BINS_SQL = f"""
+SELECT emotion, x, y, CAST(least(floor((xv + 1) / 0.1), 19) AS INTEGER) AS x_bin,
+       CAST(least(floor((yv + 1) / 0.1), 19) AS INTEGER) AS y_bin, count(*) AS n
+FROM ({_PAIRS_LONG}) WHERE xv BETWEEN -1 AND 1 AND yv BETWEEN -1 AND 1 GROUP BY 1, 2, 3, 4, 5
+"""
+
+TOP_POSITIVE_SQL = f"""
+SELECT row_number() OVER (ORDER BY flair DESC, timestamp) AS rank, timestamp, flair, emotion
+FROM {_ROWS} WHERE flair IS NOT NULL ORDER BY flair DESC, timestamp LIMIT 3
+"""
+
+TOP_NEGATIVE_SQL = f"""
+SELECT row_number() OVER (ORDER BY flair, timestamp) AS rank, timestamp, flair, emotion
+FROM {_ROWS} WHERE flair IS NOT NULL ORDER BY flair, timestamp LIMIT 3
+"""

@@ -72,3 +72,52 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = ops.snapshots(read_table(spark, data_dir, "submissions"), fed)
     upsert_job(spark, root, snaps)
     return ops.posts_table(read_posts_table(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the queries above return, over the tables
+# registered as views under their names; tests compare them with DuckDB.
+
+_STRING_FIELDS_SQL = ("subreddit", "title", "selftext", "url", "author", "permalink", "link_flair_text")
+
+PARSED_FEED_LINES_SQL = f"""
+SELECT *, CASE
+  WHEN line IS NULL OR trim(line) = '' THEN 'empty line'
+  WHEN NOT json_valid(line) THEN 'not valid JSON'
+  WHEN json_type(line) <> 'OBJECT' THEN 'not a JSON object'
+  WHEN json_type(line, '$.id') IS DISTINCT FROM 'VARCHAR' OR json_extract_string(line, '$.id') = ''
+    THEN 'id missing or not a non-empty string'
+  WHEN coalesce(json_type(line, '$.created_utc') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'), true)
+    THEN 'created_utc missing or not a number'
+  WHEN json_type(line, '$.score') NOT IN ('BIGINT', 'UBIGINT', 'NULL') THEN 'score not an integer'
+  WHEN json_type(line, '$.num_comments') NOT IN ('BIGINT', 'UBIGINT', 'NULL') THEN 'num_comments not an integer'
+  {" ".join(f"WHEN json_type(line, '$.{f}') NOT IN ('VARCHAR', 'NULL') THEN '{f} not a string'" for f in _STRING_FIELDS_SQL)}
+END AS reason FROM feed_lines
+"""
+
+INGEST_FEED_LINES_SQL = f"""
+SELECT line_id, received_at, json_extract_string(line, '$.id') AS id,
+       {", ".join(f"json_extract_string(line, '$.{f}') AS {f}" for f in ("subreddit", "title", "selftext", "url", "author"))},
+       CAST(json_extract_string(line, '$.score') AS BIGINT) AS score,
+       CAST(json_extract_string(line, '$.created_utc') AS DOUBLE) AS created_utc,
+       CAST(json_extract_string(line, '$.num_comments') AS BIGINT) AS num_comments,
+       json_extract_string(line, '$.permalink') AS permalink,
+       json_extract_string(line, '$.link_flair_text') AS link_flair_text
+FROM ({PARSED_FEED_LINES_SQL}) WHERE reason IS NULL
+"""
+
+REJECT_MALFORMED_LINES_SQL = f"""
+SELECT line_id, source_file, line, reason FROM ({PARSED_FEED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+_FIELDS = "id, subreddit, title, selftext, url, author, score, created_utc, num_comments, permalink, link_flair_text"
+
+UPSERT_POSTS_SQL = f"""
+WITH snaps AS (
+  SELECT {_FIELDS}, retrieved_utc AS seen_utc, 0 AS from_feed, CAST(NULL AS BIGINT) AS line_id FROM submissions
+  UNION ALL
+  SELECT {_FIELDS}, epoch_us(received_at) / 1000000.0 AS seen_utc, 1 AS from_feed, line_id
+  FROM ({INGEST_FEED_LINES_SQL}))
+SELECT {_FIELDS}, seen_utc FROM snaps
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seen_utc DESC, from_feed DESC, line_id DESC NULLS LAST) = 1
+"""

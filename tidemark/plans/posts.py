@@ -162,3 +162,97 @@ def posts_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     if not csv.write_csv_unless_empty(normalize_posts(spark, data_dir), out, quote_all=True):
         return spark.createDataFrame([], POSTS)
     return csv.read_csv(spark, out, POSTS, multiline=True)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the queries above return, over the tables
+# registered as views under their names; tests compare them with DuckDB.
+
+LATEST_SNAPSHOT_SQL = """
+SELECT * FROM submissions
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_utc DESC) = 1
+"""
+
+_PUBLISH_DATE = "make_timestamp(CAST(round(created_utc * 1000000) AS BIGINT))"
+
+NORMALIZE_POSTS_SQL = f"""
+SELECT id, title, coalesce(replace(selftext, chr(10), ' '), '') AS selftext, url,
+       coalesce(author, 'None') AS author, score, created_utc, num_comments, permalink,
+       link_flair_text AS flair, {_PUBLISH_DATE} AS publish_date
+FROM ({LATEST_SNAPSHOT_SQL})
+"""
+
+
+def strip_sql(expr: str) -> str:
+    # The white-space set of tidemark.functions.text.WHITESPACE, as code points.
+    points = [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
+    chars = " || ".join(f"chr({p})" for p in points)
+    return f"trim({expr}, {chars})"
+
+
+POST_TEXT_SQL = f"""
+SELECT id, timestamp, text FROM (
+  SELECT id, {_PUBLISH_DATE} AS timestamp,
+         {strip_sql("replace(title || ' ' || selftext, chr(10), ' ')")} AS text
+  FROM ({LATEST_SNAPSHOT_SQL}) WHERE selftext IS NOT NULL AND selftext <> '')
+WHERE length(text) > 0
+"""
+
+FILTER_COMMUNITY_SQL = f"""
+SELECT id, subreddit, {_PUBLISH_DATE} AS publish_date FROM ({LATEST_SNAPSHOT_SQL})
+WHERE lower(subreddit) = 'snakecraft'
+"""
+
+
+def _word_sql(col: str, term: str) -> str:
+    pattern = f"(^|[^\\p{{L}}\\p{{N}}''])" + term + f"($|[^\\p{{L}}\\p{{N}}''])"
+    return f"coalesce(regexp_matches(lower({col}), '{pattern}'), false)"
+
+
+SEARCH_POSTS_SQL = f"""
+SELECT id, title FROM ({LATEST_SNAPSHOT_SQL})
+WHERE ({_word_sql("title", "really")} OR {_word_sql("selftext", "really")})
+  AND ({_word_sql("title", "great")} OR {_word_sql("selftext", "great")})
+"""
+
+FILTER_POST_WINDOW_SQL = f"""
+SELECT id, {_PUBLISH_DATE} AS publish_date FROM ({LATEST_SNAPSHOT_SQL})
+WHERE {_PUBLISH_DATE} BETWEEN TIMESTAMP '2025-04-01 00:00:00' AND TIMESTAMP '2025-04-07 23:59:59'
+"""
+
+NEWEST_POSTS_SQL = f"""
+SELECT id, created_utc, row_number() OVER (ORDER BY created_utc DESC, id) AS rank
+FROM ({LATEST_SNAPSHOT_SQL}) WHERE lower(subreddit) = 'snakecraft'
+QUALIFY rank <= 1000
+"""
+
+_TOP_CANDIDATES = f"""
+SELECT *, {_PUBLISH_DATE} AS publish_date, row_number() OVER (ORDER BY created_utc DESC, id) AS rk
+FROM ({LATEST_SNAPSHOT_SQL}) WHERE lower(subreddit) = 'snakecraft' QUALIFY rk <= 1000
+"""
+
+COLLECT_POSTS_SQL = f"""
+SELECT id, title, coalesce(replace(selftext, chr(10), ' '), '') AS selftext, url,
+       coalesce(author, 'None') AS author, score, created_utc, num_comments, permalink,
+       link_flair_text AS flair, publish_date
+FROM ({_TOP_CANDIDATES})
+WHERE publish_date BETWEEN TIMESTAMP '2025-04-23 00:00:00' AND TIMESTAMP '2025-04-29 23:59:59'
+"""
+
+COLLECTION_SUMMARY_SQL = f"""
+SELECT count(*) AS n_posts, min(publish_date) AS first_publish, max(publish_date) AS last_publish
+FROM ({COLLECT_POSTS_SQL})
+"""
+
+SCANNED_TIME_BOUNDS_SQL = f"""
+WITH top AS ({_TOP_CANDIDATES}),
+stop AS (SELECT min(rk) AS k FROM top WHERE publish_date < TIMESTAMP '2025-04-23 00:00:00')
+SELECT min(publish_date) AS earliest, max(publish_date) AS latest
+FROM top, stop WHERE stop.k IS NULL OR top.rk <= stop.k
+"""
+
+POSTS_CSV_ROUND_TRIP_SQL = f"""
+SELECT id, title, nullif(selftext, '') AS selftext, url, author, score, created_utc,
+       num_comments, permalink, flair, publish_date
+FROM ({NORMALIZE_POSTS_SQL})
+"""

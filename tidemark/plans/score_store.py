@@ -169,3 +169,111 @@ def compact_store(spark: SparkSession, root: str) -> str:
     """Rewrite the store at ``root`` without copies of ``(id, run_seq)``, atomically."""
     return store.replace_store(spark, root, ops.compact_runs(store.read_store(spark, root)))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what the queries above return, over the tables
+# registered as views under their names. Tests run them with DuckDB and compare.
+
+_METRIC_LIST = ", ".join(
+    ["flair", "tb_polarity", "tb_subjectivity", "vader_pos", "vader_neg", "vader_neu", "vader_compound"]
+)
+_NAN_AS_NULL = ", ".join(
+    f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}"
+    for m in ["flair", "tb_polarity", "tb_subjectivity", "vader_pos", "vader_neg", "vader_neu", "vader_compound"]
+)
+
+SCORES_WITHOUT_NAN_SQL = f"SELECT id, run_seq, timestamp, {_NAN_AS_NULL} FROM score_runs"
+
+CLEANED_SCORES_SQL = f"""
+SELECT timestamp, {_METRIC_LIST} FROM ({SCORES_WITHOUT_NAN_SQL})
+QUALIFY row_number() OVER (PARTITION BY timestamp ORDER BY run_seq, id) = 1
+"""
+
+CLEAN_REPORT_SQL = CLEANED_SCORES_SQL
+
+EXPORT_CLEAN_SCORES_CSV_SQL = CLEANED_SCORES_SQL
+
+FIRST_RUN_PER_POST_SQL = f"""
+SELECT id, run_seq, timestamp, {_METRIC_LIST} FROM ({SCORES_WITHOUT_NAN_SQL})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_seq) = 1
+"""
+
+LATEST_RUN_PER_POST_SQL = f"""
+SELECT id, run_seq, timestamp, {_METRIC_LIST} FROM ({SCORES_WITHOUT_NAN_SQL})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_seq DESC) = 1
+"""
+
+_MEAN_COUNT = ", ".join(
+    f"avg({m}) AS {m}_mean, count({m}) AS {m}_count"
+    for m in ["flair", "tb_polarity", "tb_subjectivity", "vader_pos", "vader_neg", "vader_neu", "vader_compound"]
+)
+_FILLED = ", ".join(
+    f"coalesce(o.{m}_mean, 0) AS {m}_mean, coalesce(o.{m}_count, 0) AS {m}_count"
+    for m in ["flair", "tb_polarity", "tb_subjectivity", "vader_pos", "vader_neg", "vader_neu", "vader_compound"]
+)
+
+
+def _bucketing_sql(width: str) -> dict[str, str]:
+    floor = f"time_bucket(INTERVAL {width}, timestamp, TIMESTAMP '1970-01-01')"
+    observed = f"SELECT {floor} AS bucket, {_MEAN_COUNT} FROM ({CLEANED_SCORES_SQL}) GROUP BY 1"
+    bounds = f"""
+        SELECT time_bucket(INTERVAL {width}, min(timestamp), TIMESTAMP '1970-01-01') AS lo,
+               CASE WHEN time_bucket(INTERVAL {width}, max(timestamp), TIMESTAMP '1970-01-01') = max(timestamp)
+                    THEN max(timestamp)
+                    ELSE time_bucket(INTERVAL {width}, max(timestamp), TIMESTAMP '1970-01-01') + INTERVAL {width}
+               END AS hi
+        FROM ({CLEANED_SCORES_SQL})"""
+    spine = f"SELECT unnest(generate_series(lo, hi, INTERVAL {width})) AS bucket FROM ({bounds}) WHERE lo IS NOT NULL"
+    dense = f"SELECT s.bucket, {_FILLED} FROM ({spine}) s LEFT JOIN ({observed}) o ON s.bucket = o.bucket"
+    seen = f"SELECT DISTINCT {floor} AS bucket FROM ({CLEANED_SCORES_SQL})"
+    gaps = f"SELECT bucket FROM ({spine}) WHERE bucket NOT IN (SELECT bucket FROM ({seen}))"
+    return {"observed": observed, "spine": spine, "dense": dense, "gaps": gaps}
+
+
+_HOURLY = _bucketing_sql("1 hour")
+
+BUCKETIZE_REPORT_SQL = _HOURLY["dense"]
+CLEAN_AND_BUCKETIZE_SQL = _HOURLY["dense"]
+BUCKETIZE_REPORT_15MIN_SQL = _bucketing_sql("15 minute")["dense"]
+BUCKET_MEAN_COUNT_SQL = _HOURLY["observed"]
+BUCKET_SPINE_SQL = _HOURLY["spine"]
+GAP_HOURS_SQL = _HOURLY["gaps"]
+
+VALIDATE_SCORE_ROWS_SQL = """
+SELECT id, run_seq, timestamp, reason FROM (
+  SELECT id, run_seq, timestamp, CASE
+    WHEN isnan(flair) OR isnan(tb_polarity) OR isnan(tb_subjectivity) OR isnan(vader_pos)
+         OR isnan(vader_neg) OR isnan(vader_neu) OR isnan(vader_compound) THEN 'NaN metric'
+    WHEN abs(flair) < 0.5 OR abs(flair) > 1 THEN 'flair magnitude outside [0.5, 1]'
+    WHEN tb_polarity < -1 OR tb_polarity > 1 THEN 'tb_polarity outside [-1, 1]'
+    WHEN vader_compound < -1 OR vader_compound > 1 THEN 'vader_compound outside [-1, 1]'
+    WHEN tb_subjectivity < 0 OR tb_subjectivity > 1 THEN 'tb_subjectivity outside [0, 1]'
+    WHEN vader_pos < 0 OR vader_pos > 1 THEN 'vader_pos outside [0, 1]'
+    WHEN vader_neg < 0 OR vader_neg > 1 THEN 'vader_neg outside [0, 1]'
+    WHEN vader_neu < 0 OR vader_neu > 1 THEN 'vader_neu outside [0, 1]'
+    WHEN abs(vader_pos + vader_neg + vader_neu - 1) > 0.002 THEN 'valence shares do not sum to 1'
+  END AS reason FROM score_runs)
+WHERE reason IS NOT NULL
+"""
+
+RUN_DRIFT_SQL = f"""
+WITH runs AS (
+  SELECT id, run_seq, flair, tb_polarity, vader_compound FROM ({SCORES_WITHOUT_NAN_SQL})
+  QUALIFY row_number() OVER (PARTITION BY id, run_seq) = 1),
+pairs AS (
+  SELECT run_seq AS from_run, lead(run_seq) OVER w AS to_run,
+         abs(lead(flair) OVER w - flair) AS fd,
+         abs(lead(tb_polarity) OVER w - tb_polarity) AS pd,
+         abs(lead(vader_compound) OVER w - vader_compound) AS vd
+  FROM runs WINDOW w AS (PARTITION BY id ORDER BY run_seq))
+SELECT from_run, to_run, count(*) AS n_pairs,
+       avg(fd) AS flair_mad, count(fd) AS flair_n,
+       avg(pd) AS tb_polarity_mad, count(pd) AS tb_polarity_n,
+       avg(vd) AS vader_compound_mad, count(vd) AS vader_compound_n
+FROM pairs WHERE to_run IS NOT NULL GROUP BY 1, 2
+"""
+
+COMPACT_SCORE_STORE_SQL = """
+SELECT * FROM score_runs QUALIFY row_number() OVER (PARTITION BY id, run_seq) = 1
+"""
