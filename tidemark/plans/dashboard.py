@@ -205,3 +205,5 @@ TOP_NEGATIVE_SQL = f"""
 SELECT row_number() OVER (ORDER BY flair, timestamp) AS rank, timestamp, flair, emotion
 FROM {_ROWS} WHERE flair IS NOT NULL ORDER BY flair, timestamp LIMIT 3
 """
+
+EMOTION_COUNTS_SQL = f"SELECT emotion, count(*) AS n FROM ({LABEL_EMOTIONS_SQL}) GROUP BY emotion"

@@ -121,3 +121,9 @@ WITH snaps AS (
 SELECT {_FIELDS}, seen_utc FROM snaps
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY seen_utc DESC, from_feed DESC, line_id DESC NULLS LAST) = 1
 """
+
+COMMUNITY_VOLUME_SQL = f"""
+SELECT lower(subreddit) AS community, CAST(make_timestamp(CAST(round(created_utc * 1000000) AS BIGINT)) AS DATE) AS day,
+       count(DISTINCT id) AS n_posts
+FROM ({INGEST_FEED_LINES_SQL}) WHERE subreddit IS NOT NULL GROUP BY 1, 2
+"""

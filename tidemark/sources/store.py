@@ -52,3 +52,18 @@ def import_store(spark: SparkSession, root: str, runs: DataFrame) -> str:
 def replace_store(spark: SparkSession, root: str, runs: DataFrame) -> str:
     """Replace the whole store with ``runs`` atomically."""
     return versioned.commit(spark, root, runs.select(*STORE_COLUMNS), partition_by=["run_seq"])
+
+
+def put_run(spark: SparkSession, root: str, batch: DataFrame, run: int) -> str:
+    """Write ``batch`` as run ``run``, replacing that run if it was written before.
+
+    Used by streaming jobs, where a micro-batch that is replayed after a failure
+    must leave the store as if it had run once.
+    """
+    path = versioned.current_path(spark, root)
+    if path is None:
+        empty = spark.createDataFrame([], SCORE_RUNS)
+        path = versioned.commit(spark, root, empty, partition_by=["run_seq"])
+    rows = batch.select(*[c for c in STORE_COLUMNS if c != "run_seq"])
+    rows.write.mode("overwrite").parquet(f"{path}/run_seq={run}")
+    return path
