@@ -129,11 +129,16 @@ def polarity_subjectivity(posts: DataFrame, lexicon: DataFrame, modifiers: DataF
     per_post = scored.groupBy("id").agg(F.avg("p").alias("p"), F.avg("s").alias("s"))
     return per_post.select(
         "id",
-        F.coalesce(F.least(F.greatest(F.col("p"), F.lit(-1.0)), F.lit(1.0)), F.lit(0.0)).alias("tb_polarity"),
-        F.coalesce(F.least(F.greatest(F.col("s"), F.lit(0.0)), F.lit(1.0)), F.lit(0.0)).alias("tb_subjectivity"),
+        _clamp(F.coalesce(F.col("p"), F.lit(0.0)), -1.0, 1.0).alias("tb_polarity"),
+        _clamp(F.coalesce(F.col("s"), F.lit(0.0)), 0.0, 1.0).alias("tb_subjectivity"),
     )
 
 
+def _clamp(c: Column, lo: float, hi: float) -> Column:
+    """``c`` limited to [lo, hi]; null stays null (greatest and least skip nulls)."""
+    return F.when(c.isNull(), c).otherwise(F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
+
+
 def _count_char(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
@@ -212,7 +217,7 @@ def valence_scores(
         F.col("nu").cast("double").alias("nu"), "em",
     )
     s = F.when(F.col("s") > 0, F.col("s") + F.col("em")).when(F.col("s") < 0, F.col("s") - F.col("em")).otherwise(0.0)
-    compound = F.least(F.greatest(s / F.sqrt(s * s + F.lit(alpha)), F.lit(-1.0)), F.lit(1.0))
+    compound = _clamp(s / F.sqrt(s * s + F.lit(alpha)), -1.0, 1.0)
     ps = F.when(F.col("ps") > F.abs("ns"), F.col("ps") + F.col("em")).otherwise(F.col("ps"))
     ns = F.when(F.col("ps") < F.abs("ns"), F.col("ns") - F.col("em")).otherwise(F.col("ns"))
     masses = joined.select("id", compound.alias("c"), ps.alias("ps"), ns.alias("ns"), "nu")

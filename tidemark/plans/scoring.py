@@ -209,7 +209,7 @@ per_post AS (
              * coalesce(CASE WHEN deg_w IS NOT NULL THEN neg2_w ELSE neg1_w END, 1)) AS p,
          avg(subjectivity * coalesce(1 + deg_w, 1)) AS s
   FROM matched GROUP BY id)
-SELECT pt.id, coalesce(least(greatest(p, -1), 1), 0) AS tb_polarity,
-       coalesce(least(greatest(s, 0), 1), 0) AS tb_subjectivity
+SELECT pt.id, least(greatest(coalesce(p, 0), -1), 1) AS tb_polarity,
+       least(greatest(coalesce(s, 0), 0), 1) AS tb_subjectivity
 FROM pt LEFT JOIN per_post USING (id)
 """
