@@ -72,27 +72,54 @@ def _clean_piece(piece: Column, edges: list[str]) -> Column:
     return F.when(keep, piece).otherwise(strip_punct(piece))
 
 
-def tokens(posts: DataFrame, lexicon: DataFrame, text_col: str = "text", lookback: int = 3) -> DataFrame:
+def tokens(
+    posts: DataFrame,
+    lexicon: DataFrame,
+    text_col: str = "text",
+    lookback: int = 3,
+    carry: dict | None = None,
+) -> DataFrame:
     """One row per token: id, pos, tok (lower case), raw (as written), prev1..prevN.
 
     The text is split on Unicode white space; each piece loses its edge
     punctuation (apostrophes kept) unless the piece itself is a lexicon token;
     empty pieces are dropped. ``prevK`` is the lower-case token K places before.
+    ``carry`` maps names to functions of (raw tokens, lower-case tokens, text)
+    giving per-post columns, computed once per post and repeated on its rows.
+    A post without tokens yields one row with null token fields.
     """
     edges = edge_tokens(lexicon)
     pieces = F.split(F.col(text_col), _WS_CLASS)
     cleaned = F.filter(F.transform(pieces, lambda p: _clean_piece(p, edges)), lambda t: t != "")
-    staged = posts.select("id", cleaned.alias("_raw")).select(
-        "id", "_raw", F.transform("_raw", lambda t: F.lower(t)).alias("_low")
+    staged = posts.select("id", F.col(text_col).alias("_text"), cleaned.alias("_raw")).select(
+        "id", "_text", "_raw", F.transform("_raw", lambda t: F.lower(t)).alias("_low")
     )
-    low = F.col("_low")
+    raw, low, text = F.col("_raw"), F.col("_low"), F.col("_text")
+    names = list(carry or {})
+    # Per-post columns are computed here, once per post. In a select that also
+    # holds a generator Spark evaluates the other expressions after the explode,
+    # once per token, and would carry the whole arrays onto every token row.
+    per_post = staged.select("id", "_low", "_raw", *[carry[n](raw, low, text).alias(n) for n in names])
 
     def cell(t, i):
         fields = [i.alias("pos"), F.get(low, i).alias("tok"), t.alias("raw")]
         fields += [F.get(low, i - k).alias(f"prev{k}") for k in range(1, lookback + 1)]
         return F.struct(*fields)
 
-    return staged.select("id", F.inline_outer(F.transform("_raw", cell)))
+    return per_post.select("id", *names, F.inline_outer(F.transform("_raw", cell)))
+
+
+def contrast_words(modifiers: DataFrame) -> list[tuple[str, float]]:
+    """Contrast words and their weights; a handful, size-checked before use in expressions."""
+    rows = (
+        modifiers.where(F.col("kind") == "contrast")
+        .select("token", "weight")
+        .limit(MAX_EDGE_TOKENS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_EDGE_TOKENS:
+        raise ValueError(f"more than {MAX_EDGE_TOKENS} contrast words")
+    return sorted((r["token"], float(r["weight"])) for r in rows)
 
 
 def _join_modifier(toks: DataFrame, mods: DataFrame, kind: str, on: str, prefix: str) -> DataFrame:
@@ -143,6 +170,35 @@ def _count_char(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
+def _first_contrast(words: list[tuple[str, float]]):
+    """Per post: (position, weight) of the earliest contrast word, null when there is none."""
+
+    def fn(raw, low, text):
+        if not words:
+            return F.lit(None).cast("struct<pos:int,weight:double>")
+        hits = F.array(
+            *[
+                F.struct((F.array_position(low, F.lit(w)) - 1).cast("int").alias("pos"), F.lit(wt).alias("weight"))
+                for w, wt in words
+            ]
+        )
+        return F.array_min(F.filter(hits, lambda h: h["pos"] >= 0))
+
+    return fn
+
+
+def _emphasis(raw, low, text):
+    """Punctuation emphasis: exclamation marks (capped) and runs of question marks."""
+    n_q = _count_char(text, "?")
+    excl = F.least(_count_char(text, "!"), F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_WEIGHT
+    quest = F.when(n_q > MAX_QUESTIONS, F.lit(MANY_QUESTIONS)).when(n_q > 1, n_q * QUESTION_WEIGHT).otherwise(0.0)
+    return excl + quest
+
+
+def _is_cased(t):
+    return t != F.lower(t)
+
+
 def valence_scores(
     posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, alpha: float = ALPHA
 ) -> DataFrame:
@@ -155,64 +211,56 @@ def valence_scores(
     text), degree words up to three tokens before (with decay), negators up to
     three tokens before, a contrast word (valence before the first one is
     damped, after it weighted by the contrast weight), and exclamation and
-    question marks. Text with no sentiment gives neu = 1 and zeros elsewhere.
+    question marks. Text with no sentiment gives neu = 1 and zeros elsewhere;
+    text without tokens gives all zeros.
+
+    Everything a token needs from its post (case mix, first contrast word,
+    punctuation emphasis) is computed inside the post's row before the
+    explode, so the job is one pass: explode, broadcast lookups, and one
+    aggregation per post that is reduced map-side.
     """
     lex = checked_broadcast(lexicon.select("token", "valence"))
     mods = checked_broadcast(modifiers.select("token", "kind", "weight"))
-    # One shuffle by id up front: the token table, the per-post aggregates and
-    # the joins between them then all stay inside the same partitions.
-    base = posts.select("id", "text").repartition("id")
-    toks = tokens(base, lexicon, lookback=3)
+    carry = {
+        "n_caps": lambda raw, low, text: F.size(F.filter(raw, lambda t: _is_cased(t) & (t == F.upper(t)))),
+        "n_cased": lambda raw, low, text: F.size(F.filter(raw, _is_cased)),
+        "contrast": _first_contrast(contrast_words(modifiers)),
+        "em": _emphasis,
+    }
+    toks = tokens(posts.select("id", "text"), lexicon, lookback=3, carry=carry)
     t = toks.join(lex, toks["tok"] == lex["token"], "left").drop("token")
-    t = _join_modifier(t, mods, "contrast", "tok", "con")
     for k in (1, 2, 3):
         t = _join_modifier(t, mods, "degree", f"prev{k}", f"deg{k}")
         t = _join_modifier(t, mods, "negator", f"prev{k}", f"neg{k}")
-    has_letters = F.col("raw") != F.lower("raw")
-    t = t.withColumns(
-        {
-            "is_caps": (has_letters & (F.col("raw") == F.upper("raw"))).cast("int"),
-            "cased": has_letters.cast("int"),
-        }
-    )
-
-    # Per post: whether the text mixes cases, and the first contrast word and its weight.
-    first_contrast = F.min(F.when(F.col("con_w").isNotNull(), F.struct("pos", "con_w")))
-    shape = t.groupBy("id").agg(
-        F.sum("is_caps").alias("n_caps"),
-        F.sum("cased").alias("n_cased"),
-        first_contrast.alias("contrast"),
-    )
-    t = t.join(shape, "id")
+    is_caps = _is_cased(F.col("raw")) & (F.col("raw") == F.upper("raw"))
     mixed = (F.col("n_caps") > 0) & (F.col("n_caps") < F.col("n_cased"))
     v0 = F.coalesce(F.col("valence"), F.lit(0.0))
     sign = F.signum(v0)
-    v = v0 + F.when((F.col("is_caps") == 1) & mixed, sign * CAPS_BOOST).otherwise(0.0)
+    v = v0 + F.when(is_caps & mixed, sign * CAPS_BOOST).otherwise(0.0)
     for k, decay in zip((1, 2, 3), DEGREE_DECAY):
         v = v + F.coalesce(F.col(f"deg{k}_w") * sign * F.lit(decay), F.lit(0.0))
     for k in (1, 2, 3):
         v = v * F.coalesce(F.col(f"neg{k}_w"), F.lit(1.0))
-    cpos, cw = F.col("contrast.pos"), F.col("contrast.con_w")
+    cpos, cw = F.col("contrast.pos"), F.col("contrast.weight")
     weight = (
         F.when(F.col("contrast").isNull(), F.lit(1.0))
         .when(F.col("pos") < cpos, F.lit(BEFORE_CONTRAST))
         .when(F.col("pos") > cpos, cw)
         .otherwise(F.lit(1.0))
     )
-    adjusted = t.select("id", F.when(v0 == 0, F.lit(0.0)).otherwise(v * weight).alias("v"))
+    adjusted = t.select(
+        "id", "em", F.col("tok").isNotNull().alias("has_tok"),
+        F.when(v0 == 0, F.lit(0.0)).otherwise(v * weight).alias("v"),
+    )
     sums = adjusted.groupBy("id").agg(
         F.sum("v").alias("s"),
         F.sum(F.when(F.col("v") > 0, F.col("v") + 1)).alias("ps"),
         F.sum(F.when(F.col("v") < 0, F.col("v") - 1)).alias("ns"),
-        F.count(F.when(F.col("v") == 0, 1)).alias("nu"),
-    )
-    n_q = _count_char(F.col("text"), "?")
-    emphasis = F.least(_count_char(F.col("text"), "!"), F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_WEIGHT + (
-        F.when(n_q > MAX_QUESTIONS, F.lit(MANY_QUESTIONS)).when(n_q > 1, n_q * QUESTION_WEIGHT).otherwise(0.0)
+        F.count(F.when(F.col("has_tok") & (F.col("v") == 0), 1)).alias("nu"),
+        F.first("em").alias("em"),
     )
-    marks = base.select("id", emphasis.alias("em"))
     z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
-    joined = sums.join(marks, "id").select(
+    joined = sums.select(
         "id", z("s").alias("s"), z("ps").alias("ps"), z("ns").alias("ns"),
         F.col("nu").cast("double").alias("nu"), "em",
     )

@@ -41,7 +41,9 @@ def score_posts_job(
     whose plan cannot be built, nulls only its own columns; the other models'
     scores are kept.
     """
-    base = texts.select("id", "timestamp", "text").repartition("id")
+    # Post texts usually come out of a per-id aggregation, already hash-partitioned
+    # by id; the model outputs keep that partitioning, so the joins below are local.
+    base = texts.select("id", "timestamp", "text")
     out = base
     try:
         if model is None:
