@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.scores import emotion_of, signed_confidence
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 
 
 def majority_labels(labels: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def is_held_out(id_col: str = "id"):
     return F.substring(F.col(id_col), -1, 1).isin(*[str(d) for d in range(7)])
 
 
-def sentiment_pipeline(reg_param: float = 0.02, max_iter: int = 100) -> Pipeline:
+def sentiment_pipeline(reg_param: float = 0.05, max_iter: int = 30) -> Pipeline:
     tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}']+", toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
@@ -44,7 +44,7 @@ def sentiment_pipeline(reg_param: float = 0.02, max_iter: int = 100) -> Pipeline
     return Pipeline(stages=[tokenizer, tf, idf, lr])
 
 
-def train(examples: DataFrame, reg_param: float = 0.02) -> PipelineModel:
+def train(examples: DataFrame, reg_param: float = 0.05) -> PipelineModel:
     """Fit the pipeline on ``examples`` (text, label)."""
     data = examples.select("text", F.col("label").cast("double").alias("label"))
     return sentiment_pipeline(reg_param).fit(data)
