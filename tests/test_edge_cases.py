@@ -152,6 +152,7 @@ def test_cap_applies_before_the_window(spark, scratch):
 
 
 def test_malformed_line_is_rejected_and_missing_classifier_nulls_flair(spark, lexicon, modifiers):
+    # Made-up feed lines; the second is deliberately truncated JSON.
     lines = spark.createDataFrame(
         [
             (1, "f", T(2025, 3, 1), '{"id": "a", "title": "great", "selftext": "x", "created_utc": 1.0}'),

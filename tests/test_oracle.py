@@ -1,4 +1,4 @@
-"""Each report query against its reference SQL, run by DuckDB over the same tables."""
+"""Each report query against its SQL statement, run by DuckDB over the same tables."""
 
 import os
 
@@ -51,13 +51,15 @@ CASES = [
     (community.flair_tag_sentiment, community.FLAIR_TAG_SENTIMENT_SQL),
     (community.engagement_by_emotion, community.ENGAGEMENT_BY_EMOTION_SQL),
     (community.search_term_daily_trend, community.SEARCH_TERM_DAILY_TREND_SQL),
+    (community.author_sentiment, community.AUTHOR_SENTIMENT_SQL),
+    (community.community_model_agreement, community.COMMUNITY_MODEL_AGREEMENT_SQL),
     (scoring.polarity_subjectivity, scoring.POLARITY_SUBJECTIVITY_SQL),
 ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, data_root, scale, query, sql):
+def test_matches_its_sql(spark, data_root, scale, query, sql):
     data_dir = os.path.join(data_root, scale)
     problem = diff(query(spark, data_dir), duck(data_dir), sql)
     assert problem is None, problem

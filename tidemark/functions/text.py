@@ -40,7 +40,7 @@ def compose_text(title, selftext, keep_title_only: bool = False) -> Column:
     """Scoring text: title, one space, body; line feeds become spaces; ends stripped.
 
     By default a post whose body is null or empty yields null, so title-only posts
-    drop out of scoring as they do in the original pipeline. With
+    drop out of scoring. With
     ``keep_title_only`` such posts are scored on their title alone.
     """
     body = F.nullif(_col(selftext), F.lit(""))

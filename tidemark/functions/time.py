@@ -21,8 +21,17 @@ def _col(c) -> Column:
 
 
 def epoch_micros(ts) -> Column:
-    """Microseconds from the epoch to an NTZ timestamp, as a long."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
+    """Microseconds from the epoch to an NTZ timestamp, as a long.
+
+    Built from the calendar date and the time of day, which for a zone-less
+    timestamp do not depend on the session time zone (a timestamp difference
+    would first convert to the session zone and shift across daylight saving).
+    """
+    t = _col(ts)
+    day_micros = F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400_000_000)
+    minute_micros = (F.hour(t) * 60 + F.minute(t)).cast("long") * F.lit(60_000_000)
+    second_micros = (F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    return day_micros + minute_micros + second_micros
 
 
 def epoch_seconds(ts) -> Column:

@@ -21,7 +21,7 @@ def scored_posts(post_scores: DataFrame, posts: DataFrame) -> DataFrame:
     already hash-partitioned by id and the join adds no shuffle of its own.
     """
     tagged = posts.select(
-        "id", "subreddit", F.col("flair").alias("post_tag"), "score", "num_comments"
+        "id", "subreddit", F.col("flair").alias("post_tag"), "author", "score", "num_comments"
     )
     return post_scores.join(tagged, "id", "inner").withColumn("community", F.lower("subreddit"))
 
@@ -71,3 +71,33 @@ def daily_sentiment(joined: DataFrame) -> DataFrame:
         F.avg("flair").alias("flair_mean"),
         F.avg("vader_compound").alias("vader_compound_mean"),
     )
+
+
+def author_sentiment(joined: DataFrame) -> DataFrame:
+    """Per author: posts and mean classifier and compound valence scores.
+
+    Authors are as normalised ('None' for a missing author, '[deleted]' kept),
+    so gone accounts form their own rows. A prolific author is one large group;
+    the aggregation is reduced map-side before the shuffle.
+    """
+    return joined.groupBy("author").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.avg("flair").alias("flair_mean"),
+        F.avg("vader_compound").alias("vader_compound_mean"),
+    )
+
+
+def community_model_agreement(joined: DataFrame) -> DataFrame:
+    """Per community: how often the classifier and the valence model agree on sign.
+
+    Only posts with both scores present and a non-zero compound valence count;
+    ``agree_share`` is the share of them where both scores are positive or both
+    negative.
+    """
+    both = joined.where(
+        F.col("flair").isNotNull() & F.col("vader_compound").isNotNull() & (F.col("vader_compound") != 0)
+    )
+    agree = ((F.col("flair") > 0) == (F.col("vader_compound") > 0)).cast("double")
+    return both.groupBy("community").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.avg(agree).alias("agree_share")
+    )

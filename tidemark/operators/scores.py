@@ -20,7 +20,7 @@ def with_nan_as_null(scores: DataFrame, metrics=METRICS) -> DataFrame:
 def dedup_by_timestamp(scores: DataFrame, metrics=METRICS) -> DataFrame:
     """One row per distinct timestamp: the lowest ``run_seq``, then the lowest ``id``.
 
-    This is the cleaning rule of the original report: different posts scored in
+    This is the report's cleaning rule: different posts scored in
     the same second collapse into one, and the earliest run wins. It is a
     grouped minimum over ``(run_seq, id, metrics)``, so each map task first
     reduces its own rows per timestamp and only those partial winners are

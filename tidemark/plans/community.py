@@ -42,13 +42,21 @@ def engagement_by_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.engagement_by_emotion(scored_posts(spark, data_dir))
 
 
+def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.author_sentiment(scored_posts(spark, data_dir))
+
+
+def community_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.community_model_agreement(scored_posts(spark, data_dir))
+
+
 def search_term_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = post_ops.search_posts(latest_posts(spark, data_dir), SEARCH_TERMS).select("id")
     scores = score_ops.dedup_by_post(read_table(spark, data_dir, "score_runs"))
     return ops.daily_sentiment(scores.join(matches, "id", "inner"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Plain SQL statements of what the queries above return, over the tables
 # registered as views under their names; tests compare them with DuckDB.
 
@@ -56,7 +64,7 @@ _EMOTION = """CASE WHEN flair >= 0.9 THEN 'Very Positive' WHEN flair >= 0.5 THEN
   WHEN flair <= -0.9 THEN 'Very Negative' WHEN flair <= -0.5 THEN 'Negative' ELSE 'Neutral' END"""
 
 SCORED_POSTS_SQL = f"""
-SELECT s.*, lower(l.subreddit) AS community, p.flair AS post_tag, p.score, p.num_comments
+SELECT s.*, lower(l.subreddit) AS community, p.flair AS post_tag, p.author, p.score, p.num_comments
 FROM ({FIRST_RUN_PER_POST_SQL}) s
 JOIN ({NORMALIZE_POSTS_SQL}) p ON s.id = p.id
 JOIN ({LATEST_SNAPSHOT_SQL}) l ON s.id = l.id
@@ -92,3 +100,16 @@ SELECT CAST(s.timestamp AS DATE) AS date, count(*) AS n_posts, avg(s.flair) AS f
        avg(s.vader_compound) AS vader_compound_mean
 FROM ({FIRST_RUN_PER_POST_SQL}) s JOIN ({SEARCH_POSTS_SQL}) m ON s.id = m.id GROUP BY 1
 """
+
+AUTHOR_SENTIMENT_SQL = f"""
+SELECT author, count(*) AS n_posts, avg(flair) AS flair_mean, avg(vader_compound) AS vader_compound_mean
+FROM ({SCORED_POSTS_SQL}) GROUP BY author
+"""
+
+COMMUNITY_MODEL_AGREEMENT_SQL = f"""
+SELECT community, count(*) AS n_posts,
+       avg(CASE WHEN (flair > 0) = (vader_compound > 0) THEN 1.0 ELSE 0.0 END) AS agree_share
+FROM ({SCORED_POSTS_SQL})
+WHERE flair IS NOT NULL AND vader_compound IS NOT NULL AND vader_compound <> 0
+GROUP BY community
+"""

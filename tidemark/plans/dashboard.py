@@ -124,7 +124,7 @@ def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "panel string, n_rows long, path string")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Plain SQL statements of what the panel queries return, over the tables
 # registered as views under their names; tests compare them with DuckDB.
 

@@ -74,7 +74,7 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.posts_table(read_posts_table(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Plain SQL statements of what the queries above return, over the tables
 # registered as views under their names; tests compare them with DuckDB.
 

@@ -1,8 +1,8 @@
 """Collecting posts from landed dumps, as the collector job does.
 
-The original collector pages through a community's newest posts, newest
-first, up to a cap, keeps those published inside a date window and stops at
-the first post older than the window. Here the landed dumps play the role of
+The collector pages through a community's newest posts, newest first, up
+to a cap, keeps those published inside a date window and stops at the first
+post older than the window. Here the landed dumps play the role of
 the live listing: each post's latest snapshot is a candidate.
 """
 
@@ -88,7 +88,7 @@ def collect_job(
 ) -> Collection:
     """Collect one community's newest posts inside a window into the posts table.
 
-    The cap applies before the window filter, as in the original collector, so
+    The cap applies before the window filter, as the collector's listing does, so
     an old window can come back empty. The table is written as Parquet,
     replacing earlier output; nothing is written when no post is kept.
     """
@@ -155,7 +155,7 @@ def posts_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the normalised posts as a CSV folder and read them back with their schema.
 
     Every field is quoted so edge spaces, tabs, carriage returns, quotes and
-    commas survive; an empty body reads back as null, as in the original files.
+    commas survive; an empty body reads back as null, as in the posts files.
     Nothing is written when there are no posts.
     """
     out = work_dir(spark, "posts_csv_round_trip")
@@ -164,7 +164,7 @@ def posts_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.read_csv(spark, out, POSTS, multiline=True)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Plain SQL statements of what the queries above return, over the tables
 # registered as views under their names; tests compare them with DuckDB.
 

@@ -1,6 +1,6 @@
 """Cleaning, bucketizing and maintaining the score store.
 
-The cleaning and bucketizing jobs reproduce the original report pipeline:
+The cleaning and bucketizing jobs form the report pipeline:
 scores are deduplicated by timestamp (earliest run first), written sorted by
 time, then aggregated into a dense hourly series with empty hours filled with
 zeros and written as CSV.
@@ -171,7 +171,7 @@ def compact_store(spark: SparkSession, root: str) -> str:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Plain SQL statements of what the queries above return, over the tables
 # registered as views under their names. Tests run them with DuckDB and compare.
 

@@ -176,7 +176,7 @@ def score_clean_bucketize(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.dense_buckets(read_cleaned(spark, cleaned_path))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Plain SQL statement of what polarity_subjectivity returns, over the tables
 # registered as views under their names; tests compare it with DuckDB.
 
