@@ -36,6 +36,8 @@ BEFORE_CONTRAST = 0.5
 EXCLAMATION_WEIGHT, MAX_EXCLAMATIONS = 0.292, 4
 QUESTION_WEIGHT, MAX_QUESTIONS, MANY_QUESTIONS = 0.18, 3, 0.96
 ALPHA = 15.0
+# Sums closer to zero than this are treated as zero.
+TIE = 1e-9
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -264,10 +266,18 @@ def valence_scores(
         "id", z("s").alias("s"), z("ps").alias("ps"), z("ns").alias("ns"),
         F.col("nu").cast("double").alias("nu"), "em",
     )
-    s = F.when(F.col("s") > 0, F.col("s") + F.col("em")).when(F.col("s") < 0, F.col("s") - F.col("em")).otherwise(0.0)
+    # Valences that cancel leave float noise of either sign; sums and margins
+    # within TIE of zero count as exact ties, so the result does not depend on
+    # the order in which Spark adds them up.
+    s = (
+        F.when(F.col("s") > TIE, F.col("s") + F.col("em"))
+        .when(F.col("s") < -TIE, F.col("s") - F.col("em"))
+        .otherwise(0.0)
+    )
     compound = _clamp(s / F.sqrt(s * s + F.lit(alpha)), -1.0, 1.0)
-    ps = F.when(F.col("ps") > F.abs("ns"), F.col("ps") + F.col("em")).otherwise(F.col("ps"))
-    ns = F.when(F.col("ps") < F.abs("ns"), F.col("ns") - F.col("em")).otherwise(F.col("ns"))
+    margin = F.col("ps") - F.abs("ns")
+    ps = F.when(margin > TIE, F.col("ps") + F.col("em")).otherwise(F.col("ps"))
+    ns = F.when(margin < -TIE, F.col("ns") - F.col("em")).otherwise(F.col("ns"))
     masses = joined.select("id", compound.alias("c"), ps.alias("ps"), ns.alias("ns"), "nu")
     total = F.col("ps") + F.abs("ns") + F.col("nu")
 
