@@ -51,6 +51,22 @@ def bucket_mean_count(
     return scores.groupBy(*keys, bucket).agg(*mean_count_aggs(metrics))
 
 
+def _spine_between(bounds: DataFrame, width: dt.timedelta) -> DataFrame:
+    """Expand a one-row frame of ``lo``/``hi`` epoch microseconds into bucket starts."""
+    w = width_micros(width)
+    bounds = bounds.where(F.col("lo").isNotNull())
+    n = ((F.col("hi") - F.col("lo")) / F.lit(w)).cast("long")  # index of the last bucket
+    chunks = bounds.select(
+        "lo",
+        n.alias("n"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor(n / _SPINE_CHUNK).cast("long"))).alias("c"),
+    )
+    first = F.col("c") * _SPINE_CHUNK
+    last = F.least(first + _SPINE_CHUNK - 1, F.col("n"))
+    idx = chunks.select("lo", F.explode(F.sequence(first, last)).alias("i"))
+    return idx.select(from_epoch_micros(F.col("lo") + F.col("i") * F.lit(w)).alias("bucket"))
+
+
 def time_spine(scores: DataFrame, width: dt.timedelta = HOUR, time_col: str = "timestamp") -> DataFrame:
     """Every bucket start from floor(min) to ceil(max) of ``time_col``, both included.
 
@@ -60,21 +76,11 @@ def time_spine(scores: DataFrame, width: dt.timedelta = HOUR, time_col: str = "t
     is expanded in two levels (chunks, then buckets) so no single array grows
     with the length of the span.
     """
-    w = width_micros(width)
     bounds = scores.agg(
         epoch_micros(floor_time(F.min(time_col), width)).alias("lo"),
         epoch_micros(ceil_time(F.max(time_col), width)).alias("hi"),
-    ).where(F.col("lo").isNotNull())
-    n = ((F.col("hi") - F.col("lo")) / F.lit(w)).cast("long")  # index of the last bucket
-    chunks = bounds.select(
-        "lo",
-        n.alias("n"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.floor(n / _SPINE_CHUNK).cast("long"))).alias("c"),
     )
-    first = F.col("c") * _SPINE_CHUNK
-    last = F.least(first + _SPINE_CHUNK - 1, F.col("n"))
-    idx = chunks.select("lo", F.explode(F.sequence(first, last)).alias("i"))
-    return idx.select(from_epoch_micros(F.col("lo") + F.col("i") * F.lit(w)).alias("bucket"))
+    return _spine_between(bounds, width)
 
 
 def zero_fill(df: DataFrame, metrics=METRICS) -> DataFrame:
@@ -94,10 +100,17 @@ def dense_buckets(
 
     Empty buckets hold mean 0 and count 0 (``fill=False`` leaves the means null).
     Counts are per metric, never a row count, so they sum to the number of
-    non-null values of each metric.
+    non-null values of each metric. The spine's bounds are taken from the
+    per-bucket aggregate (which also keeps each bucket's latest time), so the
+    scores are read once.
     """
-    observed = bucket_mean_count(scores, width, time_col, metrics)
-    dense = time_spine(scores, width, time_col).join(observed, "bucket", "left")
+    bucket = floor_time(time_col, width).alias("bucket")
+    observed = scores.groupBy(bucket).agg(*mean_count_aggs(metrics), F.max(time_col).alias("_last"))
+    bounds = observed.agg(
+        epoch_micros(F.min("bucket")).alias("lo"),
+        epoch_micros(ceil_time(F.max("_last"), width)).alias("hi"),
+    )
+    dense = _spine_between(bounds, width).join(observed.drop("_last"), "bucket", "left")
     cols = ["bucket"]
     for m in metrics:
         cols += [f"{m}_mean", f"{m}_count"]
