@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import lexicon as lex
 from tidemark.plans import scoring
+from tidemark.sources.tables import read_table
 
 
 def texts(spark, *sentences):
@@ -73,3 +74,17 @@ def test_classifier_laws_and_held_out_accuracy(spark, data_root):
     assert held.where((F.abs("flair") < 0.5) | (F.abs("flair") > 1)).count() == 0
     acc = scoring.classifier_holdout_accuracy(spark, data_dir).first()
     assert acc["n_heldout"] >= 200 and acc["accuracy"] >= 0.65
+
+
+def test_fused_lexicon_pass_equals_separate_jobs(spark, sf001):
+    texts = scoring.post_plans.post_text(spark, sf001)
+    lexicon, modifiers = read_table(spark, sf001, "lexicon"), read_table(spark, sf001, "modifiers")
+    fused = by_id(lex.lexicon_scores(texts, lexicon, modifiers, keep=("timestamp",)))
+    pol = by_id(lex.polarity_subjectivity(texts, lexicon, modifiers))
+    val = by_id(lex.valence_scores(texts, lexicon, modifiers))
+    assert fused.keys() == pol.keys() == val.keys()
+    for k, r in fused.items():
+        for c in ("tb_polarity", "tb_subjectivity"):
+            assert r[c] == pytest.approx(pol[k][c], abs=1e-12)
+        for c in ("vader_pos", "vader_neg", "vader_neu", "vader_compound"):
+            assert r[c] == pytest.approx(val[k][c], abs=1e-12)

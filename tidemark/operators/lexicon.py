@@ -80,6 +80,7 @@ def tokens(
     text_col: str = "text",
     lookback: int = 3,
     carry: dict | None = None,
+    keep=(),
 ) -> DataFrame:
     """One row per token: id, pos, tok (lower case), raw (as written), prev1..prevN.
 
@@ -87,28 +88,29 @@ def tokens(
     punctuation (apostrophes kept) unless the piece itself is a lexicon token;
     empty pieces are dropped. ``prevK`` is the lower-case token K places before.
     ``carry`` maps names to functions of (raw tokens, lower-case tokens, text)
-    giving per-post columns, computed once per post and repeated on its rows.
+    giving per-post columns, computed once per post and repeated on its rows;
+    ``keep`` names columns of ``posts`` carried the same way.
     A post without tokens yields one row with null token fields.
     """
     edges = edge_tokens(lexicon)
     pieces = F.split(F.col(text_col), _WS_CLASS)
     cleaned = F.filter(F.transform(pieces, lambda p: _clean_piece(p, edges)), lambda t: t != "")
-    staged = posts.select("id", F.col(text_col).alias("_text"), cleaned.alias("_raw")).select(
-        "id", "_text", "_raw", F.transform("_raw", lambda t: F.lower(t)).alias("_low")
+    staged = posts.select("id", *keep, F.col(text_col).alias("_text"), cleaned.alias("_raw")).select(
+        "id", *keep, "_text", "_raw", F.transform("_raw", lambda t: F.lower(t)).alias("_low")
     )
     raw, low, text = F.col("_raw"), F.col("_low"), F.col("_text")
     names = list(carry or {})
     # Per-post columns are computed here, once per post. In a select that also
     # holds a generator Spark evaluates the other expressions after the explode,
     # once per token, and would carry the whole arrays onto every token row.
-    per_post = staged.select("id", "_low", "_raw", *[carry[n](raw, low, text).alias(n) for n in names])
+    per_post = staged.select("id", *keep, "_low", "_raw", *[carry[n](raw, low, text).alias(n) for n in names])
 
     def cell(t, i):
         fields = [i.alias("pos"), F.get(low, i).alias("tok"), t.alias("raw")]
         fields += [F.get(low, i - k).alias(f"prev{k}") for k in range(1, lookback + 1)]
         return F.struct(*fields)
 
-    return per_post.select("id", *names, F.inline_outer(F.transform("_raw", cell)))
+    return per_post.select("id", *keep, *names, F.inline_outer(F.transform("_raw", cell)))
 
 
 def contrast_words(modifiers: DataFrame) -> list[tuple[str, float]]:
@@ -201,39 +203,25 @@ def _is_cased(t):
     return t != F.lower(t)
 
 
-def valence_scores(
-    posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, alpha: float = ALPHA
-) -> DataFrame:
-    """Valence shares and compound valence per post.
-
-    Columns: id, vader_pos, vader_neg, vader_neu (shares of positive, negative
-    and neutral mass, three decimals) and vader_compound (normalised sum in
-    [-1, 1], four decimals). Token valence comes from the lexicon (0 when
-    unmatched) and is adjusted by: capitals (an all-caps word in mixed-case
-    text), degree words up to three tokens before (with decay), negators up to
-    three tokens before, a contrast word (valence before the first one is
-    damped, after it weighted by the contrast weight), and exclamation and
-    question marks. Text with no sentiment gives neu = 1 and zeros elsewhere;
-    text without tokens gives all zeros.
-
-    Everything a token needs from its post (case mix, first contrast word,
-    punctuation emphasis) is computed inside the post's row before the
-    explode, so the job is one pass: explode, broadcast lookups, and one
-    aggregation per post that is reduced map-side.
-    """
-    lex = checked_broadcast(lexicon.select("token", "valence"))
-    mods = checked_broadcast(modifiers.select("token", "kind", "weight"))
-    carry = {
+def _valence_carry(modifiers: DataFrame) -> dict:
+    return {
         "n_caps": lambda raw, low, text: F.size(F.filter(raw, lambda t: _is_cased(t) & (t == F.upper(t)))),
         "n_cased": lambda raw, low, text: F.size(F.filter(raw, _is_cased)),
         "contrast": _first_contrast(contrast_words(modifiers)),
         "em": _emphasis,
     }
-    toks = tokens(posts.select("id", "text"), lexicon, lookback=3, carry=carry)
+
+
+def _with_lookups(toks: DataFrame, lex: DataFrame, mods: DataFrame, lookback: int) -> DataFrame:
     t = toks.join(lex, toks["tok"] == lex["token"], "left").drop("token")
-    for k in (1, 2, 3):
+    for k in range(1, lookback + 1):
         t = _join_modifier(t, mods, "degree", f"prev{k}", f"deg{k}")
         t = _join_modifier(t, mods, "negator", f"prev{k}", f"neg{k}")
+    return t
+
+
+def _token_valence() -> Column:
+    """Adjusted valence of one token row (needs the valence lookups and per-post columns)."""
     is_caps = _is_cased(F.col("raw")) & (F.col("raw") == F.upper("raw"))
     mixed = (F.col("n_caps") > 0) & (F.col("n_caps") < F.col("n_cased"))
     v0 = F.coalesce(F.col("valence"), F.lit(0.0))
@@ -250,44 +238,108 @@ def valence_scores(
         .when(F.col("pos") > cpos, cw)
         .otherwise(F.lit(1.0))
     )
-    adjusted = t.select(
-        "id", "em", F.col("tok").isNotNull().alias("has_tok"),
-        F.when(v0 == 0, F.lit(0.0)).otherwise(v * weight).alias("v"),
-    )
-    sums = adjusted.groupBy("id").agg(
-        F.sum("v").alias("s"),
-        F.sum(F.when(F.col("v") > 0, F.col("v") + 1)).alias("ps"),
-        F.sum(F.when(F.col("v") < 0, F.col("v") - 1)).alias("ns"),
-        F.count(F.when(F.col("has_tok") & (F.col("v") == 0), 1)).alias("nu"),
-        F.first("em").alias("em"),
-    )
+    return F.when(v0 == 0, F.lit(0.0)).otherwise(v * weight)
+
+
+def _valence_aggs(v: str = "v") -> list:
+    return [
+        F.sum(v).alias("_s"),
+        F.sum(F.when(F.col(v) > 0, F.col(v) + 1)).alias("_ps"),
+        F.sum(F.when(F.col(v) < 0, F.col(v) - 1)).alias("_ns"),
+        F.count(F.when(F.col("tok").isNotNull() & (F.col(v) == 0), 1)).alias("_nu"),
+        F.first("em").alias("_em"),
+    ]
+
+
+def _valence_columns(alpha: float) -> list:
+    """Final valence columns from the per-post sums ``_s``, ``_ps``, ``_ns``, ``_nu``, ``_em``.
+
+    Valences that cancel leave float noise of either sign; sums and margins
+    within TIE of zero count as exact ties, so the result does not depend on
+    the order in which Spark adds them up.
+    """
     z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
-    joined = sums.select(
-        "id", z("s").alias("s"), z("ps").alias("ps"), z("ns").alias("ns"),
-        F.col("nu").cast("double").alias("nu"), "em",
-    )
-    # Valences that cancel leave float noise of either sign; sums and margins
-    # within TIE of zero count as exact ties, so the result does not depend on
-    # the order in which Spark adds them up.
-    s = (
-        F.when(F.col("s") > TIE, F.col("s") + F.col("em"))
-        .when(F.col("s") < -TIE, F.col("s") - F.col("em"))
-        .otherwise(0.0)
-    )
+    s0, ps0, ns0, nu, em = z("_s"), z("_ps"), z("_ns"), F.col("_nu").cast("double"), F.col("_em")
+    s = F.when(s0 > TIE, s0 + em).when(s0 < -TIE, s0 - em).otherwise(0.0)
     compound = _clamp(s / F.sqrt(s * s + F.lit(alpha)), -1.0, 1.0)
-    margin = F.col("ps") - F.abs("ns")
-    ps = F.when(margin > TIE, F.col("ps") + F.col("em")).otherwise(F.col("ps"))
-    ns = F.when(margin < -TIE, F.col("ns") - F.col("em")).otherwise(F.col("ns"))
-    masses = joined.select("id", compound.alias("c"), ps.alias("ps"), ns.alias("ns"), "nu")
-    total = F.col("ps") + F.abs("ns") + F.col("nu")
+    margin = ps0 - F.abs(ns0)
+    ps = F.when(margin > TIE, ps0 + em).otherwise(ps0)
+    ns = F.when(margin < -TIE, ns0 - em).otherwise(ns0)
+    total = ps + F.abs(ns) + nu
 
     def share(x):
         return F.when(total > 0, F.round(F.abs(x) / total, 3)).otherwise(F.lit(0.0))
 
-    return masses.select(
+    return [
+        share(ps).alias("vader_pos"),
+        share(ns).alias("vader_neg"),
+        share(nu).alias("vader_neu"),
+        F.round(compound, 4).alias("vader_compound"),
+    ]
+
+
+def valence_scores(
+    posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, alpha: float = ALPHA
+) -> DataFrame:
+    """Valence shares and compound valence per post.
+
+    Columns: id, vader_pos, vader_neg, vader_neu (shares of positive, negative
+    and neutral mass, three decimals) and vader_compound (normalised sum in
+    [-1, 1], four decimals). Token valence comes from the lexicon (0 when
+    unmatched) and is adjusted by: capitals (an all-caps word in mixed-case
+    text), degree words up to three tokens before (with decay), negators up to
+    three tokens before, a contrast word (valence before the first one is
+    damped, after it weighted by the contrast weight), and exclamation and
+    question marks. Text with no sentiment gives neu = 1 and zeros elsewhere;
+    text without tokens gives all zeros.
+
+    Everything a token needs from its post (case mix, first contrast word,
+    punctuation emphasis) is computed inside the post's row before the
+    explode, so the job is one pass: explode, broadcast lookups, and one
+    aggregation per post that is reduced map-side.
+    """
+    lex = checked_broadcast(lexicon.select("token", "valence"))
+    mods = checked_broadcast(modifiers.select("token", "kind", "weight"))
+    toks = tokens(posts.select("id", "text"), lexicon, lookback=3, carry=_valence_carry(modifiers))
+    scored = _with_lookups(toks, lex, mods, 3).select("id", "tok", "em", _token_valence().alias("v"))
+    sums = scored.groupBy("id").agg(*_valence_aggs())
+    return sums.select("id", *_valence_columns(alpha))
+
+
+def lexicon_scores(
+    posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keep=(), alpha: float = ALPHA
+) -> DataFrame:
+    """Both lexicon methods in one pass: id, ``keep`` columns, tb_polarity,
+    tb_subjectivity and the four valence columns.
+
+    The post rows are tokenised and exploded once; each token is looked up
+    once in the lexicon and the modifiers, and one aggregation per post yields
+    the results of :func:`polarity_subjectivity` and :func:`valence_scores`.
+    ``keep`` columns (such as a classifier score already on the post rows) ride
+    along with the tokens, so no join is needed to put the scores together.
+    """
+    lex = checked_broadcast(lexicon.select("token", "valence", "polarity", "subjectivity"))
+    mods = checked_broadcast(modifiers.select("token", "kind", "weight"))
+    toks = tokens(posts, lexicon, lookback=3, carry=_valence_carry(modifiers), keep=keep)
+    t = _with_lookups(toks, lex, mods, 3)
+    boost = F.coalesce(F.lit(1.0) + F.col("deg1_w"), F.lit(1.0))
+    negation = F.coalesce(F.when(F.col("deg1_w").isNotNull(), F.col("neg2_w")).otherwise(F.col("neg1_w")), F.lit(1.0))
+    scored = t.select(
+        "id", *keep, "tok", "em",
+        _token_valence().alias("v"),
+        (F.col("polarity") * boost * negation).alias("p"),
+        (F.col("subjectivity") * boost).alias("sj"),
+    )
+    sums = scored.groupBy("id").agg(
+        *[F.first(c).alias(c) for c in keep],
+        F.avg("p").alias("_p"),
+        F.avg("sj").alias("_sj"),
+        *_valence_aggs(),
+    )
+    return sums.select(
         "id",
-        share(F.col("ps")).alias("vader_pos"),
-        share(F.col("ns")).alias("vader_neg"),
-        share(F.col("nu")).alias("vader_neu"),
-        F.round("c", 4).alias("vader_compound"),
+        *keep,
+        _clamp(F.coalesce(F.col("_p"), F.lit(0.0)), -1.0, 1.0).alias("tb_polarity"),
+        _clamp(F.coalesce(F.col("_sj"), F.lit(0.0)), 0.0, 1.0).alias("tb_subjectivity"),
+        *_valence_columns(alpha),
     )

@@ -37,34 +37,25 @@ def score_posts_job(
 ) -> DataFrame:
     """Apply all three models to ``texts`` (id, timestamp, text).
 
-    Returns id, timestamp and the seven metrics. A model that is missing, or
-    whose plan cannot be built, nulls only its own columns; the other models'
-    scores are kept.
+    Returns id, timestamp and the seven metrics. The classifier adds ``flair``
+    to each post row; the two lexicon methods then run in one tokenising pass
+    that carries ``timestamp`` and ``flair`` along, so the post rows are read
+    once and no join is needed. A model that is missing, or whose plan cannot
+    be built, nulls only its own columns.
     """
-    # Post texts usually come out of a per-id aggregation, already hash-partitioned
-    # by id; the model outputs keep that partitioning, so the joins below are local.
     base = texts.select("id", "timestamp", "text")
-    out = base
     try:
         if model is None:
             raise ValueError("no classifier")
-        out = clf.score(model, base, keep=("id", "timestamp", "text"))
+        rows = clf.score(model, base, keep=("id", "timestamp", "text"))
     except Exception:
-        out = _typed_nulls(base, ["flair"])
+        rows = _typed_nulls(base, ["flair"])
     try:
         if lexicon is None or modifiers is None:
             raise ValueError("no lexicon")
-        pol = lex.polarity_subjectivity(base, lexicon, modifiers)
-        out = out.join(pol, "id", "left")
+        out = lex.lexicon_scores(rows, lexicon, modifiers, keep=("timestamp", "flair"))
     except Exception:
-        out = _typed_nulls(out, ["tb_polarity", "tb_subjectivity"])
-    try:
-        if lexicon is None or modifiers is None:
-            raise ValueError("no lexicon")
-        val = lex.valence_scores(base, lexicon, modifiers)
-        out = out.join(val, "id", "left")
-    except Exception:
-        out = _typed_nulls(out, _VALENCE)
+        out = _typed_nulls(rows, ["tb_polarity", "tb_subjectivity", *_VALENCE])
     return out.select("id", "timestamp", *METRICS)
 
 
