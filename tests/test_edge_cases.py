@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import dashboard as dash
 from tidemark.operators import feed as feed_ops
@@ -13,7 +14,9 @@ from tidemark.operators import timeseries as ts
 from tidemark.plans import posts as post_plans
 from tidemark.plans.score_store import clean_job
 from tidemark.plans.scoring import score_posts_job
+from tidemark.functions.time import from_epoch_seconds
 from tidemark.schemas import FEED_LINES, METRICS, SCORE_RUNS, SUBMISSIONS
+from tidemark.sources.tables import read_dumps
 
 T = dt.datetime
 
@@ -181,3 +184,20 @@ def test_nan_is_null_after_cleaning(spark):
     cleaned = score_ops.clean_scores(score_rows(spark, rows)).first()
     assert cleaned["flair"] is None
     assert not any(isinstance(cleaned[m], float) and math.isnan(cleaned[m]) for m in METRICS)
+
+
+def test_publish_time_in_another_zone(spark):
+    row = spark.range(1).select(
+        from_epoch_seconds(F.lit(0.0), "America/New_York").alias("ny"), from_epoch_seconds(F.lit(0.0)).alias("utc")
+    ).first()
+    assert row["utc"] == T(1970, 1, 1) and row["ny"] == T(1969, 12, 31, 19, 0)
+
+
+def test_json_dumps_read_with_declared_schema(spark, scratch):
+    path = f"{scratch}/dump.json"
+    # Made-up dump records; the second is deliberately broken JSON.
+    with open(path, "w") as out:
+        out.write('{"id": "a", "subreddit": "c", "title": "t", "created_utc": 5.0, "retrieved_utc": 9.0}\n')
+        out.write('{"id": "b", "subreddit": \n')
+    rows = read_dumps(spark, path, "json").collect()
+    assert len(rows) == 2 and rows[0]["id"] == "a" and rows[0]["score"] is None and rows[1]["id"] is None

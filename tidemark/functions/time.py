@@ -44,13 +44,16 @@ def from_epoch_micros(micros) -> Column:
     return F.timestamp_add("MICROSECOND", _col(micros), _epoch())
 
 
-def from_epoch_seconds(seconds) -> Column:
-    """NTZ timestamp of epoch seconds (a double) as UTC wall time.
+def from_epoch_seconds(seconds, tz: str = "UTC") -> Column:
+    """NTZ timestamp of epoch seconds (a double) as wall time in ``tz`` (UTC by default).
 
     Fractions are rounded to the microsecond. Null stays null.
     """
     micros = F.round(_col(seconds) * F.lit(1_000_000.0)).cast("long")
-    return from_epoch_micros(micros)
+    utc = from_epoch_micros(micros)
+    if tz == "UTC":
+        return utc
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def _width_micros(width: dt.timedelta) -> int:

@@ -24,9 +24,9 @@ def latest_snapshot(snapshots: DataFrame, seen_col: str = "retrieved_utc") -> Da
     return snapshots.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def publish_date(created_col: str = "created_utc"):
-    """``created_utc`` (epoch seconds) as UTC wall time."""
-    return from_epoch_seconds(created_col)
+def publish_date(created_col: str = "created_utc", tz: str = "UTC"):
+    """``created_utc`` (epoch seconds) as wall time in ``tz``, UTC by default."""
+    return from_epoch_seconds(created_col, tz)
 
 
 def normalize_posts(posts: DataFrame, extra=()) -> DataFrame:

@@ -47,6 +47,11 @@ def _one_per_post(scores: DataFrame, pick, metrics=METRICS) -> DataFrame:
     )
 
 
+def project_scores(scores: DataFrame) -> DataFrame:
+    """The exported score columns: timestamp then the seven metrics, without id or run."""
+    return scores.select("timestamp", *METRICS)
+
+
 def dedup_by_post(scores: DataFrame, metrics=METRICS) -> DataFrame:
     """One row per post id: its earliest run. Posts sharing a timestamp all stay."""
     return _one_per_post(with_nan_as_null(scores, metrics), F.min, metrics)

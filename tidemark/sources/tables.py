@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.scores import nan_to_null
-from tidemark.schemas import METRICS, TABLES
+from tidemark.schemas import METRICS, SUBMISSIONS, TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,6 +19,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_dumps(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed post dumps (Parquet or JSON lines) with the declared snapshot schema.
+
+    JSON is read in PERMISSIVE mode with the declared schema, so a malformed
+    record becomes a row of nulls instead of stopping the scan; feed lines that
+    need per-field checks and a reason go through
+    :func:`tidemark.operators.feed.parse_feed_lines` instead.
+    """
+    reader = spark.read.schema(SUBMISSIONS)
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(path)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    raise ValueError(f"unsupported dump format {fmt!r}")
+
+
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score store with NaN metrics read as null."""
     runs = read_table(spark, data_dir, "score_runs")
