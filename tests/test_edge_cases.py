@@ -201,3 +201,8 @@ def test_json_dumps_read_with_declared_schema(spark, scratch):
         out.write('{"id": "b", "subreddit": \n')
     rows = read_dumps(spark, path, "json").collect()
     assert len(rows) == 2 and rows[0]["id"] == "a" and rows[0]["score"] is None and rows[1]["id"] is None
+
+
+def test_exported_scores_drop_id_and_run(spark):
+    cleaned = score_ops.project_scores(score_rows(spark, [("a", 1, T(2024, 1, 1), 0.6)]))
+    assert cleaned.columns == ["timestamp", *METRICS]

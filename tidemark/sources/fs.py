@@ -67,11 +67,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def has_success_marker(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` file exists)."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path`` (scheme, authority, no trailing slash)."""
     fs, p = _fs(spark, path)

@@ -6,8 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.scores import nan_to_null
-from tidemark.schemas import METRICS, SUBMISSIONS, TABLES
+from tidemark.schemas import SUBMISSIONS, TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,12 +34,6 @@ def read_dumps(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     raise ValueError(f"unsupported dump format {fmt!r}")
 
 
-def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score store with NaN metrics read as null."""
-    runs = read_table(spark, data_dir, "score_runs")
-    return runs.select("id", "run_seq", "timestamp", *[nan_to_null(m).alias(m) for m in METRICS])
-
-
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder for job outputs.
 
