@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import feed as feed_ops
 from tidemark.operators import posts as post_ops
+from tidemark.plans import posts as post_plans
+from tidemark.plans import score_store
 from tidemark.plans.feed import read_posts_table, upsert_job
 from tidemark.plans.score_store import compact_store
 from tidemark.schemas import POSTS, SCORE_RUNS, SCORES, SUBMISSIONS
@@ -108,3 +110,16 @@ def test_latest_snapshot_keeps_one_row_per_post(spark):
     latest = post_ops.latest_snapshot(subs)
     assert latest.count() == 1 and latest.first()["retrieved_utc"] == 3.0
     assert latest.where(F.col("id") == "a").count() == 1
+
+
+def _rows(df):
+    return sorted((tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in df.collect()), key=repr)
+
+
+def test_score_export_reads_back_exactly(spark, sf001):
+    assert _rows(score_store.export_clean_scores_csv(spark, sf001)) == _rows(score_store.cleaned_scores(spark, sf001))
+
+
+def test_posts_csv_reads_back_exactly(spark, sf001):
+    written = post_plans.normalize_posts(spark, sf001).withColumn("selftext", F.nullif("selftext", F.lit("")))
+    assert _rows(post_plans.posts_csv_round_trip(spark, sf001)) == _rows(written)
