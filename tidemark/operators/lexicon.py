@@ -258,7 +258,9 @@ def _valence_columns(alpha: float) -> list:
     within TIE of zero count as exact ties, so the result does not depend on
     the order in which Spark adds them up.
     """
-    z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+    def z(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0.0))
+
     s0, ps0, ns0, nu, em = z("_s"), z("_ps"), z("_ns"), F.col("_nu").cast("double"), F.col("_em")
     s = F.when(s0 > TIE, s0 + em).when(s0 < -TIE, s0 - em).otherwise(0.0)
     compound = _clamp(s / F.sqrt(s * s + F.lit(alpha)), -1.0, 1.0)

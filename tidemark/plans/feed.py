@@ -22,9 +22,13 @@ def ingest_job(lines: DataFrame, accepted_path: str, quarantine_path: str) -> No
     )
     staged = accepted_path.rstrip("/") + "_parsed"
     parsed.write.mode("overwrite").partitionBy("outcome").parquet(staged)
-    both = lambda side: parsed.sparkSession.read.parquet(staged).where(F.col("outcome") == side)
-    both("accepted").select(*FEED_POSTS.fieldNames()).write.mode("overwrite").parquet(accepted_path)
-    both("rejected").select(*QUARANTINE.fieldNames()).write.mode("overwrite").parquet(quarantine_path)
+
+    def side(outcome: str) -> DataFrame:
+        # Partition pruning reads only that outcome's files.
+        return parsed.sparkSession.read.parquet(staged).where(F.col("outcome") == outcome)
+
+    side("accepted").select(*FEED_POSTS.fieldNames()).write.mode("overwrite").parquet(accepted_path)
+    side("rejected").select(*QUARANTINE.fieldNames()).write.mode("overwrite").parquet(quarantine_path)
 
 
 def ingest_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
