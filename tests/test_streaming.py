@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from compare import diff, duck
 from tidemark.operators import feed as feed_ops
 from tidemark.plans.dashboard import EMOTION_COUNTS_SQL
+from tidemark.plans.feed import UPSERT_POSTS_SQL, fold_log, read_posts_view
 from tidemark.plans.score_store import BUCKET_MEAN_COUNT_SQL
 from tidemark.schemas import SCORE_RUNS
 from tidemark.sources.tables import read_table
@@ -75,3 +76,18 @@ def test_score_streams_equal_batch_on_sample(spark, sf001, scratch):
     con = duck(sf001)
     assert diff(score_stream.read_buckets(spark, f"{scratch}/b"), con, BUCKET_MEAN_COUNT_SQL) is None
     assert diff(score_stream.read_counts(spark, f"{scratch}/e"), con, EMOTION_COUNTS_SQL) is None
+
+
+def test_stream_upsert_view_equals_batch_upsert(spark, sf001, scratch):
+    land(read_table(spark, sf001, "feed_lines"), f"{scratch}/landing", 5)
+    run(
+        feed_stream.start_upsert(
+            spark, f"{scratch}/landing", f"{scratch}/posts", f"{scratch}/ck",
+            submissions=read_table(spark, sf001, "submissions"), fold_every=2, max_files_per_trigger=1,
+        )
+    )
+    view = feed_ops.posts_table(read_posts_view(spark, f"{scratch}/posts"))
+    assert diff(view, duck(sf001), UPSERT_POSTS_SQL) is None
+    fold_log(spark, f"{scratch}/posts", 99)
+    folded = feed_ops.posts_table(read_posts_view(spark, f"{scratch}/posts"))
+    assert diff(folded, duck(sf001), UPSERT_POSTS_SQL) is None

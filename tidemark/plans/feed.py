@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import feed as ops
 from tidemark.schemas import FEED_POSTS, POST_FIELDS, QUARANTINE
-from tidemark.sources import versioned
+from tidemark.sources import fs, versioned
 from tidemark.sources.tables import fresh_dir, read_table, work_dir
 
 
@@ -68,6 +68,51 @@ def upsert_job(spark: SparkSession, root: str, snapshots: DataFrame, note: str =
     return versioned.commit(spark, root, ops.merge_snapshots(merged_input).select(*_STORED), note=note)
 
 
+_LOG = "_log"
+_FOLDED = "folded:"
+
+
+def log_batch(spark: SparkSession, root: str, snapshots: DataFrame, batch_id: int) -> str:
+    """Record one micro-batch's snapshots next to the posts table at ``root``.
+
+    The batch folder is rewritten whole when the batch is replayed, so each
+    batch's snapshots are recorded once.
+    """
+    path = f"{root}/{_LOG}/batch={batch_id}"
+    snapshots.select(*_STORED).write.mode("overwrite").parquet(path)
+    return path
+
+
+def _folded_through(spark: SparkSession, root: str) -> int:
+    note = versioned.current_note(spark, root) or ""
+    return int(note[len(_FOLDED):]) if note.startswith(_FOLDED) else -1
+
+
+def _pending_batches(spark: SparkSession, root: str) -> list[str]:
+    folded = _folded_through(spark, root)
+    names = fs.list_names(spark, f"{root}/{_LOG}")
+    ids = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch=") and n.split("=", 1)[1].isdigit())
+    return [f"{root}/{_LOG}/batch={i}" for i in ids if i > folded]
+
+
+def read_posts_view(spark: SparkSession, root: str) -> DataFrame | None:
+    """The posts table as of every recorded batch: the last folded generation
+    merged by id with the batches recorded after it (merge on read)."""
+    current = read_posts_table(spark, root)
+    pending = _pending_batches(spark, root)
+    if not pending:
+        return current
+    logged = spark.read.parquet(*pending).select(*_STORED)
+    merged_input = logged if current is None else current.unionByName(logged)
+    return ops.merge_snapshots(merged_input).select(*_STORED)
+
+
+def fold_log(spark: SparkSession, root: str, through: int) -> str:
+    """Fold the recorded batches up to ``through`` into a new table generation."""
+    view = read_posts_view(spark, root)
+    return versioned.commit(spark, root, view, note=f"{_FOLDED}{through}")
+
+
 def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge landed snapshots and accepted feed lines into a fresh posts table."""
     root = fresh_dir(spark, "upsert_posts")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import feed as ops
 from tidemark.operators.posts import publish_date
-from tidemark.plans.feed import upsert_job
+from tidemark.plans.feed import fold_log, log_batch, upsert_job
 from tidemark.schemas import FEED_LINES, FEED_POSTS, QUARANTINE
 from tidemark.sources import versioned
 
@@ -74,6 +74,7 @@ def start_upsert(
     posts_root: str,
     checkpoint_dir: str,
     submissions: DataFrame | None = None,
+    fold_every: int = 10,
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
@@ -81,15 +82,22 @@ def start_upsert(
     """Keep the posts table at ``posts_root`` current by merging each feed batch by id.
 
     When the table does not exist yet it is started from ``submissions``. Each
-    batch's accepted lines are merged with the snapshot-seen-last rule; merging
-    is idempotent, so a replayed batch changes nothing.
+    micro-batch records only its own accepted lines (rewritten whole if the
+    batch is replayed), so a batch costs its own size, not the table's;
+    :func:`tidemark.plans.feed.read_posts_view` merges them by id with the
+    snapshot-seen-last rule on read. Every ``fold_every`` batches the recorded
+    batches are folded into a new table generation (``fold_log`` can also be
+    called after a run). Merging is idempotent, so a replayed batch changes
+    nothing.
     """
     if submissions is not None and versioned.current_path(spark, posts_root) is None:
-        upsert_job(spark, posts_root, ops.snapshots(submissions, None), note="initial")
+        upsert_job(spark, posts_root, ops.snapshots(submissions, None), note="folded:-1")
 
     def merge_batch(lines: DataFrame, batch_id: int) -> None:
         fed = ops.accepted_lines(ops.parse_feed_lines(lines))
-        upsert_job(spark, posts_root, ops.snapshots(None, fed), note=str(batch_id))
+        log_batch(spark, posts_root, ops.snapshots(None, fed), batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            fold_log(spark, posts_root, batch_id)
 
     writer = (
         feed_stream(spark, landing_dir, max_files_per_trigger)
