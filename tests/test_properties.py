@@ -1,6 +1,7 @@
 """Laws the report queries must obey on the sample tables."""
 
 import math
+import os
 
 from pyspark.sql import functions as F
 
@@ -73,3 +74,11 @@ def test_sample_is_reproducible_and_near_its_fraction(spark, sf001):
     assert a == b
     n = rows.count()
     assert abs(len(a) - 0.05 * n) <= 5 * math.sqrt(0.0475 * n) + 1
+
+
+def test_sample_holds_each_emotion_within_its_bound(spark, data_root):
+    rows = dash_plans.dashboard_rows(spark, os.path.join(data_root, "sf0.1"))
+    total = {r["emotion"]: r["count"] for r in rows.groupBy("emotion").count().collect()}
+    kept = {r["emotion"]: r["count"] for r in dash.sample_rows(rows, 0.05, seed=7).groupBy("emotion").count().collect()}
+    for emotion, n in total.items():
+        assert abs(kept.get(emotion, 0) - 0.05 * n) <= 5 * math.sqrt(0.0475 * n) + 1, emotion
