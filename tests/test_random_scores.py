@@ -54,3 +54,25 @@ def test_clean_and_buckets_match_plain_python(spark, rows):
             vals = [v[k] for t, v in expected.items() if bucket <= t < bucket + dt.timedelta(hours=1) and v[k] is not None]
             assert r[f"{m}_count"] == len(vals)
             assert math.isclose(r[f"{m}_mean"], sum(vals) / len(vals) if vals else 0.0, abs_tol=1e-12)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(row, min_size=0, max_size=25))
+def test_per_post_runs_match_plain_python(spark, rows):
+    # Made-up rows; copies on (id, run_seq) are made equal as the store promises.
+    first = {}
+    rows = [(i, r, *first.setdefault((i, r), (t, vals))) for i, r, t, vals in rows]
+    df = spark.createDataFrame([(i, r, t, *vals) for i, r, t, vals in rows], SCORE_RUNS)
+
+    def by_hand(pick):
+        chosen = {}
+        for i, r, t, vals in rows:
+            if i not in chosen or pick(r, chosen[i][0]):
+                chosen[i] = (r, t, [None if v is not None and math.isnan(v) else v for v in vals])
+        return {i: (r, t, vals) for i, (r, t, vals) in chosen.items()}
+
+    def got(df_out):
+        return {x["id"]: (x["run_seq"], x["timestamp"], [x[m] for m in METRICS]) for x in df_out.collect()}
+
+    assert got(score_ops.dedup_by_post(df)) == by_hand(lambda r, best: r < best)
+    assert got(score_ops.latest_by_post(df)) == by_hand(lambda r, best: r > best)
