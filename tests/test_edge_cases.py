@@ -206,3 +206,25 @@ def test_json_dumps_read_with_declared_schema(spark, scratch):
 def test_exported_scores_drop_id_and_run(spark):
     cleaned = score_ops.project_scores(score_rows(spark, [("a", 1, T(2024, 1, 1), 0.6)]))
     assert cleaned.columns == ["timestamp", *METRICS]
+
+
+def test_no_cap_keeps_older_posts_and_title_only_option(spark, scratch):
+    rows = [
+        ("p1", "T", "b", T(2025, 4, 30).timestamp(), "c", 1.0),
+        ("p2", "T", "b", T(2025, 4, 29, 12).timestamp(), "c", 1.0),
+        ("p3", "Only a title", None, T(2025, 4, 23, 12).timestamp(), "c", 1.0),
+    ]
+    got = post_plans.collect_job(
+        spark, post_rows(spark, rows), f"{scratch}/posts", "C", T(2025, 4, 23), T(2025, 4, 24), limit=None
+    )
+    assert [r["id"] for r in got.posts.collect()] == ["p3"] and got.wrote
+    dated = post_rows(spark, rows).withColumn("publish_date", post_ops.publish_date())
+    assert post_ops.post_text(dated).count() == 2
+    titled = {r["id"]: r["text"] for r in post_ops.post_text(dated, keep_title_only=True).collect()}
+    assert titled["p3"] == "Only a title"
+
+
+def test_unfilled_buckets_keep_null_means(spark):
+    rows = [("a", 1, T(2025, 3, 1, 10, 5), 0.8), ("b", 1, T(2025, 3, 1, 12, 5), 0.6)]
+    dense = {r["bucket"].hour: r for r in ts.dense_buckets(score_ops.clean_scores(score_rows(spark, rows)), fill=False).collect()}
+    assert dense[11]["flair_mean"] is None and dense[11]["flair_count"] == 0
