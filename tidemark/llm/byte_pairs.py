@@ -11,6 +11,7 @@ then stay as they are. Decoding joins the bytes of the tokens.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -85,8 +86,10 @@ def load_codec(path: str | None = None) -> BytePairCodec:
 def int_lists(rows: list[list[int]]) -> pa.Array:
     """An Arrow list column of 32-bit integers, built without an object per value."""
     ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    flat = np.fromiter((i for row in rows for i in row), np.int32, int(ends[-1]))
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+    flat = array("i")
+    for row in rows:
+        flat.extend(row)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(flat, np.int32)))
 
 
 def encode_text(codec: BytePairCodec, text: str | Column) -> Column:
@@ -108,7 +111,7 @@ def decode_ids(codec: BytePairCodec, ids: str | Column) -> Column:
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = (value.values.to_pylist() if value.is_valid else None for value in batch)
+            rows = (value.values.to_numpy().tolist() if value.is_valid else None for value in batch)
             yield pa.array([None if row is None else shipped.value.decode(row) for row in rows], pa.binary())
 
     return decode(ids)

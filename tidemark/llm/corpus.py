@@ -52,21 +52,26 @@ def text_slices(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a fixed number of words."""
+    """64-bit hashes of words by their spelling in a text, for a fixed number of spellings.
+
+    Case and punctuation don't count; a string of punctuation alone gives 0.
+    """
 
     LIMIT = 500_000
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, written: str) -> int:
         if len(self) >= self.LIMIT:
             self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
+        word = "".join(WORD.findall(written.lower()))
+        self[written] = value = xxhash.xxh64_intdigest(word) | 1 if word else 0
         return value
 
 
 def word_hashes(text: str | None, known: WordHashes) -> np.ndarray:
-    """One unsigned 64-bit hash for each word of a text, case folded."""
-    words = WORD.findall(text.lower()) if isinstance(text, str) else []
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    """One unsigned 64-bit hash for each word between white space."""
+    written = text.split() if isinstance(text, str) else []
+    hashes = np.fromiter(map(known.__getitem__, written), np.uint64, len(written))
+    return hashes[hashes != 0]
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
