@@ -8,9 +8,11 @@ up over the number of runs in either text, 0.8 by default. Linked documents form
 classes.
 
 A sketch can be shared by thousands of texts, so its members are first compared
-with one of them only. Runs that occur in a single candidate bound how similar
-two texts can be at most; pairs that this bound admits and that no class joins
-yet are then compared as well, so no link between sketch partners is lost.
+with one of them only. What these links leave apart is then settled exactly. Two
+texts either share a run that few others have, which finds the pair, or they
+share usual runs only; then the number of these bounds their similarity, and the
+pairs that the bound admits are compared. So no link between sketch partners is
+lost, and pairs that can't be similar are never formed.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from tidemark.sources.tables import fresh_dir
 WORDS = 5
 SKETCHES = 16
 PICKED = 3
+#: A run of at most so many texts leads straight to its pairs.
+RARE = 16
 _SALTS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -200,10 +204,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     )
     split = labelled.groupBy("key").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).filter("lo < hi")
     labelled = _stored(labelled.join(split.select("key"), "key"), f"{folder}/split")
-    pairs = labelled.alias("x").join(labelled.alias("y"), "key").filter(
+    runs = labelled.select("doc_id", "class_id").distinct().join(sequences, "doc_id")
+    runs = runs.select("doc_id", "class_id", F.explode("sequence").alias("run"))
+    runs = _stored(runs.join(runs.groupBy("run").agg(F.count("*").alias("n")), "run"), f"{folder}/runs")
+    rare = runs.filter(F.col("n").between(2, RARE))
+    pairs = rare.alias("x").join(rare.alias("y"), "run").filter(F.col("x.class_id") < F.col("y.class_id"))
+    usual = runs.groupBy("doc_id").agg(F.count_if(F.col("n") > RARE).alias("common"))
+    labelled = labelled.drop("common").join(usual, "doc_id").filter(F.col("common") >= threshold * F.col("runs"))
+    alike = labelled.alias("x").join(labelled.alias("y"), "key").filter(
         (F.col("x.class_id") < F.col("y.class_id")) & possible("x", "y")
     )
-    more = linked(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), "others")
+    ends = F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
+    more = linked(pairs.select(*ends).unionByName(alike.select(*ends)), "others")
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more), f"{folder}/second")
 
