@@ -12,6 +12,7 @@ from tidemark.operators import posts as post_ops
 from tidemark.operators import scores as score_ops
 from tidemark.operators import timeseries as ts
 from tidemark.plans import posts as post_plans
+from tidemark.plans import score_store
 from tidemark.plans.score_store import clean_job
 from tidemark.plans.scoring import score_posts_job
 from tidemark.functions.time import from_epoch_seconds
@@ -228,3 +229,30 @@ def test_unfilled_buckets_keep_null_means(spark):
     rows = [("a", 1, T(2025, 3, 1, 10, 5), 0.8), ("b", 1, T(2025, 3, 1, 12, 5), 0.6)]
     dense = {r["bucket"].hour: r for r in ts.dense_buckets(score_ops.clean_scores(score_rows(spark, rows)), fill=False).collect()}
     assert dense[11]["flair_mean"] is None and dense[11]["flair_count"] == 0
+
+
+def test_feed_lines_with_more_than_one_value_are_set_aside(spark):
+    """Made-up feed lines: only a line that is one object and nothing else is a post."""
+    post = '{"id": "a1", "created_utc": 1.0, "x": 1, "x": 2}'
+    lines = [post, f" {post} ", f"{post} trailing", f"{post}]", f"{post} {post}", f"{post}, {post}", f"[{post}]", f"{post}}}"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    df = df.selectExpr("line_id", "'f' source_file", "timestamp_ntz'2025-01-01' received_at", "line")
+    parsed = feed_ops.parse_feed_lines(df)
+    assert sorted(r["line_id"] for r in feed_ops.accepted_lines(parsed).select("line_id").collect()) == [0, 1]
+    plan = feed_ops.accepted_lines(parsed)._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("parseJson" in line for line in plan.splitlines() if "Filter" in line)
+
+
+def test_a_lexicon_without_polarity_leaves_valence_scores(spark, lexicon, modifiers):
+    texts = spark.createDataFrame([("a", "a great day")], "id string, text string").withColumn(
+        "timestamp", F.lit("2025-01-01").cast("timestamp_ntz")
+    )
+    whole = score_posts_job(texts, None, lexicon, modifiers).first()
+    part = score_posts_job(texts, None, lexicon.drop("polarity"), modifiers).first()
+    assert part["tb_polarity"] is None and part["tb_subjectivity"] is None
+    assert part["vader_compound"] == whole["vader_compound"] > 0
+
+
+def test_outputs_of_one_job_need_different_paths(spark, scratch):
+    with pytest.raises(ValueError):
+        score_store.clean_and_bucketize_job(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/out/")

@@ -60,7 +60,8 @@ def test_panel_laws(spark, sf001):
     assert math.isclose(shares, 1.0)
     corr = {(r["emotion"], r["x"], r["y"]): r["n"] for r in dash.model_pair_correlation(rows).collect()}
     bins = dash.model_pair_bins(rows).groupBy("emotion", "x", "y").agg(F.sum("n").alias("n")).collect()
-    assert {(r["emotion"], r["x"], r["y"]): r["n"] for r in bins} == corr
+    assert len(corr) == 3 * rows.select("emotion").distinct().count()
+    assert {(r["emotion"], r["x"], r["y"]): r["n"] for r in bins} == {pair: n for pair, n in corr.items() if n}
     long = dash.emotion_profile_long(rows)
     wide = long.groupBy("emotion").pivot("model", ["flair", "tb_polarity", "vader_compound"]).agg(F.first("mean"))
     profile = dash.emotion_model_profile(rows).toDF("emotion", "flair", "tb_polarity", "vader_compound")

@@ -26,14 +26,11 @@ def test_posts_csv_keeps_awkward_text(spark, scratch):
     ]
     df = spark.createDataFrame(awkward, POSTS)
     path = f"{scratch}/posts_csv"
-    assert csv.write_csv_unless_empty(df, path, quote_all=True)
+    assert csv.write_csv_unless_empty(df, path)
     back = {r["id"]: r for r in csv.read_csv(spark, path, POSTS, multiline=True).collect()}
     for row in awkward:
         got = back[row[0]]
-        expected = list(row)
-        expected[2] = None if row[2] == "" else row[2]
-        expected[9] = None if row[9] == "" else row[9]
-        assert list(got) == expected
+        assert list(got) == list(row)
 
 
 def test_nothing_is_written_for_no_posts(spark, scratch):

@@ -103,7 +103,7 @@ def emotion_profile_long(rows: DataFrame, models=HEADLINE) -> DataFrame:
 
 
 def _pairs(rows: DataFrame, pairs=HEADLINE_PAIRS) -> DataFrame:
-    """One row per input row and score pair with both values present."""
+    """One row per input row and score pair; both values are null unless both are present."""
     cells = F.array(
         *[
             F.struct(
@@ -112,18 +112,20 @@ def _pairs(rows: DataFrame, pairs=HEADLINE_PAIRS) -> DataFrame:
             for x, y in pairs
         ]
     )
-    long = rows.select("emotion", F.inline(cells))
-    return long.where(F.col("xv").isNotNull() & F.col("yv").isNotNull())
+    both = F.col("xv").isNotNull() & F.col("yv").isNotNull()
+    return rows.select("emotion", F.inline(cells)).select(
+        "emotion", "x", "y", F.when(both, F.col("xv")).alias("xv"), F.when(both, F.col("yv")).alias("yv")
+    )
 
 
 def model_pair_correlation(rows: DataFrame, pairs=HEADLINE_PAIRS) -> DataFrame:
     """Sample Pearson correlation per emotion and score pair.
 
-    ``n`` counts rows where both scores are present; ``r`` is null when n < 2 or
+    Every emotion that occurs has all pairs. ``n`` counts rows where both scores are present; ``r`` is null when n < 2 or
     either score is constant.
     """
     stats = _pairs(rows, pairs).groupBy("emotion", "x", "y").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("xv").alias("n"),
         F.corr("xv", "yv").alias("r"),
         F.stddev_samp("xv").alias("sx"),
         F.stddev_samp("yv").alias("sy"),

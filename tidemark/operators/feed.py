@@ -43,8 +43,15 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     ``num_comments`` are integers, null or absent, and whose other known fields
     are strings, null or absent. Unknown fields are ignored.
     """
-    v = F.try_parse_json("line")
-    parsed = lines.withColumn("_v", v)
+    # A field that occurs twice counts with its last value, as in most JSON readers.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops at the end of the first value. Inside an array and inside
+    # an object, only a line that is one value and nothing else parses as one.
+    alone = F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1
+    whole = F.try_parse_json(F.concat(F.lit('{"v":'), "line", F.lit("}"))).isNotNull()
+    # A generator keeps filters on the result from repeating the parse.
+    value = F.struct(F.when(alone & whole, F.try_parse_json("line")).alias("_v"))
+    parsed = lines.select("*", F.inline(F.array(value)))
     v = F.col("_v")
     id_type = _type_of(v, "id")
     id_value = F.try_variant_get(v, "$.id", "string")

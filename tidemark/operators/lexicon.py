@@ -25,7 +25,6 @@ _WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]+"
 _EDGE_PUNCT = r"^[^\P{P}']+|[^\P{P}']+$"
 
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_EDGE_TOKENS = 10_000
 
 # Published VADER constants: capital emphasis, decay of degree words at
 # distance two and three, weight before a contrast word, exclamation and
@@ -57,14 +56,10 @@ def strip_punct(c: Column) -> Column:
 def edge_tokens(lexicon: DataFrame) -> list[str]:
     """Lexicon tokens that punctuation stripping would alter (emoticons such as ':)').
 
-    A piece equal to one of these is kept whole. The set is small; its size is
-    checked before it is used inside expressions.
+    A piece equal to one of these is kept whole.
     """
     edge = lexicon.where(strip_punct(F.col("token")) != F.col("token")).select("token")
-    rows = edge.limit(MAX_EDGE_TOKENS + 1).collect()
-    if len(rows) > MAX_EDGE_TOKENS:
-        raise ValueError(f"more than {MAX_EDGE_TOKENS} lexicon tokens carry edge punctuation")
-    return sorted(r["token"] for r in rows)
+    return sorted(r["token"] for r in edge.collect())
 
 
 def _clean_piece(piece: Column, edges: list[str]) -> Column:
@@ -114,15 +109,8 @@ def tokens(
 
 
 def contrast_words(modifiers: DataFrame) -> list[tuple[str, float]]:
-    """Contrast words and their weights; a handful, size-checked before use in expressions."""
-    rows = (
-        modifiers.where(F.col("kind") == "contrast")
-        .select("token", "weight")
-        .limit(MAX_EDGE_TOKENS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_EDGE_TOKENS:
-        raise ValueError(f"more than {MAX_EDGE_TOKENS} contrast words")
+    """Contrast words and their weights."""
+    rows = modifiers.where(F.col("kind") == "contrast").select("token", "weight").collect()
     return sorted((r["token"], float(r["weight"])) for r in rows)
 
 

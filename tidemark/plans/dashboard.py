@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import dashboard as ops
 from tidemark.plans.score_store import CLEANED_SCORES_SQL, cleaned_scores
-from tidemark.sources.tables import work_dir
+from tidemark.sources.tables import fresh_dir
 
 # The range the report queries use: 2025-03-10 up to midnight at the start of 2025-04-20.
 DEFAULT_START = dt.date(2025, 3, 10)
@@ -118,7 +118,7 @@ def model_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every panel for the default range; one row per panel with its row count."""
-    out = work_dir(spark, "dashboard_tables")
+    out = fresh_dir(spark, "dashboard_tables")
     written = refresh_dashboard(spark, labelled_scores(spark, data_dir), DEFAULT_START, DEFAULT_END, out)
     counts = [(name, spark.read.parquet(path).count(), path) for name, path in written.items()]
     return spark.createDataFrame(counts, "panel string, n_rows long, path string")
@@ -178,14 +178,14 @@ UNION ALL SELECT emotion, 'vader_compound', avg(vader_compound) FROM {_ROWS} GRO
 """
 
 _PAIRS_LONG = " UNION ALL ".join(
-    f"SELECT emotion, '{x}' AS x, '{y}' AS y, {x} AS xv, {y} AS yv FROM {_ROWS} "
-    f"WHERE {x} IS NOT NULL AND {y} IS NOT NULL"
+    f"SELECT emotion, '{x}' AS x, '{y}' AS y, CASE WHEN {y} IS NOT NULL THEN {x} END AS xv, "
+    f"CASE WHEN {x} IS NOT NULL THEN {y} END AS yv FROM {_ROWS}"
     for x, y in [("flair", "tb_polarity"), ("flair", "vader_compound"), ("tb_polarity", "vader_compound")]
 )
 
 MODEL_PAIR_CORRELATION_SQL = f"""
-SELECT emotion, x, y, count(*) AS n,
-       CASE WHEN count(*) < 2 OR stddev_samp(xv) = 0 OR stddev_samp(yv) = 0 THEN NULL
+SELECT emotion, x, y, count(xv) AS n,
+       CASE WHEN count(xv) < 2 OR stddev_samp(xv) = 0 OR stddev_samp(yv) = 0 THEN NULL
             ELSE corr(xv, yv) END AS r
 FROM ({_PAIRS_LONG}) GROUP BY 1, 2, 3
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import feed as ops
 from tidemark.schemas import FEED_POSTS, POST_FIELDS, QUARANTINE
 from tidemark.sources import fs, versioned
-from tidemark.sources.tables import fresh_dir, read_table, work_dir
+from tidemark.sources.tables import fresh_dir, read_table
 
 
 def ingest_job(lines: DataFrame, accepted_path: str, quarantine_path: str) -> None:
@@ -32,13 +32,13 @@ def ingest_job(lines: DataFrame, accepted_path: str, quarantine_path: str) -> No
 
 
 def ingest_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = work_dir(spark, "ingest_feed_lines")
+    out = fresh_dir(spark, "ingest_feed_lines")
     ingest_job(read_table(spark, data_dir, "feed_lines"), f"{out}/accepted", f"{out}/quarantine")
     return spark.read.schema(FEED_POSTS).parquet(f"{out}/accepted")
 
 
 def reject_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = work_dir(spark, "reject_malformed_lines")
+    out = fresh_dir(spark, "reject_malformed_lines")
     ingest_job(read_table(spark, data_dir, "feed_lines"), f"{out}/accepted", f"{out}/quarantine")
     return spark.read.schema(QUARANTINE).parquet(f"{out}/quarantine")
 

@@ -18,7 +18,7 @@ from tidemark.operators import posts as ops
 from tidemark.operators.dashboard import _as_timestamp
 from tidemark.schemas import POSTS
 from tidemark.sources import csv
-from tidemark.sources.tables import read_table, work_dir
+from tidemark.sources.tables import fresh_dir, read_table
 
 # Parameters of the collection the report queries run.
 COMMUNITY = "snakecraft"
@@ -109,12 +109,12 @@ def collect_job(
 
 
 def collect_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = work_dir(spark, "collect_posts", "posts")
+    out = fresh_dir(spark, "collect_posts", "posts")
     return collect_job(spark, read_table(spark, data_dir, "submissions"), out).posts
 
 
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = work_dir(spark, "collection_summary", "posts")
+    out = fresh_dir(spark, "collection_summary", "posts")
     return collect_job(spark, read_table(spark, data_dir, "submissions"), out).summary
 
 
@@ -154,14 +154,15 @@ def newest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the normalised posts as a CSV folder and read them back with their schema.
 
-    Every field is quoted so edge spaces, tabs, carriage returns, quotes and
-    commas survive; an empty body reads back as null, as in the posts files.
+    All text survives, empty titles and tags included; only an empty body reads
+    back as null, as in the posts files.
     Nothing is written when there are no posts.
     """
-    out = work_dir(spark, "posts_csv_round_trip")
-    if not csv.write_csv_unless_empty(normalize_posts(spark, data_dir), out, quote_all=True):
+    out = fresh_dir(spark, "posts_csv_round_trip")
+    if not csv.write_csv_unless_empty(normalize_posts(spark, data_dir), out):
         return spark.createDataFrame([], POSTS)
-    return csv.read_csv(spark, out, POSTS, multiline=True)
+    posts = csv.read_csv(spark, out, POSTS, multiline=True)
+    return posts.withColumn("selftext", F.nullif("selftext", F.lit("")))
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -16,7 +16,7 @@ from tidemark.operators import scores as ops
 from tidemark.operators import timeseries as ts
 from tidemark.schemas import SCORES, bucket_schema
 from tidemark.sources import csv, fs, store
-from tidemark.sources.tables import fresh_dir, read_table, table_path, work_dir
+from tidemark.sources.tables import fresh_dir, read_table, table_path
 
 FIFTEEN_MINUTES = dt.timedelta(minutes=15)
 
@@ -25,9 +25,12 @@ FIFTEEN_MINUTES = dt.timedelta(minutes=15)
 
 
 def _refuse_same_path(spark: SparkSession, src: str, *outputs: str) -> None:
+    taken = {fs.qualified(spark, src)}
     for out in outputs:
-        if fs.same_path(spark, src, out):
-            raise ValueError(f"output path {out!r} equals the input path; refusing to overwrite it")
+        path = fs.qualified(spark, out)
+        if path in taken:
+            raise ValueError(f"path {out!r} is named twice; refusing to overwrite it")
+        taken.add(path)
 
 
 def clean_job(spark: SparkSession, scores: DataFrame, input_path: str, output_path: str) -> str:
@@ -89,7 +92,7 @@ def cleaned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the score store and write it sorted by time; returns the written rows."""
-    out = work_dir(spark, "clean_report")
+    out = fresh_dir(spark, "clean_report")
     runs = read_table(spark, data_dir, "score_runs")
     clean_job(spark, runs, table_path(data_dir, "score_runs"), out)
     return read_cleaned(spark, out)
@@ -105,14 +108,14 @@ def latest_scores_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_clean_scores_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export cleaned scores as a CSV folder (header, time order) and read it back."""
-    out = work_dir(spark, "export_clean_scores_csv")
+    out = fresh_dir(spark, "export_clean_scores_csv")
     csv.write_csv(cleaned_scores(spark, data_dir).orderBy("timestamp"), out)
     return csv.read_csv(spark, out, SCORES)
 
 
 def bucketize_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense hourly buckets of the cleaned scores, written as CSV and read back."""
-    out = work_dir(spark, "bucketize_report")
+    out = fresh_dir(spark, "bucketize_report")
     write_buckets(ts.dense_buckets(cleaned_scores(spark, data_dir)), out)
     return read_buckets(spark, out)
 
@@ -135,7 +138,7 @@ def gap_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_and_bucketize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean-then-bucketize entry point over the stored score table."""
-    out = work_dir(spark, "clean_and_bucketize")
+    out = fresh_dir(spark, "clean_and_bucketize")
     return clean_and_bucketize_job(
         spark, table_path(data_dir, "score_runs"), f"{out}/cleaned", f"{out}/buckets"
     )
@@ -143,7 +146,7 @@ def clean_and_bucketize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows breaking a documented score range, written to a quarantine folder."""
-    out = work_dir(spark, "validate_score_rows")
+    out = fresh_dir(spark, "validate_score_rows")
     bad = ops.invalid_rows(read_table(spark, data_dir, "score_runs"))
     bad.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

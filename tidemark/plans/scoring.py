@@ -7,6 +7,8 @@ score store under the next run number.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,11 @@ from tidemark.plans.posts import POST_TEXT_SQL
 from tidemark.plans.score_store import clean_job, read_cleaned
 from tidemark.schemas import METRICS
 from tidemark.sources import store
-from tidemark.sources.tables import fresh_dir, read_table, work_dir
+from tidemark.sources.tables import fresh_dir, read_table
+
+_log = logging.getLogger(__name__)
 
+_POLARITY = ("tb_polarity", "tb_subjectivity")
 _VALENCE = ("vader_pos", "vader_neg", "vader_neu", "vader_compound")
 
 
@@ -40,22 +45,31 @@ def score_posts_job(
     Returns id, timestamp and the seven metrics. The classifier adds ``flair``
     to each post row; the two lexicon methods then run in one tokenising pass
     that carries ``timestamp`` and ``flair`` along, so the post rows are read
-    once and no join is needed. A model that is missing, or whose plan cannot
-    be built, nulls only its own columns.
+    once and no join is needed. A model that is missing, or whose part of the
+    lexicon is, leaves only its own columns null and is named in the log.
     """
-    base = texts.select("id", "timestamp", "text")
-    try:
-        if model is None:
-            raise ValueError("no classifier")
-        rows = clf.score(model, base, keep=("id", "timestamp", "text"))
-    except Exception:
-        rows = _typed_nulls(base, ["flair"])
-    try:
-        if lexicon is None or modifiers is None:
-            raise ValueError("no lexicon")
-        out = lex.lexicon_scores(rows, lexicon, modifiers, keep=("timestamp", "flair"))
-    except Exception:
-        out = _typed_nulls(rows, ["tb_polarity", "tb_subjectivity", *_VALENCE])
+    rows = texts.select("id", "timestamp", "text")
+    if model is None:
+        _log.warning("no classifier: flair is left null")
+        rows = _typed_nulls(rows, ["flair"])
+    else:
+        rows = clf.score(model, rows, keep=("id", "timestamp", "text"))
+    lacking = [
+        (columns, [c for c in needs if lexicon is None or c not in lexicon.columns])
+        for columns, needs in ((_POLARITY, ("polarity", "subjectivity")), (_VALENCE, ("valence",)))
+    ]
+    usable = lexicon is not None and "token" in lexicon.columns and modifiers is not None
+    if not usable or all(missing for _, missing in lacking):
+        _log.warning("no lexicon or modifiers: lexicon scores are left null")
+        return _typed_nulls(rows, [*_POLARITY, *_VALENCE]).select("id", "timestamp", *METRICS)
+    for columns, missing in lacking:
+        if missing:
+            _log.warning("the lexicon lacks %s: %s are left null", ", ".join(missing), ", ".join(columns))
+            lexicon = _typed_nulls(lexicon, missing)
+    out = lex.lexicon_scores(rows, lexicon, modifiers, keep=("timestamp", "flair"))
+    for columns, missing in lacking:
+        if missing:
+            out = _typed_nulls(out, columns)
     return out.select("id", "timestamp", *METRICS)
 
 
@@ -100,7 +114,7 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on posts not held out, save the model, and score the held-out posts."""
     examples = labelled_examples(spark, data_dir)
     model = clf.train(examples.where(~clf.is_held_out()))
-    model.write().overwrite().save(work_dir(spark, "train_sentiment_classifier", "model"))
+    model.write().save(fresh_dir(spark, "train_sentiment_classifier", "model"))
     held = examples.where(clf.is_held_out())
     return clf.score(model, held, keep=("id", "label"))
 

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Spark reads quoted empty text as null if null is written as an empty string.
+_NEVER = "\x01"
+
 _WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -24,19 +27,16 @@ _WRITE_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header, replacing earlier output."""
-    options = dict(_WRITE_OPTIONS)
-    if quote_all:
-        options["quoteAll"] = "true"
-    df.write.mode("overwrite").options(**options).csv(path)
+    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
-def write_csv_unless_empty(df: DataFrame, path: str, quote_all: bool = False) -> bool:
+def write_csv_unless_empty(df: DataFrame, path: str) -> bool:
     """Write ``df`` like :func:`write_csv`, but write nothing when it has no rows."""
     if df.isEmpty():
         return False
-    write_csv(df, path, quote_all)
+    write_csv(df, path)
     return True
 
 
@@ -45,7 +45,7 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV folder with a header and a declared schema.
 
-    Empty fields read as null. ``multiline`` allows quoted fields with line
+    A bare empty field reads as null, a quoted one as empty text. ``multiline`` allows quoted fields with line
     breaks; such files are read whole, one task per file.
     """
     return (
@@ -54,6 +54,7 @@ def read_csv(
             header="true",
             escape='"',
             quote='"',
+            nullValue=_NEVER,
             timestampNTZFormat=TIME_FORMAT,
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
