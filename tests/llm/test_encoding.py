@@ -40,7 +40,7 @@ def test_token_files_hold_all_ids_in_order(spark, scratch):
     rows = list(enumerate([None, *texts(300)]))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     path = f"{scratch}/tokens"
-    token_files.write_token_files(docs.select("doc_id", token_files.encode_documents("text").alias("ids")), path)
+    token_files.write_token_files(docs, token_files.encode_documents("text"), path)
     starts = {r["doc_id"]: (r["start"], r["n_tokens"]) for r in token_files.document_starts(spark, path).collect()}
     stored = {r["doc_id"]: (r["ids"], r["crc"]) for r in spark.read.parquet(path).withColumn("crc", token_files.ids_crc32("ids")).collect()}
     library = token_files.CachedTokenizer(open(tokenizer_file(token_files.TOKENIZER_FILE)).read()).tokenizer

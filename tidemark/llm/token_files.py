@@ -97,15 +97,21 @@ def encode_documents(text: str | Column, path: str | None = None, end: int = END
     return encode(text)
 
 
-def write_token_files(tokens: DataFrame, path: str, row_group_bytes: int = 16 << 20, page_rows: int = 200) -> None:
-    """Write ``tokens(doc_id, ids)`` to a new folder in ascending order of doc_id.
-
-    Equal ids stay next to each other, null ids come first.
+def write_token_files(
+    docs: DataFrame, ids: Column, path: str, row_group_bytes: int = 16 << 20, page_rows: int = 200
+) -> None:
+    """Write ``ids`` of each row of ``docs(doc_id, text)`` to a new folder, by ascending doc_id.
+
+    Rows are put in order before ``ids`` is computed, so finding the range of
+    each file doesn't compute it as well. Equal ids stay next to each other,
+    null ids come first.
     """
     (
-        tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+        docs.select("doc_id", "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
+        .select("doc_id", ids.alias("ids"))
+        .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
         .write.option("parquet.writer.version", "PARQUET_2_0")
         .option("parquet.enable.dictionary", "false")
         .option("parquet.block.size", row_group_bytes)
@@ -147,7 +153,7 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = table(spark, data_dir, "documents")
     path = fresh_dir(spark, "tokens")
-    write_token_files(docs.select("doc_id", encode_documents("text").alias("ids")), path)
+    write_token_files(docs, encode_documents("text"), path)
     rows = spark.read.parquet(path).select(
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.row_index").alias("row"),
