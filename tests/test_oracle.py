@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff, duck
-from tidemark.plans import community, dashboard, feed, posts, score_store, scoring
+from tidemark.plans import community, dashboard, feed, insights, posts, score_store, scoring, upkeep
 
 CASES = [
     (score_store.clean_report, score_store.CLEAN_REPORT_SQL),
@@ -53,6 +53,10 @@ CASES = [
     (community.search_term_daily_trend, community.SEARCH_TERM_DAILY_TREND_SQL),
     (community.author_sentiment, community.AUTHOR_SENTIMENT_SQL),
     (community.community_model_agreement, community.COMMUNITY_MODEL_AGREEMENT_SQL),
+    (insights.sentiment_spikes, insights.SENTIMENT_SPIKES_SQL),
+    (insights.model_label_accuracy, insights.MODEL_LABEL_ACCURACY_SQL),
+    (insights.word_sentiment, insights.WORD_SENTIMENT_SQL),
+    (upkeep.purge_deleted_authors, upkeep.PURGE_DELETED_AUTHORS_SQL),
     (scoring.polarity_subjectivity, scoring.POLARITY_SUBJECTIVITY_SQL),
 ]
 

@@ -24,13 +24,13 @@ FIFTEEN_MINUTES = dt.timedelta(minutes=15)
 # ---------------------------------------------------------------- jobs
 
 
-def _refuse_same_path(spark: SparkSession, src: str, *outputs: str) -> None:
-    taken = {fs.qualified(spark, src)}
-    for out in outputs:
-        path = fs.qualified(spark, out)
-        if path in taken:
-            raise ValueError(f"path {out!r} is named twice; refusing to overwrite it")
-        taken.add(path)
+def refuse_same_paths(spark: SparkSession, *paths: str) -> None:
+    """Raise unless all paths differ, so that no job overwrites what it reads or has written."""
+    taken = set()
+    for path in paths:
+        if fs.qualified(spark, path) in taken:
+            raise ValueError(f"path {path!r} is named twice; refusing to overwrite it")
+        taken.add(fs.qualified(spark, path))
 
 
 def clean_job(spark: SparkSession, scores: DataFrame, input_path: str, output_path: str) -> str:
@@ -40,7 +40,7 @@ def clean_job(spark: SparkSession, scores: DataFrame, input_path: str, output_pa
     the input is read lazily and would be destroyed by its own overwrite.
     Rerunning replaces the earlier output whole.
     """
-    _refuse_same_path(spark, input_path, output_path)
+    refuse_same_paths(spark, input_path, output_path)
     cleaned = ops.clean_scores(scores).orderBy("timestamp")
     cleaned.write.mode("overwrite").parquet(output_path)
     return output_path
@@ -74,7 +74,7 @@ def clean_and_bucketize_job(
     job commits, so a failed run leaves no partial table behind as final.
     Returns the written buckets, read back.
     """
-    _refuse_same_path(spark, input_path, cleaned_path, buckets_path)
+    refuse_same_paths(spark, input_path, cleaned_path, buckets_path)
     runs = spark.read.parquet(input_path)
     clean_job(spark, runs, input_path, cleaned_path)
     cleaned = read_cleaned(spark, cleaned_path)
