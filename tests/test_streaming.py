@@ -88,6 +88,17 @@ def test_stream_upsert_view_equals_batch_upsert(spark, sf001, scratch):
     )
     view = feed_ops.posts_table(read_posts_view(spark, f"{scratch}/posts"))
     assert diff(view, duck(sf001), UPSERT_POSTS_SQL) is None
-    fold_log(spark, f"{scratch}/posts", 99)
+    fold_log(spark, f"{scratch}/posts")
     folded = feed_ops.posts_table(read_posts_view(spark, f"{scratch}/posts"))
     assert diff(folded, duck(sf001), UPSERT_POSTS_SQL) is None
+
+
+def test_a_second_checkpoint_adds_its_lines(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "feed_lines").limit(40)
+    for n in (0, 1):
+        lines.where(f"line_id % 2 = {n}").write.parquet(f"{scratch}/landing{n}")
+        feed_stream.start_ingest(
+            spark, f"{scratch}/landing{n}", f"{scratch}/accepted", f"{scratch}/quarantine", f"{scratch}/checkpoint{n}"
+        ).awaitTermination()
+    read = feed_stream.read_accepted(spark, f"{scratch}/accepted").count()
+    assert read + feed_stream.read_quarantine(spark, f"{scratch}/quarantine").count() == 40

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,48 +71,51 @@ def upsert_job(spark: SparkSession, root: str, snapshots: DataFrame, note: str =
 
 
 _LOG = "_log"
-_FOLDED = "folded:"
 
 
-def log_batch(spark: SparkSession, root: str, snapshots: DataFrame, batch_id: int) -> str:
+def log_batch(spark: SparkSession, root: str, snapshots: DataFrame, stream: str, batch_id: int) -> str:
     """Record one micro-batch's snapshots next to the posts table at ``root``.
 
     The batch folder is rewritten whole when the batch is replayed, so each
-    batch's snapshots are recorded once.
+    batch's snapshots are recorded once. Several streams may feed one table.
     """
-    path = f"{root}/{_LOG}/batch={batch_id}"
+    path = f"{root}/{_LOG}/batch={stream}-{batch_id}"
     snapshots.select(*_STORED).write.mode("overwrite").parquet(path)
     return path
 
 
-def _folded_through(spark: SparkSession, root: str) -> int:
-    note = versioned.current_note(spark, root) or ""
-    return int(note[len(_FOLDED):]) if note.startswith(_FOLDED) else -1
+def _folded(spark: SparkSession, root: str) -> dict[str, int]:
+    """The last folded batch of each stream."""
+    return json.loads(versioned.current_note(spark, root) or "{}")
 
 
-def _pending_batches(spark: SparkSession, root: str) -> list[str]:
-    folded = _folded_through(spark, root)
-    names = fs.list_names(spark, f"{root}/{_LOG}")
-    ids = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch=") and n.split("=", 1)[1].isdigit())
-    return [f"{root}/{_LOG}/batch={i}" for i in ids if i > folded]
+def _pending_batches(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+    folded = _folded(spark, root)
+    names = [n.removeprefix("batch=") for n in fs.list_names(spark, f"{root}/{_LOG}") if n.startswith("batch=")]
+    batches = [(stream, int(number)) for stream, _, number in (name.rpartition("-") for name in names)]
+    return sorted((stream, number) for stream, number in batches if number > folded.get(stream, -1))
 
 
-def read_posts_view(spark: SparkSession, root: str) -> DataFrame | None:
-    """The posts table as of every recorded batch: the last folded generation
-    merged by id with the batches recorded after it (merge on read)."""
+def _merged(spark: SparkSession, root: str, batches: list[tuple[str, int]]) -> DataFrame | None:
     current = read_posts_table(spark, root)
-    pending = _pending_batches(spark, root)
-    if not pending:
+    if not batches:
         return current
-    logged = spark.read.parquet(*pending).select(*_STORED)
+    logged = spark.read.parquet(*(f"{root}/{_LOG}/batch={stream}-{n}" for stream, n in batches)).select(*_STORED)
     merged_input = logged if current is None else current.unionByName(logged)
     return ops.merge_snapshots(merged_input).select(*_STORED)
 
 
-def fold_log(spark: SparkSession, root: str, through: int) -> str:
-    """Fold the recorded batches up to ``through`` into a new table generation."""
-    view = read_posts_view(spark, root)
-    return versioned.commit(spark, root, view, note=f"{_FOLDED}{through}")
+def read_posts_view(spark: SparkSession, root: str) -> DataFrame | None:
+    """The posts table as of every recorded batch: the last folded generation
+    merged by id with the batches recorded after it (merge on read)."""
+    return _merged(spark, root, _pending_batches(spark, root))
+
+
+def fold_log(spark: SparkSession, root: str) -> str:
+    """Fold the recorded batches into a new table generation."""
+    batches = _pending_batches(spark, root)
+    folded = _folded(spark, root) | dict(batches)
+    return versioned.commit(spark, root, _merged(spark, root, batches), note=json.dumps(folded))
 
 
 def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:

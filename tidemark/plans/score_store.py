@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import scores as ops
 from tidemark.operators import timeseries as ts
 from tidemark.schemas import SCORES, bucket_schema
-from tidemark.sources import csv, fs, store
+from tidemark.sources import csv, fs, store, versioned
 from tidemark.sources.tables import fresh_dir, read_table, table_path
 
 FIFTEEN_MINUTES = dt.timedelta(minutes=15)
@@ -169,9 +169,17 @@ def compact_score_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_store(spark: SparkSession, root: str) -> str:
-    """Rewrite the store at ``root`` without copies of ``(id, run_seq)``, atomically."""
-    return store.replace_store(spark, root, ops.compact_runs(store.read_store(spark, root)))
+    """Rewrite the store at ``root`` without copies of ``(id, run_seq)``, atomically.
 
+    Runs that were appended to the old store meanwhile are carried over.
+    """
+    before = versioned.current_path(spark, root)
+    runs = set(fs.list_names(spark, before))
+    path = store.replace_store(spark, root, ops.compact_runs(store.read_store(spark, root)))
+    late = [name for name in fs.list_names(spark, before) if name.startswith("run_seq=") and name not in runs]
+    for name in late:
+        spark.read.parquet(f"{before}/{name}").write.mode("overwrite").parquet(f"{path}/{name}")
+    return path
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -6,6 +6,8 @@ folders, HDFS and object stores configured on the cluster.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -67,6 +69,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """A name for the stream that a checkpoint belongs to, kept in the checkpoint.
+
+    Batch numbers start again with every new checkpoint; together with this name
+    they stay unique.
+    """
+    path = f"{checkpoint_dir.rstrip('/')}/stream-id"
+    create_marker(spark, path, uuid.uuid4().hex[:12])
+    return read_text(spark, path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path`` (scheme, authority, no trailing slash)."""
     fs, p = _fs(spark, path)

@@ -10,7 +10,7 @@ from tidemark.operators import feed as ops
 from tidemark.operators.posts import publish_date
 from tidemark.plans.feed import fold_log, log_batch, upsert_job
 from tidemark.schemas import FEED_LINES, FEED_POSTS, QUARANTINE
-from tidemark.sources import versioned
+from tidemark.sources import fs, versioned
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -25,8 +25,8 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id}"
+def batch_folder(root: str, stream: str, batch_id: int) -> str:
+    return f"{root}/batch={stream}-{batch_id}"
 
 
 def start_ingest(
@@ -41,15 +41,17 @@ def start_ingest(
 ) -> StreamingQuery:
     """Parse feed lines as they land; accepted records and quarantined lines per batch.
 
-    Each micro-batch writes ``batch=<id>`` folders in both outputs with
+    Each micro-batch writes ``batch=<stream>-<id>`` folders in both outputs with
     overwrite, so a batch replayed after a stop rewrites its own folders and
     every line ends up written exactly once. Progress is in ``checkpoint_dir``.
     """
 
+    stream = fs.stream_id(spark, checkpoint_dir)
+
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         parsed = ops.parse_feed_lines(lines).persist()
-        ops.accepted_lines(parsed).write.mode("overwrite").parquet(batch_folder(accepted_dir, batch_id))
-        ops.rejected_lines(parsed).write.mode("overwrite").parquet(batch_folder(quarantine_dir, batch_id))
+        ops.accepted_lines(parsed).write.mode("overwrite").parquet(batch_folder(accepted_dir, stream, batch_id))
+        ops.rejected_lines(parsed).write.mode("overwrite").parquet(batch_folder(quarantine_dir, stream, batch_id))
         parsed.unpersist()
 
     writer = (
@@ -91,13 +93,14 @@ def start_upsert(
     nothing.
     """
     if submissions is not None and versioned.current_path(spark, posts_root) is None:
-        upsert_job(spark, posts_root, ops.snapshots(submissions, None), note="folded:-1")
+        upsert_job(spark, posts_root, ops.snapshots(submissions, None))
+    stream = fs.stream_id(spark, checkpoint_dir)
 
     def merge_batch(lines: DataFrame, batch_id: int) -> None:
         fed = ops.accepted_lines(ops.parse_feed_lines(lines))
-        log_batch(spark, posts_root, ops.snapshots(None, fed), batch_id)
+        log_batch(spark, posts_root, ops.snapshots(None, fed), stream, batch_id)
         if (batch_id + 1) % fold_every == 0:
-            fold_log(spark, posts_root, batch_id)
+            fold_log(spark, posts_root)
 
     writer = (
         feed_stream(spark, landing_dir, max_files_per_trigger)

@@ -22,7 +22,7 @@ from tidemark.operators import timeseries as ts
 from tidemark.operators.posts import latest_snapshot, publish_date
 from tidemark.plans.scoring import score_posts_job
 from tidemark.schemas import METRICS, SCORE_RUNS, SCORES, bucket_schema
-from tidemark.sources import store, versioned
+from tidemark.sources import fs, store, versioned
 from tidemark.streaming.feed import _trigger, feed_stream
 
 
@@ -58,6 +58,17 @@ def _applied(spark: SparkSession, root: str, batch_id: int) -> bool:
     return note is not None and note.isdigit() and int(note) >= batch_id
 
 
+def _claim(spark: SparkSession, out_root: str, checkpoint_dir: str) -> None:
+    """Refuse to continue tables that a stream with another checkpoint keeps.
+
+    Its batch numbers would be taken for ones already applied.
+    """
+    stream, owner = fs.stream_id(spark, checkpoint_dir), f"{out_root}/stream-id"
+    fs.create_marker(spark, owner, stream)
+    if fs.read_text(spark, owner) != stream:
+        raise ValueError(f"{out_root!r} belongs to another checkpoint than {checkpoint_dir!r}")
+
+
 def fold_winners(spark: SparkSession, winners_root: str, changed: DataFrame, batch_id: int) -> DataFrame:
     """Replace the changed timestamps' rows in the winners table; returns the new table."""
     if not _applied(spark, winners_root, batch_id):
@@ -83,6 +94,7 @@ def start_hourly_buckets(
     """
     winners_root, buckets_root = f"{out_root}/winners", f"{out_root}/buckets"
     schema = bucket_schema()
+    _claim(spark, out_root, checkpoint_dir)
 
     def fold(changes: DataFrame, batch_id: int) -> None:
         changed = _flatten(changes).persist()
@@ -125,6 +137,7 @@ def start_emotion_counts(
     """
     winners_root, counts_root = f"{out_root}/winners", f"{out_root}/counts"
     schema = "emotion string, n long"
+    _claim(spark, out_root, checkpoint_dir)
 
     def fold(changes: DataFrame, batch_id: int) -> None:
         changed = _flatten(changes).persist()
@@ -177,10 +190,15 @@ def start_scoring(
     """Score posts arriving in the feed and append each micro-batch to the store.
 
     Batch ``b`` becomes run ``first_run + b``; a replayed batch rewrites its own
-    run, so the store holds each batch once. Within a batch each post is scored
+    run, so the store holds each batch once. The checkpoint remembers
+    ``first_run``; a restarted stream keeps its own. Within a batch each post is scored
     from its latest line; posts whose text is empty are not scored.
     """
 
+    kept = f"{checkpoint_dir.rstrip('/')}/first-run"
+    fs.create_marker(spark, kept, str(first_run))
+    first = int(fs.read_text(spark, kept))
+
     def score_batch(lines: DataFrame, batch_id: int) -> None:
         fed = feed_ops.accepted_lines(feed_ops.parse_feed_lines(lines))
         latest = latest_snapshot(fed.withColumn("seen", F.col("line_id")), "seen")
@@ -190,7 +208,7 @@ def start_scoring(
             compose_text("title", "selftext").alias("text"),
         ).where(F.length("text") > 0)
         scores = score_posts_job(texts, model, lexicon, modifiers)
-        store.put_run(spark, store_root, scores, first_run + batch_id)
+        store.put_run(spark, store_root, scores, first + batch_id)
 
     writer = (
         feed_stream(spark, landing_dir, max_files_per_trigger)
