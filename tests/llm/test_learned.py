@@ -49,13 +49,13 @@ def test_languages_of_odd_rows(spark, odd_docs):
 
 def test_phrases_are_longest_matches():
     """The parse table gives the same phrases as a search in the sample text."""
-    sample, text = [1, 2, 3, 1, 2, 4, 2, 2], [1, 2, 3, 1, 2, 2, 9, 4, 2, 2, 1]
+    sample, text = [5, 2, 3, 5, 2, 4, 2, 2], [5, 2, 3, 5, 2, 2, 9, 4, 2, 2, 5]
     joined = "".join(map(chr, sample))
     phrases, start = 1, 0
     for end in range(1, len(text) + 1):
         if "".join(map(chr, text[start:end])) not in joined and end - start > 1:
             phrases, start = phrases + 1, end - 1
-    steps = language._parse_table(language._suffix_automaton(sample), 0)
+    steps = language._parse_table(language._suffix_automaton(sample), 0, width=10)
     state, ended = 0, 0
     for symbol in text:
         after = int(steps[state + symbol])

@@ -22,11 +22,10 @@ from pyspark.sql.window import Window
 from tidemark.llm.corpus import held_out, table, text_slices
 
 UNDETERMINED = "und"
-_GAP = 0
+#: Symbols that stand for no letter, for the end of a stretch and for letters in no sample.
+_GAP, _PAD, _FOREIGN = range(3)
 _OWN = 60
 _SHARED = 32
-_PAD = 1 + _OWN + _SHARED
-_WIDTH = _PAD + 1
 _STRETCH = 256
 _PHRASE = 1 << 30
 
@@ -41,13 +40,23 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def _symbols(points: np.ndarray, own: np.ndarray) -> np.ndarray:
+def _symbol_table(sample: np.ndarray) -> np.ndarray:
+    """Symbol of every code point: frequent letters have their own, others share one by block."""
+    points, n = np.unique(sample, return_counts=True)
+    seen = _letters()[points]
+    points, n = points[seen], n[seen]
+    frequent = points[np.argsort(-n, kind="stable")[:_OWN]]
+    group = _OWN + (np.arange(0x110000) >> 7) % _SHARED
+    group[frequent] = np.arange(len(frequent))
+    used = np.unique(group[points])
+    number = np.full(_OWN + _SHARED, _FOREIGN, np.uint8)
+    number[used] = _FOREIGN + 1 + np.arange(len(used))
+    return np.where(_letters(), number[group], np.uint8(_GAP))
+
+
+def _symbols(points: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Letters as symbol numbers, each run of other characters as one gap."""
-    points = points.astype(np.int64)
-    place = np.minimum(np.searchsorted(own, points), len(own) - 1)
-    shared = 1 + _OWN + (points >> 7) % _SHARED
-    symbol = np.where(own[place] == points, 1 + place, shared)
-    symbol = np.where(_letters()[points], symbol, _GAP).astype(np.uint8)
+    symbol = table[points]
     keep = symbol != _GAP
     keep[1:] |= symbol[:-1] != _GAP
     return symbol[keep]
@@ -83,30 +92,30 @@ def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return step
 
 
-def _parse_table(automaton: list[dict[int, int]], base: int) -> np.ndarray:
-    """Next row offset for each state and symbol, marked where a phrase ends."""
-    restart = np.full(_WIDTH, base | _PHRASE, np.int32)
+def _parse_table(automaton: list[dict[int, int]], base: int, width: int) -> np.ndarray:
+    """Next row offset for each state and each of ``width`` symbols, marked where a phrase ends."""
+    restart = np.full(width, base | _PHRASE, np.int32)
     for symbol, target in automaton[0].items():
-        restart[symbol] = (base + target * _WIDTH) | _PHRASE
+        restart[symbol] = (base + target * width) | _PHRASE
     out = np.tile(restart, (len(automaton), 1))
     for state, step in enumerate(automaton):
         for symbol, target in step.items():
-            out[state, symbol] = base + target * _WIDTH
-        out[state, _PAD] = base + state * _WIDTH
+            out[state, symbol] = base + target * width
+        out[state, _PAD] = base + state * width
     return out.ravel()
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    own: np.ndarray
+    symbols: np.ndarray
     roots: np.ndarray
     steps: np.ndarray
     phrase_bits: float
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases needed per text and language, and the letters of each text."""
-        parts = [_symbols(_code_points(text), self.own) for text in texts]
+        parts = [_symbols(_code_points(text), self.symbols) for text in texts]
         letters = np.array([np.count_nonzero(part) for part in parts])
         stretches = np.array([-(-len(part) // _STRETCH) for part in parts])
         lanes = np.full((int(stretches.sum()), _STRETCH), _PAD, np.uint8)
@@ -154,21 +163,20 @@ def fit_language(
     for row in rows.orderBy("lang", "place").collect():
         samples.setdefault(row["lang"], []).append(_code_points(row["text"] + " "))
     joined = {lang: np.concatenate(parts) for lang, parts in samples.items()}
+    symbols = _symbol_table(np.concatenate([np.zeros(0, np.uint32), *joined.values()]))
+    width = max(int(symbols.max()), _FOREIGN) + 1
     if not joined:
-        return LanguageModel([UNDETERMINED], np.zeros(1, np.int64), np.zeros(1, np.int32), _parse_table([{}], 0), 1.0)
-    points, n = np.unique(np.concatenate(list(joined.values())), return_counts=True)
-    letter = _letters()[points]
-    own = np.sort(points[letter][np.argsort(-n[letter], kind="stable")[:_OWN]]).astype(np.int64)
-    own = own if len(own) else np.zeros(1, np.int64)
+        steps = _parse_table([{}], 0, width)
+        return LanguageModel([UNDETERMINED], symbols, np.zeros(1, np.int32), steps, 1.0)
     roots, tables, size = [], [], 0
     for points in joined.values():
         roots.append(size)
-        tables.append(_parse_table(_suffix_automaton(_symbols(points, own).tolist()), size))
+        tables.append(_parse_table(_suffix_automaton(_symbols(points, symbols).tolist()), size, width))
         size += len(tables[-1])
     if size >= _PHRASE:
         raise ValueError("the language samples are too large; lower documents_per_language")
     bits = float(np.log2(max(map(len, joined.values()))))
-    return LanguageModel(list(joined), own, np.array(roots, np.int32), np.concatenate(tables), bits)
+    return LanguageModel(list(joined), symbols, np.array(roots, np.int32), np.concatenate(tables), bits)
 
 
 def language_of(model: LanguageModel, text: str | Column) -> Column:
