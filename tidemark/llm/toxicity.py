@@ -61,7 +61,7 @@ class ToxicityModel:
         for i, text in enumerate(texts):
             words = set(WORD.findall(text.lower()))
             if words:
-                if len(known) > 400_000:
+                if len(known) > 150_000:
                     known.clear()
                 for word in words.difference(known):
                     known[word] = self._ratio(word)
