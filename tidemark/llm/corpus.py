@@ -57,7 +57,7 @@ class WordHashes(dict):
     Case and punctuation don't count; a string of punctuation alone gives 0.
     """
 
-    LIMIT = 500_000
+    LIMIT = 150_000
 
     def __missing__(self, written: str) -> int:
         if len(self) >= self.LIMIT:

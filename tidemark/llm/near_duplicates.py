@@ -95,9 +95,16 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return length / (total - length)
 
 
+def _parts(batches: Iterator[pd.DataFrame], rows: int = 1_000) -> Iterator[pd.DataFrame]:
+    """Cut batches into smaller ones, so that a task holds the runs of few texts at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     known = WordHashes()
-    for batch in batches:
+    for batch in _parts(batches):
         runs = [labelled_runs(text, known) for text in batch["text"]]
         keys = [order_sketches(r).view(np.int64) if len(r) else None for r in runs]
         yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": batch["digest"], "runs": list(map(len, runs)), "keys": keys})
@@ -105,7 +112,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     known = WordHashes()
-    for batch in batches:
+    for batch in _parts(batches):
         runs = [labelled_runs(text, known).view(np.int64) for text in batch["text"]]
         yield pd.DataFrame({"doc_id": batch["doc_id"], "sequence": runs})
 
