@@ -33,6 +33,9 @@ def test_encoded_columns_decode_to_their_texts(spark):
     back = docs.withColumn("ids", byte_pairs.encode_text(codec, "text"))
     back = back.withColumn("back", byte_pairs.decode_ids(codec, "ids").cast("string"))
     assert back.filter(F.col("back") != F.coalesce("text", F.lit(""))).count() == 0
+    both = back.withColumn("trip", byte_pairs.round_trip(codec, "text"))
+    assert both.filter("trip.ids != ids OR cast(trip.decoded AS string) != back").count() == 0
+    assert both.filter("trip.ids IS NULL OR trip.decoded IS NULL").count() == 0
     assert byte_pairs.round_trip_digests(docs.limit(0), codec).count() == 0
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -83,13 +83,13 @@ def load_codec(path: str | None = None) -> BytePairCodec:
         return BytePairCodec({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
-def int_lists(rows: list[list[int]]) -> pa.Array:
-    """An Arrow list column of 32-bit integers, built without an object per value."""
-    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    flat = array("i")
+def int_lists(rows: Iterable[list[int]]) -> pa.Array:
+    """An Arrow list column of 32-bit integers; only one row at a time is held as a list."""
+    flat, ends = array("i"), array("i", [0])
     for row in rows:
         flat.extend(row)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(flat, np.int32)))
+        ends.append(len(flat))
+    return pa.ListArray.from_arrays(*(pa.array(np.frombuffer(part, np.int32)) for part in (ends, flat)))
 
 
 def encode_text(codec: BytePairCodec, text: str | Column) -> Column:
@@ -99,7 +99,7 @@ def encode_text(codec: BytePairCodec, text: str | Column) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield int_lists([shipped.value.encode(value.as_py() or "") for value in batch])
+            yield int_lists(shipped.value.encode(value.as_py() or "") for value in batch)
 
     return encode(text)
 
@@ -117,6 +117,32 @@ def decode_ids(codec: BytePairCodec, ids: str | Column) -> Column:
     return decode(ids)
 
 
+def _encode_and_decode(codec: BytePairCodec, texts: pa.Array, decoded: list[bytes]) -> Iterator[list[int]]:
+    """Token ids of each text; the bytes that they decode to are added to ``decoded``."""
+    for text in texts:
+        ids = codec.encode(text.as_py() or "")
+        decoded.append(codec.decode(ids))
+        yield ids
+
+
+def round_trip(codec: BytePairCodec, text: str | Column) -> Column:
+    """Struct (ids, decoded): a text's token ids and the bytes that these decode to.
+
+    Same as ``decode_ids`` over ``encode_text``, but a task needs one Python
+    worker for both and sends the ids through it once.
+    """
+    shipped = SparkSession.active().sparkContext.broadcast(codec)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            decoded: list[bytes] = []
+            ids = int_lists(_encode_and_decode(shipped.value, batch, decoded))
+            yield pa.StructArray.from_arrays([ids, pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return convert(text)
+
+
 def document_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode the ids again and return digests of both.
 
@@ -129,11 +155,11 @@ def document_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """``docs`` with its token ids decoded again: n_tokens, ids_sha256 and decoded_sha256."""
-    encoded = docs.select("doc_id", encode_text(codec, "text").alias("ids"))
-    decimal = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    encoded = docs.select("doc_id", round_trip(codec, "text").alias("trip"))
+    decimal = F.concat_ws(" ", F.col("trip.ids").cast("array<string>"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
         F.sha2(decimal, 256).alias("ids_sha256"),
-        F.sha2(decode_ids(codec, "ids"), 256).alias("decoded_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
