@@ -111,6 +111,27 @@ def read_posts_view(spark: SparkSession, root: str) -> DataFrame | None:
     return _merged(spark, root, _pending_batches(spark, root))
 
 
+def without_posts(spark: SparkSession, root: str, gone: DataFrame) -> int:
+    """Commit the posts table without the ids in ``gone``; returns how many rows left.
+
+    The recorded batches are folded in first and noted as folded, so that no
+    later read or fold brings a removed post back from them.
+    """
+    batches = _pending_batches(spark, root)
+    folded = _folded(spark, root) | dict(batches)
+    rows = _merged(spark, root, batches) if batches else versioned.read_current(spark, root)
+    removed = rows.join(gone, "id", "left_semi").count()
+    versioned.commit(spark, root, rows.join(gone, "id", "left_anti"), note=json.dumps(folded))
+    return removed
+
+
+def folded_batches(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the recorded batches that the posts table already holds."""
+    names = {n for n in fs.list_names(spark, f"{root}/{_LOG}") if n.startswith("batch=")}
+    pending = {f"batch={stream}-{n}" for stream, n in _pending_batches(spark, root)}
+    return [f"{root}/{_LOG}/{name}" for name in sorted(names - pending)]
+
+
 def fold_log(spark: SparkSession, root: str) -> str:
     """Fold the recorded batches into a new table generation."""
     batches = _pending_batches(spark, root)

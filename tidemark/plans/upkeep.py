@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import posts as post_ops
 from tidemark.plans import posts as post_plans
+from tidemark.plans.feed import folded_batches, without_posts
 from tidemark.plans.posts import LATEST_SNAPSHOT_SQL
 from tidemark.plans.score_store import clean_and_bucketize_job, refuse_same_paths
 from tidemark.plans.scoring import score_posts_job, sentiment_report_job, train_classifier
 from tidemark.schemas import METRICS, POSTS, SCORE_RUNS
-from tidemark.sources import store, versioned
+from tidemark.sources import fs, store, versioned
 from tidemark.sources.tables import fresh_dir, read_table
 
 WEEK = dt.timedelta(days=7)
@@ -88,34 +89,45 @@ def score_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class Purge:
-    """How many rows a removal took out of each table."""
+    """How many rows a removal took out of each table, and where older copies remain.
+
+    ``leftovers`` are the superseded generations and folded batches of both
+    tables. Nothing reads them any more, but they can hold removed posts until
+    whoever owns the tables deletes them.
+    """
 
     posts: int
     scores: int
+    leftovers: list[str]
 
 
 def purge_job(spark: SparkSession, submissions: DataFrame, posts_root: str, store_root: str) -> Purge:
     """Remove posts whose author is gone from the stored posts and from the score store.
 
     The latest snapshot decides. Each table becomes a new generation at once, so
-    a stop midway leaves both whole, and running the job again finishes it.
+    a stop midway leaves both whole, and running the job again finishes it. The
+    job deletes no folder of an earlier run: it names them in ``leftovers``.
     """
     gone = post_ops.latest_snapshot(submissions).where(F.col("author").isNull() | (F.col("author") == "[deleted]"))
     gone = gone.select("id")
-    removed = []
-    for root, partition_by in ((posts_root, None), (store_root, ["run_seq"])):
-        rows = versioned.read_current(spark, root)
-        removed.append(rows.join(gone, "id", "left_semi").count())
-        versioned.commit(spark, root, rows.join(gone, "id", "left_anti"), partition_by)
-    return Purge(*removed)
+    posts = without_posts(spark, posts_root, gone)
+    rows = store.read_store(spark, store_root)
+    scores = rows.join(gone, "id", "left_semi").count()
+    store.replace_store(spark, store_root, rows.join(gone, "id", "left_anti"))
+    leftovers = [path for root in (posts_root, store_root) for path in versioned.superseded(spark, root)]
+    return Purge(posts, scores, leftovers + folded_batches(spark, posts_root))
 
 
 def purge_deleted_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score store after the removal."""
+    """The score store after the removal; the tables as they were before it are deleted."""
     root = fresh_dir(spark, "purge_deleted_authors")
-    versioned.commit(spark, f"{root}/posts", post_plans.normalize_posts(spark, data_dir))
-    store.import_store(spark, f"{root}/store", read_table(spark, data_dir, "score_runs"))
+    made = [
+        versioned.commit(spark, f"{root}/posts", post_plans.normalize_posts(spark, data_dir)),
+        store.import_store(spark, f"{root}/store", read_table(spark, data_dir, "score_runs")),
+    ]
     purge_job(spark, read_table(spark, data_dir, "submissions"), f"{root}/posts", f"{root}/store")
+    for path in made:
+        fs.remove(spark, path)
     return store.read_store(spark, f"{root}/store")
 
 

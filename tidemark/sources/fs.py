@@ -50,6 +50,12 @@ def create_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     return True
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for what the caller made itself in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

@@ -92,6 +92,13 @@ def commit(
     return path
 
 
+def superseded(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the generations before the current one, as far as they still exist."""
+    path = current_path(spark, root)
+    names = [name for name in fs.list_names(spark, root) if name.startswith("gen-")]
+    return [f"{root}/{name}" for name in sorted(names) if path and f"{root}/{name}" < path]
+
+
 def append(
     spark: SparkSession, root: str, df: DataFrame, partition_by: list[str] | None = None
 ) -> str:
