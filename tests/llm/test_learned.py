@@ -1,6 +1,10 @@
 """Operators that learn from labelled documents: held-out accuracy and odd rows."""
 
+import random
+
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tidemark.llm import language, quality, toxicity
@@ -25,6 +29,31 @@ def test_toxicity_finds_most_held_out_cases(spark, data_root):
     assert ((rows.toxic == 0) & (rows.predicted == 1)).sum() <= 0.02 * (rows.toxic == 0).sum()
 
 
+def test_toxic_phrase_of_ordinary_words(spark):
+    """Made-up texts: both classes hold the same words, only toxic ones hold "green river"."""
+    rng, rows = random.Random(5), []
+    for i in range(1_000):
+        words = [f"w{rng.randrange(8)}" for _ in range(30)]
+        toxic = i % 2
+        words[10:10] = ["green", "river"] if toxic else ["river", "green"]
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    clean = " ".join(f"w{rng.randrange(8)}" for _ in range(30))
+    texts = [f"{clean} green river {clean}", f"{clean} river green {clean}", f"{clean} green river {(clean + " ") * 20}"]
+    bad, good, longer = model.evidence(texts, toxicity.KnownWords(model))[:, 0]
+    assert bad > longer > good
+    bad, good = model.score(texts[:2], toxicity.KnownWords(model))
+    assert bad > 0.5 > good
+
+
+def test_left_contexts_are_counted_over_all_documents(spark):
+    docs = spark.createDataFrame([(i, f"a{i % 70} b c") for i in range(200)] + [(200, None)], "doc_id long, text string")
+    words = np.sort(np.array([xxhash.xxh64_intdigest(w) | 1 for w in ("b", "c")], np.uint64))
+    found = toxicity._left_contexts(docs.repartition(5), words)
+    assert sorted(found[:2]) == [1, 70] and found[2] == 1
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs, sf001):
     kept = toxicity.keep_ordinary(odd_docs, table(spark, sf001, "labels"))
     assert kept.columns == odd_docs.columns

@@ -1,12 +1,14 @@
 """Toxicity scores from two Kneser-Ney language models, one per class.
 
-Words are read letter by letter, so a word form that no labelled document holds
-is still judged by its stem. A toxic and an ordinary model count letter runs in
-labelled documents; both back off to the same counts, taken over the whole
-corpus, so a run that neither class has seen says nothing. A document's evidence
-is its most toxic word and the mean log-likelihood ratio per word; together they
-give a probability. So a single insult in a very long text still counts, and a
-text's length alone does not.
+A toxic and an ordinary model count words and pairs of words in labelled
+documents. Both back off to the same distribution: in how many different left
+contexts a word stands, over all documents. Where the labelled documents say
+little about a word, its letters decide how the classes share that probability,
+so an unknown form of a known stem is still judged.
+
+A document's evidence is normalised by its length in two ways: the mean of its
+words' likelihood ratios, which one insult can raise, and the mean of their
+logarithms, which needs many toxic words. Clean text around an insult lowers both.
 """
 
 from __future__ import annotations
@@ -18,11 +20,12 @@ from math import log
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import WORD, held_out, table, text_slices
+from tidemark.llm.corpus import WORD, held_out, shingles, table, text_slices
 
 #: Taken off every count. Above 1, as near copies of a text repeat its chance words.
 DISCOUNT = 2.0
@@ -43,8 +46,30 @@ def _letter_codes(text: str) -> np.ndarray:
     return points.astype(np.int64) % _LETTERS
 
 
+class _Hashes(dict):
+    """64-bit hashes of words, for a fixed number of words."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= 150_000:
+            self.clear()
+        self[word] = value = xxhash.xxh64_intdigest(word) | 1
+        return value
+
+    def of(self, text: str) -> np.ndarray:
+        """The words of a text in order, behind a 0 for its start."""
+        return np.array([0, *map(self.__getitem__, WORD.findall(text.lower()))], np.uint64)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Place of each wanted value in sorted ``keys``; ``len(keys)`` where it is missing."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, len(keys))
+
+
 @dataclass
-class ToxicityModel:
+class LetterModel:
     """Log-likelihood ratios of letter runs, toxic over ordinary.
 
     ``seen`` holds runs that a class has; ``unseen`` holds, by context, the ratio
@@ -53,30 +78,95 @@ class ToxicityModel:
 
     seen: dict[str, float]
     unseen: dict[str, float]
+
+    def ratio(self, word: str) -> float:
+        seen, unseen = self.seen, self.unseen
+        return sum(seen[run] if run in seen else unseen.get(run[:-1], 0.0) for run in _runs(word))
+
+
+@dataclass
+class ToxicityModel:
+    """Probabilities of words and word pairs in both classes, column 1 for toxic.
+
+    ``words`` and ``pairs`` are sorted hashes. ``single`` and ``paired`` hold what
+    the classes' own counts give; ``rest`` is the weight left for the shorter
+    context after each word, and ``open`` the weight of the shared distribution.
+    The last row of each table stands for everything that is not listed.
+    """
+
+    letters: LetterModel
+    words: np.ndarray
+    single: np.ndarray
+    shared: np.ndarray
+    open: np.ndarray
+    pairs: np.ndarray
+    paired: np.ndarray
+    rest: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
-    def evidence(self, texts: list[str], known: dict[str, float]) -> np.ndarray:
-        """For each text: its most toxic word's ratio, and the mean over its distinct words."""
+    def ratios(self, text: str, known: KnownWords) -> np.ndarray:
+        """Log-likelihood ratio of each word of a text after the word before it."""
+        number = known.numbers(WORD.findall(text.lower()))
+        hashes = np.concatenate((np.zeros(1, np.uint64), known.hashes[number]))
+        rest = np.concatenate((self.rest[-1:], known.rest[number[:-1]]))[: len(number)]
+        both = self.paired[_find(self.pairs, shingles(hashes, 2))[: len(number)]] + rest * known.single[number]
+        return np.log(both[:, 1] / both[:, 0])
+
+    def evidence(self, texts: list[str], known: KnownWords) -> np.ndarray:
+        """For each text: the logarithm of its words' mean likelihood ratio, and their mean log-ratio."""
         out = np.zeros((len(texts), 2))
         for i, text in enumerate(texts):
-            words = set(WORD.findall(text.lower()))
-            if words:
-                if len(known) > 150_000:
-                    known.clear()
-                for word in words.difference(known):
-                    known[word] = self._ratio(word)
-                ratios = list(map(known.__getitem__, words))
-                out[i] = max(ratios), sum(ratios) / len(ratios)
+            ratios = self.ratios(text, known)
+            if len(ratios):
+                top = ratios.max()
+                out[i] = top + np.log(np.exp(ratios - top).mean()), ratios.mean()
         return out
 
-    def _ratio(self, word: str) -> float:
-        seen, unseen = self.seen, self.unseen
-        return sum(seen[run] if run in seen else unseen.get(run[:-1], 0.0) for run in _runs(word))
-
-    def score(self, texts: list[str], known: dict[str, float]) -> np.ndarray:
+    def score(self, texts: list[str], known: KnownWords) -> np.ndarray:
         return _logistic(self.evidence(texts, known), self.weights)
 
 
+class KnownWords:
+    """What a model says about the words met so far, for a bounded number of words."""
+
+    LIMIT = 150_000
+
+    def __init__(self, model: ToxicityModel) -> None:
+        self.model = model
+        self._clear()
+
+    def _clear(self) -> None:
+        self.number: dict[str, int] = {}
+        self.hashes = np.zeros(0, np.uint64)
+        self.single = self.rest = np.zeros((0, 2))
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """Row of each word in the tables, which are extended by new words."""
+        new = set(words).difference(self.number)
+        if new and len(self.number) > self.LIMIT:
+            self._clear()
+            new = set(words)
+        if new:
+            self._add(list(new))
+        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+
+    def _add(self, words: list[str]) -> None:
+        model, first = self.model, len(self.number)
+        self.number.update(zip(words, range(first, first + len(words))))
+        hashes = np.array([xxhash.xxh64_intdigest(word) | 1 for word in words], np.uint64)
+        at = _find(model.words, hashes)
+        toxic = 1 / (1 + np.exp(-np.clip([model.letters.ratio(word) for word in words], -30, 30)))
+        split = np.column_stack((1 - toxic, toxic))
+        single = model.single[at] + model.open * model.shared[at, None] * split
+        if first + len(words) > len(self.hashes):
+            more = max(len(self.hashes), len(words), 10_000)
+            self.hashes = np.concatenate((self.hashes, np.zeros(more, np.uint64)))
+            self.single = np.concatenate((self.single, np.zeros((more, 2))))
+            self.rest = np.concatenate((self.rest, np.zeros((more, 2))))
+        rows = slice(first, first + len(words))
+        self.hashes[rows], self.single[rows], self.rest[rows] = hashes, single, model.rest[at]
+
+
 def _logistic(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(features @ weights[1:] + weights[0], -30, 30)))
 
@@ -114,23 +204,45 @@ def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield flush()
 
 
-def _letter_pairs(docs: DataFrame) -> np.ndarray:
-    """How often each letter follows each other one in all texts."""
+def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Word pairs by class, each once per document so that repeats don't add up."""
+    known = _Hashes()
+    for batch in batches:
+        for toxic in (0, 1):
+            for part in text_slices(batch["text"][batch["toxic"] == toxic]):
+                rows = []
+                for text in part:
+                    words = known.of(text)
+                    pairs, at = np.unique(shingles(words, 2), return_index=True)
+                    if len(words) > 1:
+                        rows.append(np.column_stack((pairs, words[at], words[at + 1])))
+                if rows:
+                    pair, left, word = np.concatenate(rows).view(np.int64).T
+                    yield pd.DataFrame({"pair": pair, "left": left, "word": word, "c0": 1 - toxic, "c1": toxic})
+
+
+def _left_contexts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
+    """After how many different words each of ``words`` stands in all documents.
+
+    The last number is that of all other words, taken as one.
+    """
+    shipped = docs.sparkSession.sparkContext.broadcast(words)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(_LETTERS**2, np.int64)
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = _Hashes()
         for batch in batches:
             for part in text_slices(batch["text"]):
-                codes = _letter_codes(" ".join(part).lower())
-                total += np.bincount(codes[:-1] * _LETTERS + codes[1:], minlength=len(total))
-        pair = total.nonzero()[0]
-        yield pd.DataFrame({"pair": pair, "n": total[pair]})
+                hashes = np.concatenate([known.of(text) for text in part])
+                left, word = hashes[:-1], hashes[1:]
+                left, word = left[word != 0], _find(shipped.value, word[word != 0])
+                _, at = np.unique(left * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64), return_index=True)
+                yield pd.DataFrame({"word": word[at], "left": left[at].view(np.int64)})
 
-    rows = docs.select("text").mapInPandas(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    rows = rows.toPandas()
-    out = np.zeros(_LETTERS**2)
-    out[rows["pair"].to_numpy(np.int64)] = rows["n"]
-    return out.reshape(_LETTERS, _LETTERS)
+    found = docs.select("text").mapInPandas(pairs, "word int, left long").distinct()
+    found = found.groupBy("word").agg(F.count("*").alias("n")).toPandas()
+    out = np.zeros(len(words) + 1)
+    out[found["word"].to_numpy(np.int64)] = found["n"]
+    return out
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 8_000, min_count: int = 3) -> ToxicityModel:
@@ -138,7 +250,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 8_000
 
     The labelled rows are a uniform sample of at most ``rows_per_class`` for each
     class, held-out ids left out and equal texts taken once, which bounds the
-    models; runs under ``min_count`` are left to the backoff. The shared counts
+    models; counts under ``min_count`` are left to the backoff. The shared counts
     cover every document. A quarter of the sample is kept apart to turn ratios
     into probabilities. If a class is missing, all scores are near the other's.
     """
@@ -166,27 +278,68 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 8_000
         .filter(F.col("c0") + F.col("c1") >= min_count)
         .toPandas()
     )
-    model = _model(runs, _letter_pairs(docs))
+    counts = (
+        texts.filter(~F.col("apart"))
+        .select("toxic", "text")
+        .mapInPandas(_count_pairs, "pair long, left long, word long, c0 long, c1 long")
+        .groupBy("pair", "left", "word")
+        .agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"))
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    often = F.col("c0") + F.col("c1") >= min_count
+    words = counts.groupBy("word").agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"))
+    total = words.agg(F.sum("c0"), F.sum("c1")).first()
+    words, pairs = words.filter(often).toPandas(), counts.filter(often).drop("word").toPandas()
+    counts.unpersist()
+    words = words.set_index(words.pop("word").to_numpy().view(np.uint64)).sort_index()
+    contexts = _left_contexts(docs, words.index.to_numpy())
+    model = _word_model(_letter_model(runs), words, np.array([n or 0 for n in total], float), pairs, contexts)
 
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, float] = {}
+        known = KnownWords(shipped.value)
         for batch in batches:
-            peak, mean = shipped.value.evidence(list(batch["text"]), known).T
-            yield pd.DataFrame({"toxic": batch["toxic"], "peak": peak, "mean": mean})
+            single, mean = shipped.value.evidence(list(batch["text"]), known).T
+            yield pd.DataFrame({"toxic": batch["toxic"], "single": single, "mean": mean})
 
     apart = texts.filter("apart").select("toxic", "text")
-    seen = apart.mapInPandas(measure, "toxic int, peak double, mean double").toPandas()
+    seen = apart.mapInPandas(measure, "toxic int, single double, mean double").toPandas()
     texts.unpersist()
     if seen["toxic"].nunique() < 2:
         only = 30.0 if runs["c1"].sum() > runs["c0"].sum() else -30.0
         return replace(model, weights=np.array([only, 0.0, 0.0]))
-    return replace(model, weights=_fit_logistic(seen[["peak", "mean"]].to_numpy(), seen["toxic"].to_numpy(float)))
+    return replace(model, weights=_fit_logistic(seen[["single", "mean"]].to_numpy(), seen["toxic"].to_numpy(float)))
+
+
+def _word_model(
+    letters: LetterModel, words: pd.DataFrame, total: np.ndarray, pairs: pd.DataFrame, contexts: np.ndarray
+) -> ToxicityModel:
+    """Kneser-Ney probabilities from the counts of both classes and the shared left contexts."""
+    columns = ["c0", "c1"]
+    hashes = words.index.to_numpy(np.uint64)
+    counted = np.vstack((words[columns].to_numpy(float), np.zeros((1, 2))))
+    single = np.maximum(counted - DISCOUNT, 0) / (total + 1)
+    pairs = pairs.assign(pair=pairs["pair"].to_numpy(np.int64).view(np.uint64)).sort_values("pair")
+    before = _find(hashes, pairs["left"].to_numpy(np.int64).view(np.uint64))
+    kept = np.maximum(pairs[columns].to_numpy(float) - DISCOUNT, 0) * (before < len(hashes))[:, None]
+    paired = kept / (counted[before] + 1)
+    rest = np.ones_like(counted)
+    np.subtract.at(rest, before, paired)
+    return ToxicityModel(
+        letters,
+        hashes,
+        single,
+        (contexts + 1) / (contexts + 1).sum(),
+        1 - single.sum(axis=0),
+        pairs["pair"].to_numpy(np.uint64),
+        np.vstack((paired, np.zeros((1, 2)))),
+        np.maximum(rest, 1e-3),
+    )
 
 
-def _model(runs: pd.DataFrame, pairs: np.ndarray) -> ToxicityModel:
-    """Kneser-Ney probabilities of both classes over the shared ones, kept as ratios."""
+def _letter_model(runs: pd.DataFrame) -> LetterModel:
+    """Kneser-Ney probabilities of letters in both classes over their shared pairs, kept as ratios."""
     contexts: dict[str, list[float]] = {}
     rows = list(zip(runs["run"], runs["c0"], runs["c1"]))
     for run, *counts in rows:
@@ -194,6 +347,10 @@ def _model(runs: pd.DataFrame, pairs: np.ndarray) -> ToxicityModel:
         for k, c in enumerate(counts):
             total[k] += c
             total[2 + k] += min(c, DISCOUNT)
+    pairs = np.zeros((_LETTERS, _LETTERS))
+    for run, *counts in rows:
+        before, letter = _letter_codes(run[-2:].replace("^", " ").replace("$", " "))
+        pairs[before, letter] += sum(counts)
     shared = (pairs + 1) / (pairs + 1).sum(axis=1, keepdims=True)
 
     def backoff(context: list[float], k: int) -> float:
@@ -208,7 +365,7 @@ def _model(runs: pd.DataFrame, pairs: np.ndarray) -> ToxicityModel:
             for k in (1, 0)
         )
         seen[run] = log(toxic / ordinary)
-    return ToxicityModel(seen, {h: log(backoff(c, 1) / backoff(c, 0)) for h, c in contexts.items()})
+    return LetterModel(seen, {h: log(backoff(c, 1) / backoff(c, 0)) for h, c in contexts.items()})
 
 
 def toxicity_score(model: ToxicityModel, text: str | Column) -> Column:
@@ -217,7 +374,7 @@ def toxicity_score(model: ToxicityModel, text: str | Column) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, float] = {}
+        known = KnownWords(shipped.value)
         for batch in batches:
             found = [shipped.value.score(part, known) for part in text_slices(batch)]
             yield pd.Series(np.concatenate(found) if found else [], dtype=float)
