@@ -102,3 +102,19 @@ def test_neighbours_reach_nine_tenths_of_the_true_ones():
     found = {number: set(best.tolist()) for number, best, _ in index.search(rows, rows[:100], 6)}
     true = np.argsort(-(rows[:100] @ rows.T), axis=1)[:, :6]
     assert np.mean([len(found[i] & set(true[i].tolist())) / 6 for i in range(100)]) >= 0.9
+
+
+def test_neighbours_among_many_close_copies(spark):
+    """Made-up vectors, a third of them slightly changed copies of one."""
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(4_500, 64))
+    vectors[::3] = vectors[0] + 0.05 * rng.normal(size=(1_500, 64))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows.coalesce(1), F.col("vec_id") % 25 == 0).toPandas()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    recall = {True: [], False: []}
+    for query, part in found.groupby("query_id"):
+        cosine = unit @ unit[query]
+        cosine[query] = -2
+        recall[query % 3 == 0].append(len(set(part["vec_id"]) & set(np.argsort(-cosine)[:5].tolist())) / 5)
+    assert min(np.mean(recall[True]), np.mean(recall[False])) >= 0.95

@@ -28,14 +28,33 @@ def unit_rows(vectors: list) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def spread_pivots(sample: np.ndarray, pivots: int) -> np.ndarray:
+    """Rows of ``sample`` that lie far apart: each next one is the farthest from those before it.
+
+    Pivots that are close copies of each other would fill every prefix in random order.
+    """
+    chosen, closest = [0], sample @ sample[0]
+    while len(chosen) < min(pivots, len(sample)):
+        closest[chosen[-1]] = np.inf
+        chosen.append(int(closest.argmin()))
+        closest = np.maximum(closest, sample @ sample[chosen[-1]])
+    return sample[chosen]
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Pivots, how many of them represent a vector, and the share of rows to rank exactly."""
+    """Pivots, how many of them represent a vector, and the share of rows to rank exactly.
+
+    Rows whose agreement is within ``margin`` of that of the last row in the
+    share are ranked too, however many: among close copies of one vector the
+    order of pivots says little.
+    """
 
     pivots: np.ndarray
     prefix: int = 64
     share: float = 0.15
     least: int = 200
+    margin: float = 0.25
 
     def permutations(self, rows: np.ndarray) -> np.ndarray:
         return np.argsort(-(rows @ self.pivots.T), axis=1, kind="stable")[:, : self.prefix]
@@ -53,7 +72,8 @@ class PermutationIndex:
             for place, p in enumerate(seen):
                 file = slice(ends[p], ends[p + 1])
                 agreement[posted[file]] += self.prefix - np.abs(position[file] - place)
-            best = np.argpartition(-agreement, ranked - 1)[:ranked]
+            cut = np.partition(agreement, len(rows) - ranked)[len(rows) - ranked]
+            best = (agreement >= (1 - self.margin) * cut).nonzero()[0]
             cosine = rows[best] @ queries[number]
             top = np.lexsort((best, -cosine))[:nearest]
             yield number, best[top], cosine[top]
@@ -78,7 +98,7 @@ def nearest_neighbours(
     and a query is not its own neighbour. Vectors without a direction take no
     part, nor do those of another length than most. Equal vectors are searched
     once, however many rows hold them. Queries are sent to the data in blocks,
-    so any number of them can be asked. The pivots are a uniform sample.
+    so any number of them can be asked. The pivots are spread over a uniform sample.
     """
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", "embedding", is_query.alias("asks")).filter(usable("embedding"))
@@ -94,11 +114,12 @@ def nearest_neighbours(
     )
     asked = rows.filter("asks").select("same", F.col("vec_id").alias("query_id"))
     questions = distinct.join(asked.select("same").distinct(), "same", "left_semi")
-    sample = rows.dropDuplicates(["same"]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
+    sample = rows.dropDuplicates(["same"]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * pivots).collect()
     schema = "query struct<a: long, b: long>, ids array<long>, score double"
     found = spark.createDataFrame([], schema)
     if sample:
-        index = PermutationIndex(unit_rows([row["embedding"] for row in sample]), min(64, len(sample)))
+        chosen = spread_pivots(unit_rows([row["embedding"] for row in sample]), pivots)
+        index = PermutationIndex(chosen, min(64, len(chosen)))
         blocks = 1 + questions.count() // block
         for number in range(blocks):
             part = questions.filter(F.pmod(F.hash("same"), F.lit(blocks)) == number).select("same", "embedding").collect()
