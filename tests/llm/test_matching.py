@@ -118,3 +118,15 @@ def test_neighbours_among_many_close_copies(spark):
         cosine[query] = -2
         recall[query % 3 == 0].append(len(set(part["vec_id"]) & set(np.argsort(-cosine)[:5].tolist())) / 5)
     assert min(np.mean(recall[True]), np.mean(recall[False])) >= 0.95
+
+
+def test_texts_without_spaces_and_short_questions(spark):
+    """Made-up texts; the Chinese ones are characters in random order."""
+    rng = random.Random(7)
+    page = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(200))
+    docs = [(1, page), (2, page[:100] + "新" + page[101:]), (3, page[::-1]), (4, "Quiz: who wrote the old song? Nobody knows it today.")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert classes == {1: 1, 2: 1, 3: 3, 4: 4}
+    items = spark.createDataFrame([(1, page[120:150]), (2, "Who wrote the old song?")], "item_id long, text string")
+    assert [r["doc_id"] for r in decontamination.without_leaks(docs, items).collect()] == [3]

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
+#: Letters of scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+SPACELESS = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,8 +70,12 @@ class WordHashes(dict):
 
 
 def word_hashes(text: str | None, known: WordHashes) -> np.ndarray:
-    """One unsigned 64-bit hash for each word between white space."""
-    written = text.split() if isinstance(text, str) else []
+    """One unsigned 64-bit hash for each word between white space.
+
+    In scripts that are written without spaces, each letter is a word.
+    """
+    text = text if isinstance(text, str) else ""
+    written = (text if text.isascii() else SPACELESS.sub(r" \g<0> ", text)).split()
     hashes = np.fromiter(map(known.__getitem__, written), np.uint64, len(written))
     return hashes[hashes != 0]
 

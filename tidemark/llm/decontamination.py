@@ -51,18 +51,23 @@ class BenchmarkIndex:
 
     errors_per_word: float = 0.15
     min_words: int = 8
+    phrase_words: int = 3
     items: list[tuple[int, list[int], int]] = field(default_factory=list)
     pieces: dict[int, dict[int, list[tuple[int, int]]]] = field(default_factory=dict)
     short: dict[tuple[int, ...], list[int]] = field(default_factory=dict)
 
     def add(self, item_id: int, words: np.ndarray) -> None:
-        """Index an item. One under ``min_words`` only matches a document of the same words."""
+        """Index an item. One under ``min_words`` must occur without errors.
+
+        One under ``phrase_words`` is a usual phrase in any text, so it only
+        matches a document of the same words.
+        """
         if not len(words):
             return
-        if len(words) < self.min_words:
+        if len(words) < self.phrase_words:
             self.short.setdefault(tuple(words.tolist()), []).append(item_id)
             return
-        errors = int(len(words) * self.errors_per_word)
+        errors = int(len(words) * self.errors_per_word) if len(words) >= self.min_words else 0
         for piece in np.array_split(np.arange(len(words)), errors + 1):
             key = int(shingles(words[piece], len(piece))[0])
             self.pieces.setdefault(len(piece), {}).setdefault(key, []).append((len(self.items), int(piece[0])))
@@ -73,9 +78,7 @@ class BenchmarkIndex:
 
     def search(self, words: np.ndarray, keys: dict[int, np.ndarray]) -> list[tuple[int, int, int]]:
         """(item, errors, last word) of each item that the document holds, its best place."""
-        found = {item: (0, len(words) - 1) for item in self.short.get(tuple(words[: self.min_words].tolist()), [])}
-        if len(words) >= self.min_words:
-            found = {}
+        found = {item: (0, len(words) - 1) for item in self.short.get(tuple(words[: self.phrase_words].tolist()), [])}
         tried: set[tuple[int, int]] = set()
         for size, sorted_keys in keys.items():
             if len(words) < size:
