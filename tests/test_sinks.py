@@ -59,15 +59,14 @@ def test_store_appends_runs_without_rewriting(spark, scratch):
     assert sorted(r["run_seq"] for r in stored.collect()) == [1, 2]
 
 
-def test_compaction_is_a_new_generation(spark, scratch):
+def test_compaction_leaves_the_replaced_files(spark, scratch):
     root = f"{scratch}/store"
     rows = [("a", 1, T(2025, 3, 1), 0.6, 0.1, 0.2, 0.1, 0.0, 0.9, 0.1)] * 3
     store.import_store(spark, root, spark.createDataFrame(rows, SCORE_RUNS))
-    before = versioned.current_path(spark, root)
+    assert store.replaced(spark, root) == []
     compact_store(spark, root)
-    assert versioned.current_path(spark, root) != before
     assert store.read_store(spark, root).count() == 1
-    # The earlier generation is untouched and still readable.
+    (before,) = store.replaced(spark, root)
     assert spark.read.parquet(before).count() == 3
 
 

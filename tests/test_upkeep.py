@@ -60,9 +60,10 @@ def test_removed_posts_do_not_return_from_recorded_batches(spark, sf001, scratch
     assert purged.posts == gone.count() > 0
     view = feed.read_posts_view(spark, posts)
     assert view.count() > 0 and view.join(gone, "id", "left_semi").count() == 0
-    assert sorted(path.removeprefix(scratch) for path in purged.leftovers) == [
+    assert sorted(path.removeprefix(scratch) for path in purged.leftovers if path.startswith(posts)) == [
         "/posts/_log/batch=s-0",
         "/posts/_log/batch=s-1",
         "/posts/gen-00000001",
-        "/scores/gen-00000001",
     ]
+    (old_scores,) = [path for path in purged.leftovers if path.startswith(scores)]
+    assert spark.read.parquet(old_scores).join(gone, "id", "left_semi").count() == purged.scores

@@ -44,18 +44,39 @@ def sentiment_pipeline(reg_param: float = 0.05, max_iter: int = 30) -> Pipeline:
     return Pipeline(stages=[tokenizer, tf, idf, lr])
 
 
-def train(examples: DataFrame, reg_param: float = 0.05) -> PipelineModel:
-    """Fit the pipeline on ``examples`` (text, label)."""
-    data = examples.select("text", F.col("label").cast("double").alias("label"))
-    return sentiment_pipeline(reg_param).fit(data)
-
-
-def score(model: PipelineModel, posts: DataFrame, keep=("id",)) -> DataFrame:
-    """``keep`` columns plus ``flair``, the signed confidence of the positive class."""
+def train(examples: DataFrame, reg_param: float = 0.05) -> PipelineModel | None:
+    """Fit the pipeline on ``examples`` (text, label); None unless both labels occur."""
+    data = examples.select("text", F.col("label").cast("double").alias("label")).persist()
+    try:
+        if data.select("label").distinct().count() < 2:
+            return None
+        return sentiment_pipeline(reg_param).fit(data)
+    finally:
+        data.unpersist()
+
+
+def score(model: PipelineModel | None, posts: DataFrame, keep=("id",)) -> DataFrame:
+    """``keep`` columns plus ``flair``, the signed confidence of the positive class; null without a model."""
+    if model is None:
+        return posts.select(*keep, F.lit(None).cast("double").alias("flair"))
     scored = model.transform(posts)
     p = vector_to_array("probability")[1]
     return scored.select(*keep, signed_confidence(p).alias("flair"))
 
 
+def accuracy(scored: DataFrame) -> DataFrame:
+    """One row: number of rows of ``scored`` (flair, label), and the share whose sign is right, null if none."""
+    predicted = F.when(F.col("flair") >= 0.5, 1).otherwise(0)
+    return scored.agg(
+        F.count(F.lit(1)).alias("n_heldout"),
+        F.avg((predicted == F.col("label")).cast("double")).alias("accuracy"),
+    )
+
+
+def holdout_accuracy(model: PipelineModel | None, heldout: DataFrame) -> DataFrame:
+    """:func:`accuracy` of a model on ``heldout`` (text, label)."""
+    return accuracy(score(model, heldout, keep=("label",)))
+
+
 def with_emotion(scored: DataFrame) -> DataFrame:
     return scored.withColumn("emotion", emotion_of("flair"))

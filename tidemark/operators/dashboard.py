@@ -57,16 +57,23 @@ def daily_trend(rows: DataFrame, metrics=METRICS, time_col: str = "timestamp") -
     daily = rows.groupBy(F.to_date(time_col).alias("date")).agg(
         *[F.avg(m).alias(f"{m}_mean") for m in metrics]
     )
-    days = rows.agg(
-        F.min(F.to_date(time_col)).alias("lo"), F.max(F.to_date(time_col)).alias("hi")
-    ).where(F.col("lo").isNotNull())
+    return every_day(daily)
+
+
+def every_day(daily: DataFrame) -> DataFrame:
+    """``daily`` (one row per ``date``) with a row of nulls for each date missing between its first and last."""
+    days = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).where(F.col("lo").isNotNull())
     spine = days.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    return spine.join(daily, "date", "left").select("date", *[f"{m}_mean" for m in metrics])
+    return spine.join(daily, "date", "left").select(*daily.columns)
 
 
 def emotion_distribution(rows: DataFrame) -> DataFrame:
     """Rows per emotion with share of all rows and rank by count (ties by name)."""
-    counts = rows.groupBy("emotion").agg(F.count(F.lit(1)).alias("n"))
+    return ranked_shares(rows.groupBy("emotion").agg(F.count(F.lit(1)).alias("n")))
+
+
+def ranked_shares(counts: DataFrame) -> DataFrame:
+    """``counts`` (emotion, n) with each emotion's share of all rows and its rank by count."""
     # At most five rows remain, so an unpartitioned window is cheap here.
     everything = Window.partitionBy(F.lit(0))
     order = Window.partitionBy(F.lit(0)).orderBy(F.desc("n"), F.asc("emotion"))
@@ -102,7 +109,7 @@ def emotion_profile_long(rows: DataFrame, models=HEADLINE) -> DataFrame:
     return named.unpivot("emotion", list(models), "model", "mean")
 
 
-def _pairs(rows: DataFrame, pairs=HEADLINE_PAIRS) -> DataFrame:
+def score_pairs(rows: DataFrame, *keys, pairs=HEADLINE_PAIRS) -> DataFrame:
     """One row per input row and score pair; both values are null unless both are present."""
     cells = F.array(
         *[
@@ -113,9 +120,8 @@ def _pairs(rows: DataFrame, pairs=HEADLINE_PAIRS) -> DataFrame:
         ]
     )
     both = F.col("xv").isNotNull() & F.col("yv").isNotNull()
-    return rows.select("emotion", F.inline(cells)).select(
-        "emotion", "x", "y", F.when(both, F.col("xv")).alias("xv"), F.when(both, F.col("yv")).alias("yv")
-    )
+    value = {v: F.when(both, F.col(v)) for v in ("xv", "yv")}
+    return rows.select(*keys, "emotion", F.inline(cells)).withColumns(value)
 
 
 def model_pair_correlation(rows: DataFrame, pairs=HEADLINE_PAIRS) -> DataFrame:
@@ -124,16 +130,13 @@ def model_pair_correlation(rows: DataFrame, pairs=HEADLINE_PAIRS) -> DataFrame:
     Every emotion that occurs has all pairs. ``n`` counts rows where both scores are present; ``r`` is null when n < 2 or
     either score is constant.
     """
-    stats = _pairs(rows, pairs).groupBy("emotion", "x", "y").agg(
+    stats = score_pairs(rows, pairs=pairs).groupBy("emotion", "x", "y").agg(
         F.count("xv").alias("n"),
-        F.corr("xv", "yv").alias("r"),
+        F.covar_samp("xv", "yv").alias("c"),
         F.stddev_samp("xv").alias("sx"),
         F.stddev_samp("yv").alias("sy"),
     )
-    degenerate = (F.col("n") < 2) | (F.col("sx") == 0) | (F.col("sy") == 0) | F.isnan("r")
-    return stats.select(
-        "emotion", "x", "y", "n", F.when(degenerate, F.lit(None)).otherwise(F.col("r")).alias("r")
-    )
+    return stats.select("emotion", "x", "y", "n", F.try_divide("c", F.col("sx") * F.col("sy")).alias("r"))
 
 
 def score_bin(v, width: float = 0.1, lo: float = -1.0, n_bins: int = 20):
@@ -144,7 +147,7 @@ def score_bin(v, width: float = 0.1, lo: float = -1.0, n_bins: int = 20):
 
 def model_pair_bins(rows: DataFrame, pairs=HEADLINE_PAIRS) -> DataFrame:
     """Joint 20 x 20 histogram of each score pair per emotion; values outside [-1, 1] left out."""
-    inside = _pairs(rows, pairs).where(
+    inside = score_pairs(rows, pairs=pairs).where(
         F.col("xv").between(-1.0, 1.0) & F.col("yv").between(-1.0, 1.0)
     )
     binned = inside.select(

@@ -17,21 +17,27 @@ def with_nan_as_null(scores: DataFrame, metrics=METRICS) -> DataFrame:
     return scores.withColumns({m: nan_to_null(m) for m in present})
 
 
-def dedup_by_timestamp(scores: DataFrame, metrics=METRICS) -> DataFrame:
-    """One row per distinct timestamp: the lowest ``run_seq``, then the lowest ``id``.
+def earliest_by_timestamp(scores: DataFrame, metrics=METRICS) -> DataFrame:
+    """One whole row per distinct timestamp: the lowest ``run_seq``, then the lowest ``id``.
 
-    This is the report's cleaning rule: different posts scored in
-    the same second collapse into one, and the earliest run wins. It is a
-    grouped minimum over ``(run_seq, id, metrics)``, so each map task first
+    It is a grouped minimum over ``(run_seq, id, metrics)``, so each map task first
     reduces its own rows per timestamp and only those partial winners are
     shuffled, which keeps a hot timestamp cheap.
     """
     best = F.min(F.struct("run_seq", "id", *metrics)).alias("best")
     return scores.groupBy("timestamp").agg(best).select(
-        "timestamp", *[F.col(f"best.{m}").alias(m) for m in metrics]
+        "best.id", "best.run_seq", "timestamp", *[F.col(f"best.{m}").alias(m) for m in metrics]
     )
 
 
+def dedup_by_timestamp(scores: DataFrame, metrics=METRICS) -> DataFrame:
+    """The report's cleaning rule, without id and run: see :func:`earliest_by_timestamp`.
+
+    Different posts scored in the same second collapse into one, and the earliest run wins.
+    """
+    return earliest_by_timestamp(scores, metrics).select("timestamp", *metrics)
+
+
 def clean_scores(scores: DataFrame, metrics=METRICS) -> DataFrame:
     """The cleaned score table: NaN as null, deduplicated by timestamp, id and run dropped."""
     return dedup_by_timestamp(with_nan_as_null(scores, metrics), metrics)

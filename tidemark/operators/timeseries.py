@@ -106,15 +106,19 @@ def dense_buckets(
     """
     bucket = floor_time(time_col, width).alias("bucket")
     observed = scores.groupBy(bucket).agg(*mean_count_aggs(metrics), F.max(time_col).alias("_last"))
+    return fill_gaps(observed, width, metrics, fill)
+
+
+def fill_gaps(observed: DataFrame, width: dt.timedelta, metrics=METRICS, fill: bool = True) -> DataFrame:
+    """The dense series of ``observed`` buckets, whose ``_last`` is the latest time in each."""
     bounds = observed.agg(
         epoch_micros(F.min("bucket")).alias("lo"),
         epoch_micros(ceil_time(F.max("_last"), width)).alias("hi"),
     )
-    dense = _spine_between(bounds, width).join(observed.drop("_last"), "bucket", "left")
     cols = ["bucket"]
     for m in metrics:
         cols += [f"{m}_mean", f"{m}_count"]
-    dense = dense.select(*cols)
+    dense = _spine_between(bounds, width).join(observed.select(*cols), "bucket", "left")
     if fill:
         return zero_fill(dense, metrics)
     return dense.fillna(0, subset=[f"{m}_count" for m in metrics])

@@ -127,9 +127,13 @@ def normalize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.normalize_posts(latest_posts(spark, data_dir))
 
 
+def texts_of(submissions: DataFrame) -> DataFrame:
+    """Scoring input (id, timestamp, text) from each post's latest snapshot."""
+    return ops.post_text(ops.latest_snapshot(submissions).withColumn("publish_date", ops.publish_date()))
+
+
 def post_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = latest_posts(spark, data_dir).withColumn("publish_date", ops.publish_date())
-    return ops.post_text(latest)
+    return texts_of(read_table(spark, data_dir, "submissions"))
 
 
 def filter_community(spark: SparkSession, data_dir: str) -> DataFrame:

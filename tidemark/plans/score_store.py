@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import scores as ops
 from tidemark.operators import timeseries as ts
-from tidemark.schemas import SCORES, bucket_schema
+from tidemark.schemas import SCORE_RUNS, SCORES, bucket_schema
 from tidemark.sources import csv, fs, store, versioned
 from tidemark.sources.tables import fresh_dir, read_table, table_path
 
@@ -33,31 +33,44 @@ def refuse_same_paths(spark: SparkSession, *paths: str) -> None:
         taken.add(fs.qualified(spark, path))
 
 
-def clean_job(spark: SparkSession, scores: DataFrame, input_path: str, output_path: str) -> str:
-    """Write the cleaned scores, sorted by timestamp, as Parquet at ``output_path``.
+def write_cleaned(spark: SparkSession, scores: DataFrame, path: str) -> None:
+    """Publish the cleaned scores, sorted by timestamp, as the next version of ``path``.
 
-    Refuses (before writing anything) an output path equal to the input path:
-    the input is read lazily and would be destroyed by its own overwrite.
-    Rerunning replaces the earlier output whole.
+    Readers see the version before it until all rows are written, also after a stop.
     """
+    versioned.commit(spark, path, ops.clean_scores(scores).orderBy("timestamp"))
+
+
+def clean_job(spark: SparkSession, scores: DataFrame, input_path: str, output_path: str) -> None:
+    """:func:`write_cleaned` for scores of ``input_path``, which must not be the output path as well."""
     refuse_same_paths(spark, input_path, output_path)
-    cleaned = ops.clean_scores(scores).orderBy("timestamp")
-    cleaned.write.mode("overwrite").parquet(output_path)
-    return output_path
+    write_cleaned(spark, scores, output_path)
 
 
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCORES).parquet(path)
+    """The cleaned scores that were published last."""
+    return versioned.read_current(spark, path, SCORES)
 
 
-def write_buckets(buckets: DataFrame, path: str) -> str:
-    """Write a bucket table as a CSV folder with a header, sorted by bucket."""
-    csv.write_csv(buckets.orderBy("bucket"), path)
-    return path
+def write_buckets(buckets: DataFrame, path: str) -> None:
+    """Publish a bucket table as the next version of ``path``, CSV files with a header sorted by bucket."""
+    rows = buckets.orderBy("bucket")
+    versioned.commit_files(buckets.sparkSession, path, lambda folder: csv.write_csv(rows, folder))
 
 
 def read_buckets(spark: SparkSession, path: str) -> DataFrame:
-    return csv.read_csv(spark, path, bucket_schema())
+    """The buckets that were published last."""
+    return csv.read_csv(spark, versioned.current_path(spark, path), bucket_schema())
+
+
+def clean_and_bucketize_runs(
+    spark: SparkSession, runs: DataFrame, cleaned_path: str, buckets_path: str, width: dt.timedelta = ts.HOUR
+) -> DataFrame:
+    """Clean ``runs``, publish them, bucketize them and publish the buckets; returns the buckets as written."""
+    refuse_same_paths(spark, cleaned_path, buckets_path)
+    write_cleaned(spark, runs, cleaned_path)
+    write_buckets(ts.dense_buckets(read_cleaned(spark, cleaned_path), width), buckets_path)
+    return read_buckets(spark, buckets_path)
 
 
 def clean_and_bucketize_job(
@@ -67,19 +80,10 @@ def clean_and_bucketize_job(
     buckets_path: str,
     width: dt.timedelta = ts.HOUR,
 ) -> DataFrame:
-    """Clean the score store at ``input_path``, write it, bucketize it and write the buckets.
-
-    Both outputs are written with overwrite, so a rerun after a stop replaces
-    any partial output; Spark only moves a task's files into place when the
-    job commits, so a failed run leaves no partial table behind as final.
-    Returns the written buckets, read back.
-    """
+    """:func:`clean_and_bucketize_runs` over the Parquet files at ``input_path``."""
     refuse_same_paths(spark, input_path, cleaned_path, buckets_path)
-    runs = spark.read.parquet(input_path)
-    clean_job(spark, runs, input_path, cleaned_path)
-    cleaned = read_cleaned(spark, cleaned_path)
-    write_buckets(ts.dense_buckets(cleaned, width), buckets_path)
-    return read_buckets(spark, buckets_path)
+    runs = spark.read.schema(SCORE_RUNS).parquet(input_path)
+    return clean_and_bucketize_runs(spark, runs, cleaned_path, buckets_path, width)
 
 
 # ---------------------------------------------------------------- report queries
@@ -93,8 +97,7 @@ def cleaned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the score store and write it sorted by time; returns the written rows."""
     out = fresh_dir(spark, "clean_report")
-    runs = read_table(spark, data_dir, "score_runs")
-    clean_job(spark, runs, table_path(data_dir, "score_runs"), out)
+    clean_job(spark, read_table(spark, data_dir, "score_runs"), table_path(data_dir, "score_runs"), out)
     return read_cleaned(spark, out)
 
 
@@ -157,10 +160,9 @@ def run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_score_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the score table into a store, compact it, and read the replaced store.
+    """Import the score table into a store, compact it, and read the store.
 
-    The compacted store is committed as a new generation, so readers see the old
-    store or the new one, never a partial rewrite.
+    Readers see the store as it was before or after, never a partial rewrite.
     """
     root = fresh_dir(spark, "compact_score_store")
     store.import_store(spark, root, read_table(spark, data_dir, "score_runs"))
@@ -168,18 +170,9 @@ def compact_score_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_store(spark, root)
 
 
-def compact_store(spark: SparkSession, root: str) -> str:
-    """Rewrite the store at ``root`` without copies of ``(id, run_seq)``, atomically.
-
-    Runs that were appended to the old store meanwhile are carried over.
-    """
-    before = versioned.current_path(spark, root)
-    runs = set(fs.list_names(spark, before))
-    path = store.replace_store(spark, root, ops.compact_runs(store.read_store(spark, root)))
-    late = [name for name in fs.list_names(spark, before) if name.startswith("run_seq=") and name not in runs]
-    for name in late:
-        spark.read.parquet(f"{before}/{name}").write.mode("overwrite").parquet(f"{path}/{name}")
-    return path
+def compact_store(spark: SparkSession, root: str) -> None:
+    """Rewrite the store at ``root`` without copies of ``(id, run_seq)``; runs appended meanwhile stay."""
+    store.rewrite_store(spark, root, ops.compact_runs)
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -51,9 +51,7 @@ def score_posts_job(
     rows = texts.select("id", "timestamp", "text")
     if model is None:
         _log.warning("no classifier: flair is left null")
-        rows = _typed_nulls(rows, ["flair"])
-    else:
-        rows = clf.score(model, rows, keep=("id", "timestamp", "text"))
+    rows = clf.score(model, rows, keep=("id", "timestamp", "text"))
     lacking = [
         (columns, [c for c in needs if lexicon is None or c not in lexicon.columns])
         for columns, needs in ((_POLARITY, ("polarity", "subjectivity")), (_VALENCE, ("valence",)))
@@ -73,22 +71,30 @@ def score_posts_job(
     return out.select("id", "timestamp", *METRICS)
 
 
+def label_texts(submissions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts of the posts that have a majority label (id, timestamp, text, label).
+
+    Posts without one are dropped before any text is compared or composed.
+    """
+    majority = clf.majority_labels(labels)
+    texts = post_plans.texts_of(submissions.join(majority, "id", "left_semi"))
+    return texts.join(majority, "id")
+
+
 def labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post texts with a majority label."""
-    texts = post_plans.post_text(spark, data_dir)
-    labels = clf.majority_labels(read_table(spark, data_dir, "post_labels"))
-    return texts.join(labels, "id", "inner")
+    return label_texts(read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "post_labels"))
 
 
-def train_classifier(spark: SparkSession, data_dir: str, examples: DataFrame | None = None) -> PipelineModel:
-    examples = examples if examples is not None else labelled_examples(spark, data_dir)
-    return clf.train(examples)
+def train_classifier(spark: SparkSession, data_dir: str) -> PipelineModel | None:
+    """A classifier of all labelled posts; None when they don't show both labels."""
+    return clf.train(labelled_examples(spark, data_dir))
 
 
 def sentiment_report_job(
     spark: SparkSession, texts: DataFrame, store_root: str, model, lexicon, modifiers
-) -> int:
-    """Score ``texts`` and append the scores to the store as a new run; returns its number."""
+) -> int | None:
+    """Score ``texts`` and append the scores to the store as a new run; returns its number, if it has rows."""
     scores = score_posts_job(texts, model, lexicon, modifiers)
     return store.append_run(spark, store_root, scores)
 
@@ -114,18 +120,14 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on posts not held out, save the model, and score the held-out posts."""
     examples = labelled_examples(spark, data_dir)
     model = clf.train(examples.where(~clf.is_held_out()))
-    model.write().save(fresh_dir(spark, "train_sentiment_classifier", "model"))
+    if model is not None:
+        model.write().save(fresh_dir(spark, "train_sentiment_classifier", "model"))
     held = examples.where(clf.is_held_out())
     return clf.score(model, held, keep=("id", "label"))
 
 
 def classifier_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    held = train_sentiment_classifier(spark, data_dir)
-    predicted = F.when(F.col("flair") >= 0.5, 1).otherwise(0)
-    return held.agg(
-        F.count(F.lit(1)).alias("n_heldout"),
-        F.avg((predicted == F.col("label")).cast("double")).alias("accuracy"),
-    )
+    return clf.accuracy(train_sentiment_classifier(spark, data_dir))
 
 
 def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +162,7 @@ def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "lexicon"),
         read_table(spark, data_dir, "modifiers"),
     )
-    return store.read_store(spark, root).where(F.col("run_seq") == run)
+    return store.read_run(spark, root, run)
 
 
 def score_clean_bucketize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tidemark.operators import posts as post_ops
 from tidemark.plans import posts as post_plans
 from tidemark.plans.feed import folded_batches, without_posts
 from tidemark.plans.posts import LATEST_SNAPSHOT_SQL
-from tidemark.plans.score_store import clean_and_bucketize_job, refuse_same_paths
+from tidemark.plans.score_store import clean_and_bucketize_runs, refuse_same_paths
 from tidemark.plans.scoring import score_posts_job, sentiment_report_job, train_classifier
 from tidemark.schemas import METRICS, POSTS, SCORE_RUNS
 from tidemark.sources import fs, store, versioned
@@ -46,8 +46,7 @@ def weekly_job(
     texts = post_ops.post_text(spark.read.schema(POSTS).parquet(posts_path))
     scores = score_posts_job(texts, model, lexicon, modifiers)
     store.import_store(spark, store_path, scores.withColumn("run_seq", F.lit(1).cast("long")))
-    stored = versioned.current_path(spark, store_path)
-    return clean_and_bucketize_job(spark, stored, cleaned_path, buckets_path)
+    return clean_and_bucketize_runs(spark, store.read_store(spark, store_path), cleaned_path, buckets_path)
 
 
 def weekly_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +83,14 @@ def score_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_classifier(spark, data_dir)
     lexicon, modifiers = (read_table(spark, data_dir, name) for name in ("lexicon", "modifiers"))
     run = sentiment_report_job(spark, texts, root, model, lexicon, modifiers)
-    return store.read_store(spark, root).where(F.col("run_seq") == run)
+    return store.read_run(spark, root, run)
 
 
 @dataclass
 class Purge:
     """How many rows a removal took out of each table, and where older copies remain.
 
-    ``leftovers`` are the superseded generations and folded batches of both
+    ``leftovers`` are the superseded folders and folded batches of both
     tables. Nothing reads them any more, but they can hold removed posts until
     whoever owns the tables deletes them.
     """
@@ -104,29 +103,26 @@ class Purge:
 def purge_job(spark: SparkSession, submissions: DataFrame, posts_root: str, store_root: str) -> Purge:
     """Remove posts whose author is gone from the stored posts and from the score store.
 
-    The latest snapshot decides. Each table becomes a new generation at once, so
-    a stop midway leaves both whole, and running the job again finishes it. The
-    job deletes no folder of an earlier run: it names them in ``leftovers``.
+    The latest snapshot decides. Each table is replaced at once, so a stop midway
+    leaves both whole, and running the job again finishes it. The job deletes no
+    folder of an earlier run: it names them in ``leftovers``.
     """
     gone = post_ops.latest_snapshot(submissions).where(F.col("author").isNull() | (F.col("author") == "[deleted]"))
     gone = gone.select("id")
     posts = without_posts(spark, posts_root, gone)
-    rows = store.read_store(spark, store_root)
-    scores = rows.join(gone, "id", "left_semi").count()
-    store.replace_store(spark, store_root, rows.join(gone, "id", "left_anti"))
-    leftovers = [path for root in (posts_root, store_root) for path in versioned.superseded(spark, root)]
+    scores = store.read_store(spark, store_root).join(gone, "id", "left_semi").count()
+    store.rewrite_store(spark, store_root, lambda rows: rows.join(gone, "id", "left_anti"))
+    leftovers = versioned.superseded(spark, posts_root) + store.replaced(spark, store_root)
     return Purge(posts, scores, leftovers + folded_batches(spark, posts_root))
 
 
 def purge_deleted_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score store after the removal; the tables as they were before it are deleted."""
     root = fresh_dir(spark, "purge_deleted_authors")
-    made = [
-        versioned.commit(spark, f"{root}/posts", post_plans.normalize_posts(spark, data_dir)),
-        store.import_store(spark, f"{root}/store", read_table(spark, data_dir, "score_runs")),
-    ]
-    purge_job(spark, read_table(spark, data_dir, "submissions"), f"{root}/posts", f"{root}/store")
-    for path in made:
+    versioned.commit(spark, f"{root}/posts", post_plans.normalize_posts(spark, data_dir))
+    store.import_store(spark, f"{root}/store", read_table(spark, data_dir, "score_runs"))
+    purge = purge_job(spark, read_table(spark, data_dir, "submissions"), f"{root}/posts", f"{root}/store")
+    for path in purge.leftovers:
         fs.remove(spark, path)
     return store.read_store(spark, f"{root}/store")
 

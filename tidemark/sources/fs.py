@@ -50,6 +50,34 @@ def create_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     return True
 
 
+def publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with its whole text at once; False when ``path`` exists already.
+
+    The text goes to a file of its own first. Where files are local, that file is
+    linked to ``path``; elsewhere it is renamed, which must fail if ``path`` exists,
+    as it does in HDFS.
+    """
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    create_marker(spark, draft, text)
+    fs, source = _fs(spark, draft)
+    _, target = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    if fs.getScheme() != "file":
+        published = bool(fs.rename(source, target))
+    else:
+        files = [jvm.java.io.File(p.toUri().getPath()).toPath() for p in (target, source)]
+        try:
+            jvm.java.nio.file.Files.createLink(*files)
+            published = True
+        except Exception:
+            if not fs.exists(target):
+                raise
+            published = False
+    if fs.exists(source):
+        fs.delete(source, False)
+    return published
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a file or folder. Only for what the caller made itself in the same run."""
     fs, p = _fs(spark, path)

@@ -8,14 +8,14 @@ that must not exist yet is atomic, so a reader sees either the old generation
 or the new one, never a partial write; a writer that dies mid-write leaves an
 uncommitted generation that readers ignore and the next commit skips past.
 
-Appends that add files to the current generation (the score store's runs) go
-through Spark's own job commit, which makes each appended run appear whole.
 The commit marker may carry a short note, used by streaming jobs to record the
 last micro-batch folded into a generation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -69,45 +69,29 @@ def _next_number(spark: SparkSession, root: str) -> int:
     return max(taken, default=0) + 1
 
 
-def commit(
-    spark: SparkSession,
-    root: str,
-    df: DataFrame,
-    partition_by: list[str] | None = None,
-    note: str = "",
-) -> str:
-    """Write ``df`` as a new generation of ``root`` and make it the visible one.
+def commit_files(spark: SparkSession, root: str, write: Callable[[str], None], note: str = "") -> str:
+    """Let ``write`` fill the folder of a new generation of ``root`` and make it the visible one.
 
-    Returns the generation's path. ``df`` may read the current generation: the
-    new one is written to a different folder before the switch.
+    Returns the folder. ``write`` may read the current generation: the new one
+    lies in a different folder until the switch.
     """
     n = _next_number(spark, root)
     path = f"{root}/{_gen_name(n)}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if not fs.create_marker(spark, f"{root}/{_COMMITS}/{n}", note):
+    write(path)
+    if not fs.publish(spark, f"{root}/{_COMMITS}/{n}", note):
         raise RuntimeError(f"generation {n} of {root} was committed by another writer")
     return path
 
 
+def commit(
+    spark: SparkSession, root: str, df: DataFrame, partition_by: Sequence[str] = (), note: str = ""
+) -> str:
+    """Write ``df`` as Parquet files of a new generation of ``root``; see :func:`commit_files`."""
+    return commit_files(spark, root, lambda path: df.write.partitionBy(*partition_by).parquet(path), note)
+
+
 def superseded(spark: SparkSession, root: str) -> list[str]:
     """Folders of the generations before the current one, as far as they still exist."""
     path = current_path(spark, root)
     names = [name for name in fs.list_names(spark, root) if name.startswith("gen-")]
     return [f"{root}/{name}" for name in sorted(names) if path and f"{root}/{name}" < path]
-
-
-def append(
-    spark: SparkSession, root: str, df: DataFrame, partition_by: list[str] | None = None
-) -> str:
-    """Add ``df``'s rows to the current generation, creating generation 1 if needed."""
-    path = current_path(spark, root)
-    if path is None:
-        return commit(spark, root, df, partition_by)
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path

@@ -182,22 +182,18 @@ def start_scoring(
     model: PipelineModel | None,
     lexicon: DataFrame | None,
     modifiers: DataFrame | None,
-    first_run: int,
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Score posts arriving in the feed and append each micro-batch to the store.
 
-    Batch ``b`` becomes run ``first_run + b``; a replayed batch rewrites its own
-    run, so the store holds each batch once. The checkpoint remembers
-    ``first_run``; a restarted stream keeps its own. Within a batch each post is scored
-    from its latest line; posts whose text is empty are not scored.
+    Each batch with posts becomes the next run. The store remembers the last batch
+    of each checkpoint, so a replayed batch is not stored again. Within a batch
+    each post is scored from its latest line; posts whose text is empty are not
+    scored.
     """
-
-    kept = f"{checkpoint_dir.rstrip('/')}/first-run"
-    fs.create_marker(spark, kept, str(first_run))
-    first = int(fs.read_text(spark, kept))
+    stream = fs.stream_id(spark, checkpoint_dir)
 
     def score_batch(lines: DataFrame, batch_id: int) -> None:
         fed = feed_ops.accepted_lines(feed_ops.parse_feed_lines(lines))
@@ -208,7 +204,7 @@ def start_scoring(
             compose_text("title", "selftext").alias("text"),
         ).where(F.length("text") > 0)
         scores = score_posts_job(texts, model, lexicon, modifiers)
-        store.put_run(spark, store_root, scores, first + batch_id)
+        store.append_run(spark, store_root, scores, source=(stream, batch_id))
 
     writer = (
         feed_stream(spark, landing_dir, max_files_per_trigger)
