@@ -81,6 +81,39 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def word_edits(a, b):
+    """Least number of words to insert, delete or replace."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(before + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_copies_with_few_changed_words_are_linked_and_no_others(spark):
+    """Made-up texts of 100 words: originals, copies with up to 12 edits, and texts that share half their words."""
+    rng = random.Random(4)
+    texts, originals = [], []
+    for i in range(150):
+        original = words(1000 + i, 100)
+        copy = list(original)
+        for n in range(edits := i % 13):
+            place = rng.randrange(len(copy))
+            copy[place : place + rng.choice([0, 1, 1, 1, 2])] = [f"other{n}"] * rng.choice([0, 1, 1, 1])
+        originals.append((2 * i, edits))
+        texts += [original, copy]
+    shared = words(7, 50)
+    texts += [shared + words(5000 + i, 50) for i in range(30)]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    few = [classes[i + 1] == i for i, edits in originals if edits <= 5]
+    assert np.mean(few) >= 0.95
+    for i, class_id in classes.items():
+        if class_id != i:
+            assert word_edits(texts[i], texts[class_id]) <= 0.2 * max(len(texts[i]), len(texts[class_id]))
+
+
 def test_neighbours_equal_brute_force_on_few_rows(spark):
     rng = np.random.default_rng(0)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(150)]

@@ -3,22 +3,23 @@
 A document is the sequence of its five-word runs, repeats told apart by number.
 Each of several hash functions picks the three smallest runs and keeps them in
 text order; documents that share such a sketch are candidates. They are compared
-by aligning their runs within a band: similarity is the number of runs that line
-up over the number of runs in either text, 0.8 by default. Linked documents form
-classes.
-
-A sketch can be shared by thousands of texts, so its members are first compared
-with one of them only. What these links leave apart is then settled exactly. Two
-texts either share a run that few others have, which finds the pair, or they
-share usual runs only; then the number of these bounds their similarity, and the
-pairs that the bound admits are compared. So no link between sketch partners is
-lost, and pairs that can't be similar are never formed.
+by aligning their runs within a band: similarity is the share of the longer
+text's words that lie in aligned runs, 0.8 or more by default. So each changed
+word costs little more than itself. Linked documents form classes.
+
+A sketch can be shared by thousands of texts, so its pairs are not formed at
+once. In each round some members of each sketch, its centres, are compared with
+all others that are not in their class yet, and classes are joined. Centres come
+from the smallest classes and leave the sketch afterwards; it is done when one
+class is left. So a large group of copies is settled by few comparisons, no link
+between sketch partners is lost, and each round stays in proportion to the input.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
+from pyspark.sql.window import Window
 
 from tidemark.llm.corpus import WordHashes, mix, shingles, table, word_hashes
 from tidemark.sources.tables import fresh_dir
@@ -33,8 +35,6 @@ from tidemark.sources.tables import fresh_dir
 WORDS = 5
 SKETCHES = 16
 PICKED = 3
-#: A run of at most so many texts leads straight to its pairs.
-RARE = 16
 _SALTS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -68,31 +68,49 @@ def order_sketches(runs: np.ndarray) -> np.ndarray:
     return key
 
 
+def covered_words(places: np.ndarray) -> int:
+    """Words covered by the runs that start at these places, which ascend."""
+    return int(np.minimum(np.diff(places), WORDS).sum()) + WORDS if len(places) else 0
+
+
+def _in_order(places: np.ndarray) -> np.ndarray:
+    """Indexes of a longest ascending subsequence."""
+    ends: list[int] = []
+    at_end: list[int] = []
+    before = np.full(len(places), -1)
+    for i, place in enumerate(places.tolist()):
+        length = bisect_left(ends, place)
+        before[i] = at_end[length - 1] if length else -1
+        ends[length : length + 1] = [place]
+        at_end[length : length + 1] = [i]
+    chosen = [at_end[-1]]
+    while before[chosen[-1]] >= 0:
+        chosen.append(int(before[chosen[-1]]))
+    return np.array(chosen[::-1])
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
-    """Runs aligned in order over all runs of both texts; 0 if that can't reach ``threshold``.
+    """Share of the longer text's words that both texts have in aligned runs; 0 if below ``threshold``.
 
     Labelled runs are distinct within a text, so the best alignment is the
-    longest increasing sequence of matched places. Matches outside the band
-    can't be part of an alignment that reaches the threshold.
+    longest ascending sequence of matched places. Places further apart than the
+    words that may differ can't be part of an alignment that reaches the threshold.
     """
     if not len(a) or not len(b):
         return 0.0
-    total = len(a) + len(b)
-    needed = threshold * total / (1 + threshold)
+    words = max(len(a), len(b)) + WORDS - 1
+    needed = threshold * words - 1e-9
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(in_a - in_b) <= total - 2 * needed + 1
-    if near.sum() < needed - 1e-9:
+    near = np.abs(in_a - in_b) <= words - needed
+    order = np.argsort(in_a[near])
+    in_a, in_b = in_a[near][order], in_b[near][order]
+    if covered_words(in_a) < needed:
         return 0.0
-    places = in_b[near][np.argsort(in_a[near])]
-    if (np.diff(places) > 0).all():
-        length = len(places)
-    else:
-        ends: list[int] = []
-        for place in places.tolist():
-            at = bisect_left(ends, place)
-            ends[at : at + 1] = [place]
-        length = len(ends)
-    return length / (total - length)
+    if (np.diff(in_b) < 0).any():
+        chosen = _in_order(in_b)
+        in_a, in_b = in_a[chosen], in_b[chosen]
+    covered = min(covered_words(in_a), covered_words(in_b))
+    return covered / words if covered >= needed else 0.0
 
 
 def _parts(batches: Iterator[pd.DataFrame], rows: int = 1_000) -> Iterator[pd.DataFrame]:
@@ -146,6 +164,14 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("class_id"))
 
 
+def _words_of_own(own: str, runs: str) -> F.Column:
+    """How many words lie only in runs that no other text has; ``own`` lists where these start."""
+    edge = F.array(*[F.lit(-i) for i in range(WORDS - 1, 0, -1)]), F.sequence(F.col(runs), F.col(runs) + WORDS - 2)
+    places = F.array_sort(F.concat(edge[0], F.coalesce(own, F.array().cast("array<int>")), edge[1]))
+    ends = F.slice(places, WORDS, F.size(places))
+    return F.size(F.filter(F.zip_with(places, ends, lambda a, b: b - a), lambda gap: gap == WORDS - 1))
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Class of each row of ``docs(doc_id, text)``: doc_id and class_id.
 
@@ -172,23 +198,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         texts.join(candidates, "doc_id", "left_semi").mapInPandas(_list_runs, "doc_id long, sequence array<long>"),
         f"{folder}/sequences",
     )
+    # "common" bounds the words that a text can share with any other candidate.
     own = (
-        sequences.select("doc_id", F.explode("sequence").alias("run"))
+        sequences.select("doc_id", F.posexplode("sequence").alias("place", "run"))
         .groupBy("run")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
         .filter("n = 1")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("own"))
+        .groupBy("first.doc_id")
+        .agg(F.collect_list("first.place").alias("own"))
     )
-    # "common" bounds the runs that a text can share with any other candidate.
-    posted = posted.join(own, "doc_id", "left").select(
-        "key", "doc_id", "runs", (F.col("runs") - F.coalesce("own", F.lit(0))).alias("common")
-    )
-    posted = _stored(posted.filter(F.col("common") >= threshold * F.col("runs")), f"{folder}/bounded")
-
-    def possible(a: str, b: str) -> F.Column:
-        common = F.least(f"{a}.common", f"{b}.common")
-        return common >= threshold * (F.col(f"{a}.runs") + F.col(f"{b}.runs") - common)
+    words = F.col("runs") + WORDS - 1
+    posted = posted.join(own, "doc_id", "left").select("key", "doc_id", words.alias("words"), (words - _words_of_own("own", "runs")).alias("common"))
+    posted = _stored(posted.filter(F.col("common") >= threshold * F.col("words")), f"{folder}/bounded")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) whose texts are similar enough."""
@@ -198,35 +219,32 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         pairs = pairs.distinct().join(left, "a").join(right, "b")
         return _stored(pairs.filter(similarity("left", "right") >= threshold).select("a", "b"), f"{folder}/{name}")
 
-    central = posted.groupBy("key").agg(
-        F.min(F.struct((F.col("runs") - F.col("common")).alias("own"), "runs", "doc_id", "common")).alias("c")
-    )
-    central = central.select("key", "c.*")
-    pairs = posted.alias("x").join(central.alias("y"), "key").filter((F.col("x.doc_id") != F.col("y.doc_id")) & possible("x", "y"))
-    links = linked(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), "central")
-    classes = connected_components(links, f"{folder}/first")
-
-    labelled = posted.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "class_id", F.coalesce("class_id", "doc_id")
-    )
-    split = labelled.groupBy("key").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).filter("lo < hi")
-    labelled = _stored(labelled.join(split.select("key"), "key"), f"{folder}/split")
-    runs = labelled.select("doc_id", "class_id").distinct().join(sequences, "doc_id")
-    runs = runs.select("doc_id", "class_id", F.explode("sequence").alias("run"))
-    runs = _stored(runs.join(runs.groupBy("run").agg(F.count("*").alias("n")), "run"), f"{folder}/runs")
-    rare = runs.filter(F.col("n").between(2, RARE))
-    pairs = rare.alias("x").join(rare.alias("y"), "run").filter(F.col("x.class_id") < F.col("y.class_id"))
-    usual = runs.groupBy("doc_id").agg(F.count_if(F.col("n") > RARE).alias("common"))
-    labelled = labelled.drop("common").join(usual, "doc_id").filter(F.col("common") >= threshold * F.col("runs"))
-    alike = labelled.alias("x").join(labelled.alias("y"), "key").filter(
-        (F.col("x.class_id") < F.col("y.class_id")) & possible("x", "y")
-    )
-    ends = F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
-    more = linked(pairs.select(*ends).unionByName(alike.select(*ends)), "others")
-    if not more.isEmpty():
-        classes = connected_components(links.unionByName(more), f"{folder}/second")
-
-    named = firsts.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    # A round compares as many pairs at most as there are postings in the first one.
+    links: list[DataFrame] = []
+    postings = waiting_now = posted.count()
+    classes = spark.createDataFrame([], "doc_id long, class_id long")
+    waiting = posted.withColumn("class_id", F.col("doc_id"))
+    while waiting_now:
+        step = len(links)
+        sizes = waiting.groupBy("key", "class_id").agg(F.count("*").alias("members"))
+        smallest = Window.partitionBy("key").orderBy("members", F.col("words") - F.col("common"), "words", "doc_id")
+        centres = waiting.join(sizes, ["key", "class_id"]).withColumn("place", F.row_number().over(smallest))
+        centres = _stored(centres.filter(F.col("place") <= postings // waiting_now).select(waiting.columns), f"{folder}/centres-{step}")
+        x, y = waiting.alias("x"), centres.alias("y")
+        possible = F.least("x.common", "y.common") >= threshold * F.greatest("x.words", "y.words")
+        pairs = x.join(y, "key").filter((F.col("x.class_id") != F.col("y.class_id")) & possible)
+        links.append(linked(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), f"links-{step}"))
+        if not links[-1].isEmpty():
+            classes = connected_components(reduce(DataFrame.unionByName, links), f"{folder}/classes-{step}")
+            classes = classes.withColumnRenamed("id", "doc_id")
+        # A centre has met all others of its key; a key is done when one class is left.
+        waiting = waiting.join(centres, ["key", "doc_id"], "left_anti").drop("class_id").join(classes, "doc_id", "left")
+        waiting = waiting.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+        split = waiting.groupBy("key").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).filter("lo < hi")
+        waiting = _stored(waiting.join(split.select("key"), "key"), f"{folder}/waiting-{step}")
+        waiting_now = waiting.count()
+
+    named = firsts.join(classes, "doc_id", "left")
     named = named.select("digest", F.coalesce("class_id", "doc_id").alias("class_id"))
     alone = sketches.filter("runs = 0").select("doc_id", F.col("doc_id").alias("class_id"))
     return worded.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id").unionByName(alone)
