@@ -24,8 +24,9 @@ import xxhash
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from tidemark.llm.corpus import WORD, held_out, shingles, table, text_slices
+from tidemark.llm.corpus import WORD, held_out, mix, shingles, table, text_slices
 
 #: Taken off every count. Above 1, as near copies of a text repeat its chance words.
 DISCOUNT = 2.0
@@ -221,27 +222,66 @@ def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     yield pd.DataFrame({"pair": pair, "left": left, "word": word, "c0": 1 - toxic, "c1": toxic})
 
 
+class _Smallest:
+    """The smallest ``FEW`` left contexts of each word, as 63-bit hashes, repeats left out."""
+
+    FEW = 256
+    ROOM = 2_000_000
+
+    def __init__(self, words: int) -> None:
+        self.limit = np.full(words, np.iinfo(np.int64).max)
+        self.parts = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
+        self.size = 0
+
+    def add(self, word: np.ndarray, left: np.ndarray) -> None:
+        small = left < self.limit[word]
+        self.parts.append((word[small].astype(np.int32), left[small]))
+        self.size += int(small.sum())
+        if self.size > self.ROOM:
+            self.size = 0
+            self.rows()
+
+    def rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Words and left contexts kept so far."""
+        word, left = map(np.concatenate, zip(*self.parts))
+        order = np.lexsort((left, word))
+        word, left = word[order], left[order]
+        new = np.ones(len(word), bool)
+        new[1:] = (word[1:] != word[:-1]) | (left[1:] != left[:-1])
+        word, left = word[new], left[new]
+        place = np.arange(len(word)) - np.searchsorted(word, word)
+        full = place == self.FEW - 1
+        self.limit[word[full]] = left[full]
+        self.parts = [(word[place < self.FEW], left[place < self.FEW])]
+        return self.parts[0]
+
+
 def _left_contexts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     """After how many different words each of ``words`` stands in all documents.
 
-    The last number is that of all other words, taken as one.
+    The last number is that of all other words, taken as one. Up to 255 contexts
+    are counted exactly. Of more, the 256 smallest hashes are kept, and the number
+    follows from how small they are, within about 6 %.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(words)
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = _Hashes()
+    def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, smallest = _Hashes(), _Smallest(len(shipped.value) + 1)
         for batch in batches:
             for part in text_slices(batch["text"]):
                 hashes = np.concatenate([known.of(text) for text in part])
                 left, word = hashes[:-1], hashes[1:]
                 left, word = left[word != 0], _find(shipped.value, word[word != 0])
-                _, at = np.unique(left * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64), return_index=True)
-                yield pd.DataFrame({"word": word[at], "left": left[at].view(np.int64)})
-
-    found = docs.select("text").mapInPandas(pairs, "word int, left long").distinct()
-    found = found.groupBy("word").agg(F.count("*").alias("n")).toPandas()
+                smallest.add(word, (mix(left * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)) >> np.uint64(1)).astype(np.int64))
+        word, left = smallest.rows()
+        yield pd.DataFrame({"word": word, "left": left})
+
+    place = F.row_number().over(Window.partitionBy("word").orderBy("left"))
+    found = docs.select("text").mapInPandas(contexts, "word int, left long").distinct().withColumn("place", place)
+    found = found.filter(F.col("place") <= _Smallest.FEW).groupBy("word").agg(F.count("*").alias("n"), F.max("left").alias("top")).toPandas()
+    n = found["n"].to_numpy(float)
     out = np.zeros(len(words) + 1)
-    out[found["word"].to_numpy(np.int64)] = found["n"]
+    out[found["word"].to_numpy(np.int64)] = np.where(n < _Smallest.FEW, n, (n - 1) / ((found["top"] + 1.0) / 2**63))
     return out
 
 
