@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tidemark.llm import language, quality, toxicity
-from tidemark.llm.corpus import table
+from tidemark.llm.corpus import held_out, table
 
 ODD = [(1, None), (2, ""), (3, " \n"), (4, "x" * 50_000), (4, "x" * 50_000), (5, "1234 !?")]
 
@@ -79,6 +79,28 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert right >= 0.95 * total
 
 
+def test_a_notice_before_every_document_changes_little(spark, sf001):
+    """Made-up notice in one language at the head of all documents, longer than a sampled stretch."""
+    docs = table(spark, sf001, "documents").filter("char_length(text) > 1500")
+    notice = docs.filter("lang = 'en'").orderBy("doc_id").first()["text"][:420]
+    docs = docs.withColumn("text", F.concat(F.lit(notice + " "), "text"))
+    found = language.language_of(language.fit_language(docs), "text")["lang"]
+    right, total = docs.filter(held_out("doc_id")).agg(F.count_if(found == F.col("lang")), F.count("*")).first()
+    assert total > 50 and right >= 0.95 * total
+
+
+def test_texts_in_no_language_are_dropped(spark, sf001):
+    """Made-up random letters, digits and an unknown script among real documents."""
+    rng = random.Random(2)
+    strange = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n)) for n in (300, 3000)]
+    strange += ["".join(rng.choices("0123456789abcdef", k=900)), "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(400))]
+    docs = table(spark, sf001, "documents")
+    added = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(strange)], "doc_id long, text string")
+    kept = language.keep_identified(docs.unionByName(added, allowMissingColumns=True))
+    assert kept.columns == docs.columns
+    assert kept.filter("doc_id < 0").count() == 0 and kept.count() == docs.filter("text is not null").count()
+
+
 def test_languages_of_odd_rows(spark, odd_docs):
     model = language.fit_language(odd_docs.limit(0))
     assert {r[0] for r in odd_docs.select(language.language_of(model, "text")["lang"]).collect()} == {"und"}

@@ -28,6 +28,8 @@ _OWN = 60
 _SHARED = 32
 _STRETCH = 256
 _PHRASE = 1 << 30
+#: Added to a text's letters when its phrases are set against them, so that short texts don't stand out.
+_FEW_LETTERS = 50
 
 
 @cache
@@ -141,6 +143,7 @@ class LanguageModel:
             {
                 "lang": np.where(letters > 0, names, UNDETERMINED),
                 "score": np.where(letters > 0, 1 / weight.sum(axis=1), 0.0),
+                "rate": counts.min(axis=1) / (letters + _FEW_LETTERS),
             }
         )
 
@@ -150,19 +153,26 @@ def fit_language(
 ) -> LanguageModel:
     """Learn from ``docs(doc_id, text, lang)``, held-out ids left out.
 
-    The sample of a language is the start of at most ``documents_per_language``
-    documents, chosen uniformly, of ``chars_per_document`` characters each: its
-    automaton grows with the sample and not with the corpus.
+    The sample of a language holds at most ``documents_per_language`` documents,
+    chosen uniformly, and of each ``chars_per_document`` characters from a place
+    chosen by hash in its whole text. Equal stretches count once. So its automaton
+    grows with the sample and not with the corpus, and a notice at the head of
+    every document doesn't fill it.
     """
+    after = F.greatest(F.char_length("text") - chars_per_document, F.lit(0)) + 1
+    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit("stretch")), after).cast("int")
     usable = docs.filter(
         ~held_out("doc_id") & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    ).select("doc_id", "lang", F.substring("text", 1, chars_per_document).alias("text"))
+    ).select("doc_id", "lang", F.substring("text", start, F.lit(chars_per_document)).alias("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    rows = usable.withColumn("place", place).filter(F.col("place") <= documents_per_language)
-    samples: dict[str, list[np.ndarray]] = {}
+    rows = usable.withColumn("place", place).filter(F.col("place") <= 2 * documents_per_language)
+    samples: dict[str, dict[str, None]] = {}
     for row in rows.orderBy("lang", "place").collect():
-        samples.setdefault(row["lang"], []).append(_code_points(row["text"] + " "))
-    joined = {lang: np.concatenate(parts) for lang, parts in samples.items()}
+        samples.setdefault(row["lang"], {})[row["text"]] = None
+    joined = {
+        lang: np.concatenate([_code_points(text + " ") for text in list(texts)[:documents_per_language]])
+        for lang, texts in samples.items()
+    }
     symbols = _symbol_table(np.concatenate([np.zeros(0, np.uint32), *joined.values()]))
     width = max(int(symbols.max()), _FOREIGN) + 1
     if not joined:
@@ -180,18 +190,18 @@ def fit_language(
 
 
 def language_of(model: LanguageModel, text: str | Column) -> Column:
-    """Struct (lang, score): the language that parses a text into fewest phrases.
+    """Struct (lang, score, rate): the language that parses a text into fewest phrases.
 
-    A null text or one without letters is ``und`` with score 0; ties go to the
-    language that sorts first.
+    ``rate`` is the number of these by letter. A null text or one without letters
+    is ``und`` with score 0; ties go to the language that sorts first.
     """
     shipped = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, rate double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shipped.value.predict(part) for part in text_slices(batch)]
-            yield pd.concat(found, ignore_index=True) if found else pd.DataFrame({"lang": [], "score": []})
+            yield pd.concat(found, ignore_index=True) if found else pd.DataFrame({"lang": [], "score": [], "rate": []})
 
     return predict(text)
 
@@ -205,7 +215,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents written in a language: those without a letter go."""
-    found = language_of(fit_language(docs), "text")
-    return docs.filter(found["lang"] != UNDETERMINED)
+def keep_identified(docs: DataFrame, judged: int = 2_000, margin: float = 1.25) -> DataFrame:
+    """The documents of ``docs(doc_id, text, lang)`` that are written in a learned language.
+
+    Documents without a letter go, and so do those that need more phrases for
+    their letters than texts of any learned language: over ``margin`` times as many
+    as the worst of ``judged`` labelled documents, chosen uniformly. Random letters,
+    encoded data and other languages are told by that. Without labelled documents,
+    letters are all that counts.
+    """
+    model = fit_language(docs)
+    labelled = docs.filter(~held_out("doc_id") & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit("judged")), "doc_id").limit(judged)
+    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
+    worst = known.select(language_of(model, "text")["rate"].alias("rate")).agg(F.max("rate")).first()[0]
+    found = language_of(model, "text")
+    fluent = F.lit(True) if worst is None else found["rate"] <= margin * worst
+    return docs.filter((found["lang"] != UNDETERMINED) & fluent)
