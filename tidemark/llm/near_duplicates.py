@@ -132,7 +132,8 @@ def _list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     known = WordHashes()
     for batch in _parts(batches):
         runs = [labelled_runs(text, known).view(np.int64) for text in batch["text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "sequence": runs})
+        short = [sequence.astype(np.int32) for sequence in runs]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "sequence": runs, "short": short})
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -195,7 +196,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 
     candidates = posted.select("doc_id").distinct()
     sequences = _stored(
-        texts.join(candidates, "doc_id", "left_semi").mapInPandas(_list_runs, "doc_id long, sequence array<long>"),
+        texts.join(candidates, "doc_id", "left_semi").mapInPandas(_list_runs, "doc_id long, sequence array<long>, short array<int>"),
         f"{folder}/sequences",
     )
     # "common" bounds the words that a text can share with any other candidate.
@@ -213,8 +214,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) whose texts are similar enough."""
-        left = sequences.select(F.col("doc_id").alias("a"), F.col("sequence").alias("left"))
-        right = sequences.select(F.col("doc_id").alias("b"), F.col("sequence").alias("right"))
+        left = sequences.select(F.col("doc_id").alias("a"), F.col("short").alias("left"))
+        right = sequences.select(F.col("doc_id").alias("b"), F.col("short").alias("right"))
         similarity = F.arrow_udf(lambda x, y: _similarities(x, y, threshold), DoubleType())
         pairs = pairs.distinct().join(left, "a").join(right, "b")
         return _stored(pairs.filter(similarity("left", "right") >= threshold).select("a", "b"), f"{folder}/{name}")
@@ -233,12 +234,21 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         x, y = waiting.alias("x"), centres.alias("y")
         possible = F.least("x.common", "y.common") >= threshold * F.greatest("x.words", "y.words")
         pairs = x.join(y, "key").filter((F.col("x.class_id") != F.col("y.class_id")) & possible)
-        links.append(linked(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), f"links-{step}"))
+        if step:
+            pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+        else:
+            # Most copies are linked by one comparison, which saves those with the centres of their other sketches.
+            nearest = F.min(F.struct(F.col("y.words") - F.col("y.common"), "y.doc_id")).alias("c")
+            pairs = pairs.groupBy(F.col("x.doc_id").alias("a")).agg(nearest).select("a", F.col("c.doc_id").alias("b"))
+        links.append(linked(pairs, f"links-{step}"))
         if not links[-1].isEmpty():
             classes = connected_components(reduce(DataFrame.unionByName, links), f"{folder}/classes-{step}")
             classes = classes.withColumnRenamed("id", "doc_id")
-        # A centre has met all others of its key; a key is done when one class is left.
-        waiting = waiting.join(centres, ["key", "doc_id"], "left_anti").drop("class_id").join(classes, "doc_id", "left")
+        if step:
+            # These centres have met all others of their keys.
+            waiting = waiting.join(centres, ["key", "doc_id"], "left_anti")
+        # A key is done when one class is left.
+        waiting = waiting.drop("class_id").join(classes, "doc_id", "left")
         waiting = waiting.withColumn("class_id", F.coalesce("class_id", "doc_id"))
         split = waiting.groupBy("key").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).filter("lo < hi")
         waiting = _stored(waiting.join(split.select("key"), "key"), f"{folder}/waiting-{step}")

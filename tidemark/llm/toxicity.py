@@ -225,8 +225,8 @@ def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 class _Smallest:
     """The smallest ``FEW`` left contexts of each word, as 63-bit hashes, repeats left out."""
 
-    FEW = 256
-    ROOM = 2_000_000
+    FEW = 128
+    ROOM = 500_000
 
     def __init__(self, words: int) -> None:
         self.limit = np.full(words, np.iinfo(np.int64).max)
@@ -259,9 +259,9 @@ class _Smallest:
 def _left_contexts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     """After how many different words each of ``words`` stands in all documents.
 
-    The last number is that of all other words, taken as one. Up to 255 contexts
-    are counted exactly. Of more, the 256 smallest hashes are kept, and the number
-    follows from how small they are, within about 6 %.
+    The last number is that of all other words, taken as one. Up to 127 contexts
+    are counted exactly. Of more, the 128 smallest hashes are kept, and the number
+    follows from how small they are, within about 9 %.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(words)
 
@@ -276,9 +276,9 @@ def _left_contexts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
         word, left = smallest.rows()
         yield pd.DataFrame({"word": word, "left": left})
 
-    place = F.row_number().over(Window.partitionBy("word").orderBy("left"))
-    found = docs.select("text").mapInPandas(contexts, "word int, left long").distinct().withColumn("place", place)
-    found = found.filter(F.col("place") <= _Smallest.FEW).groupBy("word").agg(F.count("*").alias("n"), F.max("left").alias("top")).toPandas()
+    place = F.dense_rank().over(Window.partitionBy("word").orderBy("left"))
+    found = docs.select("text").mapInPandas(contexts, "word int, left long").withColumn("place", place)
+    found = found.filter(F.col("place") <= _Smallest.FEW).groupBy("word").agg(F.max("place").alias("n"), F.max("left").alias("top")).toPandas()
     n = found["n"].to_numpy(float)
     out = np.zeros(len(words) + 1)
     out[found["word"].to_numpy(np.int64)] = np.where(n < _Smallest.FEW, n, (n - 1) / ((found["top"] + 1.0) / 2**63))
