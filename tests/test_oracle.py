@@ -56,6 +56,7 @@ CASES = [
     (insights.sentiment_spikes, insights.SENTIMENT_SPIKES_SQL),
     (insights.model_label_accuracy, insights.MODEL_LABEL_ACCURACY_SQL),
     (insights.word_sentiment, insights.WORD_SENTIMENT_SQL),
+    (insights.explain_missing_posts, insights.EXPLAIN_MISSING_POSTS_SQL),
     (upkeep.purge_deleted_authors, upkeep.PURGE_DELETED_AUTHORS_SQL),
     (scoring.polarity_subjectivity, scoring.POLARITY_SUBJECTIVITY_SQL),
 ]

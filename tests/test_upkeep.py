@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import feed as feed_ops
 from tidemark.plans import feed
 from tidemark.plans import posts as post_plans
-from tidemark.plans import upkeep
+from tidemark.plans import scoring, upkeep
 from tidemark.schemas import METRICS
 from tidemark.sources import fs, store
 from tidemark.sources.tables import read_table, work_dir
@@ -67,3 +67,18 @@ def test_removed_posts_do_not_return_from_recorded_batches(spark, sf001, scratch
     ]
     (old_scores,) = [path for path in purged.leftovers if path.startswith(scores)]
     assert spark.read.parquet(old_scores).join(gone, "id", "left_semi").count() == purged.scores
+
+
+def test_a_week_without_posts_gives_no_buckets(spark, sf001, scratch):
+    submissions = read_table(spark, sf001, "submissions").limit(0)
+    paths = [f"{scratch}/{name}" for name in ("posts", "store", "cleaned", "buckets")]
+    assert upkeep.weekly_job(spark, submissions, upkeep.AS_OF, *paths, None, None, None).count() == 0
+
+
+def test_without_labels_posts_still_get_lexicon_scores(spark, sf001, scratch):
+    for name in ("submissions", "lexicon", "modifiers"):
+        read_table(spark, sf001, name).write.parquet(f"{scratch}/{name}.parquet")
+    read_table(spark, sf001, "post_labels").limit(0).write.parquet(f"{scratch}/post_labels.parquet")
+    scores = scoring.score_posts(spark, scratch)
+    assert scores.count() == post_plans.post_text(spark, sf001).count()
+    assert scores.where("flair is not null or tb_polarity is null or vader_compound is null").count() == 0

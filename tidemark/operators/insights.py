@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark.functions.text import WORD_CHAR
 from tidemark.functions.time import epoch_seconds, floor_time
+from tidemark.operators.scores import earliest_by_timestamp, with_nan_as_null
 from tidemark.operators.timeseries import HOUR
-from tidemark.schemas import HEADLINE
+from tidemark.schemas import HEADLINE, METRICS
 
 # Differences that small come from the order in which scores are added up.
 _NOISE = 1e-9
@@ -78,3 +81,27 @@ def word_sentiment(posts: DataFrame) -> DataFrame:
         .join(F.broadcast(overall))
         .select("word", "n_posts", "flair_mean", (F.col("flair_mean") - F.col("overall")).alias("lift"))
     )
+
+
+def missing_posts(posts: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each publish date, how many posts the cleaned report shows whole, in part or not at all.
+
+    ``posts`` has one row per post: id, publish_date and ``has_text``. A post is
+    complete if a row of the cleaned report comes from it and has all metrics, and
+    partial if that row lacks some. It is hidden if another post of its second was
+    kept. Posts without scores have no text, or they wait for their first run.
+    """
+    whole = reduce(lambda a, b: a & b, [F.col(m).isNotNull() for m in METRICS])
+    shown = earliest_by_timestamp(with_nan_as_null(runs)).groupBy("id").agg(F.bool_or(whole).alias("whole"))
+    scored = runs.select("id", F.lit(True).alias("scored")).distinct().join(shown, "id", "left")
+    state = (
+        F.when(F.col("whole"), "complete")
+        .when(F.col("whole").isNotNull(), "partial")
+        .when(F.col("scored"), "hidden")
+        .when(F.col("has_text"), "waiting")
+        .otherwise("no_text")
+    )
+    states = posts.join(scored, "id", "left").select(F.to_date("publish_date").alias("date"), state.alias("state"))
+    classes = ("complete", "partial", "hidden", "no_text", "waiting")
+    counts = [F.count_if(F.col("state") == name).alias(f"n_{name}") for name in classes]
+    return states.groupBy("date").agg(F.count("*").alias("n_posts"), *counts)

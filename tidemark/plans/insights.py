@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.text import compose_text
 from tidemark.operators import insights as ops
 from tidemark.operators import scores as score_ops
 from tidemark.operators.classifier import majority_labels
+from tidemark.operators.posts import publish_date
 from tidemark.plans.community import scored_posts
-from tidemark.plans.posts import LATEST_SNAPSHOT_SQL, latest_posts
-from tidemark.plans.score_store import FIRST_RUN_PER_POST_SQL
+from tidemark.plans.posts import LATEST_SNAPSHOT_SQL, NORMALIZE_POSTS_SQL, POST_TEXT_SQL, latest_posts
+from tidemark.plans.score_store import FIRST_RUN_PER_POST_SQL, SCORES_WITHOUT_NAN_SQL
 from tidemark.sources.tables import read_table
 
 
@@ -28,6 +31,15 @@ def word_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.word_sentiment(latest_posts(spark, data_dir).select("id", "title", "selftext").join(scores, "id"))
 
 
+def explain_missing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why collected posts are missing from the cleaned report, by publish date."""
+    text = compose_text("title", "selftext")
+    posts = latest_posts(spark, data_dir).select(
+        "id", publish_date().alias("publish_date"), F.coalesce(F.length(text) > 0, F.lit(False)).alias("has_text")
+    )
+    return ops.missing_posts(posts, read_table(spark, data_dir, "score_runs"))
+
+
 # ---------------------------------------------------------------- SQL statements
 # What the queries above return, over the tables registered as views under
 # their names; tests compare them with DuckDB.
@@ -72,3 +84,20 @@ words AS (
 SELECT word, count(*) AS n_posts, avg(flair) AS flair_mean, avg(flair) - (SELECT avg(flair) FROM posts) AS lift
 FROM words GROUP BY word
 """
+
+EXPLAIN_MISSING_POSTS_SQL = f"""
+WITH kept AS (
+  SELECT id, flair + tb_polarity + tb_subjectivity + vader_pos + vader_neg + vader_neu + vader_compound IS NOT NULL AS whole
+  FROM ({SCORES_WITHOUT_NAN_SQL}) QUALIFY row_number() OVER (PARTITION BY timestamp ORDER BY run_seq, id) = 1),
+states AS (
+  SELECT CAST(publish_date AS DATE) AS date, CASE
+    WHEN id IN (SELECT id FROM kept WHERE whole) THEN 'complete'
+    WHEN id IN (SELECT id FROM kept) THEN 'partial'
+    WHEN id IN (SELECT id FROM score_runs) THEN 'hidden'
+    WHEN id IN (SELECT id FROM ({POST_TEXT_SQL})) THEN 'waiting' ELSE 'no_text' END AS state
+  FROM ({NORMALIZE_POSTS_SQL}))
+SELECT date, count(*) AS n_posts, count(*) FILTER (state = 'complete') AS n_complete,
+       count(*) FILTER (state = 'partial') AS n_partial, count(*) FILTER (state = 'hidden') AS n_hidden,
+       count(*) FILTER (state = 'no_text') AS n_no_text, count(*) FILTER (state = 'waiting') AS n_waiting
+FROM states GROUP BY date
+"""
