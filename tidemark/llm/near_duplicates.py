@@ -35,6 +35,8 @@ from tidemark.sources.tables import fresh_dir
 WORDS = 5
 SKETCHES = 16
 PICKED = 3
+#: Pairs compared in one round, by posting.
+PAIRS = 4
 _SALTS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -220,17 +222,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         pairs = pairs.distinct().join(left, "a").join(right, "b")
         return _stored(pairs.filter(similarity("left", "right") >= threshold).select("a", "b"), f"{folder}/{name}")
 
-    # A round compares as many pairs at most as there are postings in the first one.
+    # A round compares at most PAIRS pairs for each posting of the first one; fewer postings get more centres.
     links: list[DataFrame] = []
     postings = waiting_now = posted.count()
     classes = spark.createDataFrame([], "doc_id long, class_id long")
     waiting = posted.withColumn("class_id", F.col("doc_id"))
     while waiting_now:
         step = len(links)
+        centred = PAIRS * postings // waiting_now if step else 1
         sizes = waiting.groupBy("key", "class_id").agg(F.count("*").alias("members"))
         smallest = Window.partitionBy("key").orderBy("members", F.col("words") - F.col("common"), "words", "doc_id")
         centres = waiting.join(sizes, ["key", "class_id"]).withColumn("place", F.row_number().over(smallest))
-        centres = _stored(centres.filter(F.col("place") <= postings // waiting_now).select(waiting.columns), f"{folder}/centres-{step}")
+        centres = _stored(centres.filter(F.col("place") <= centred).select(waiting.columns), f"{folder}/centres-{step}")
         x, y = waiting.alias("x"), centres.alias("y")
         possible = F.least("x.common", "y.common") >= threshold * F.greatest("x.words", "y.words")
         pairs = x.join(y, "key").filter((F.col("x.class_id") != F.col("y.class_id")) & possible)
