@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import clean_selftext, compose_text, contains_word
@@ -57,17 +57,19 @@ def filter_community(posts: DataFrame, community: str) -> DataFrame:
     return posts.where(F.lower("subreddit") == F.lit(community.lower()))
 
 
-def search_posts(posts: DataFrame, terms=()) -> DataFrame:
-    """Posts whose title or body holds every term as a whole word, ignoring case.
+def holds_terms(terms=()) -> Column:
+    """True where title or body holds every term as a whole word, ignoring case.
 
     Words are maximal runs of Unicode letters, numbers and apostrophes. Terms may
-    be met in different fields. No terms keeps every post.
+    be met in different fields. Always true without terms.
     """
-    terms = [t for t in terms if t]
-    if not terms:
-        return posts
-    hits = [contains_word("title", t) | contains_word("selftext", t) for t in terms]
-    return posts.where(reduce(lambda a, b: a & b, hits))
+    hits = [contains_word("title", t) | contains_word("selftext", t) for t in terms if t]
+    return reduce(lambda a, b: a & b, hits, F.lit(True))
+
+
+def search_posts(posts: DataFrame, terms=()) -> DataFrame:
+    """Posts that hold every term (see :func:`holds_terms`)."""
+    return posts.where(holds_terms(terms))
 
 
 def filter_window(posts: DataFrame, start, end, time_col: str = "publish_date") -> DataFrame:

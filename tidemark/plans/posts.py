@@ -27,6 +27,10 @@ WINDOW_END = dt.datetime(2025, 4, 29, 23, 59, 59)
 LIMIT = 1000
 SEARCH_TERMS = ("really", "great")
 
+WEEK = dt.timedelta(days=7)
+# Posts of a listing whose ids are sent to every task, a few megabytes at most.
+SMALL_LISTING = 100_000
+
 
 @dataclass
 class Collection:
@@ -43,8 +47,23 @@ def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_snapshot(read_table(spark, data_dir, "submissions"))
 
 
-def candidates(latest: DataFrame, community: str, terms=()) -> DataFrame:
-    return ops.search_posts(ops.filter_community(latest, community), terms)
+def listing(submissions: DataFrame, community: str, terms=()) -> DataFrame:
+    """The community's posts that hold all terms, by their latest snapshots: ids and times, no text.
+
+    Terms are looked up while the dumps are scanned, so no text is shuffled.
+    """
+    found = ops.holds_terms(terms).alias("found")
+    latest = ops.latest_snapshot(submissions.select("id", "retrieved_utc", "subreddit", "created_utc", found))
+    return ops.filter_community(latest, community).where("found").select("id", "retrieved_utc", "created_utc")
+
+
+def fetch(submissions: DataFrame, listed: DataFrame, limit: int | None) -> DataFrame:
+    """The whole snapshots of listed posts, at most ``limit``; only these are shuffled."""
+    keys = listed.select("id", "retrieved_utc")
+    if limit is not None and limit <= SMALL_LISTING:
+        keys = F.broadcast(keys)
+    same = submissions["id"].eqNullSafe(keys["id"]) & submissions["retrieved_utc"].eqNullSafe(keys["retrieved_utc"])
+    return ops.latest_snapshot(submissions.join(keys, same, "left_semi"))
 
 
 def scanned_bounds(cands: DataFrame, start, limit: int | None) -> DataFrame:
@@ -80,25 +99,28 @@ def collect_job(
     spark: SparkSession,
     submissions: DataFrame,
     output_path: str,
-    community: str = COMMUNITY,
-    start=WINDOW_START,
-    end=WINDOW_END,
+    community: str,
+    start: dt.datetime | dt.date | None = None,
+    end: dt.datetime | dt.date | None = None,
     terms=(),
     limit: int | None = LIMIT,
 ) -> Collection:
     """Collect one community's newest posts inside a window into the posts table.
 
+    The window ends now (UTC) and starts seven days before its end, unless given.
     The cap applies before the window filter, as the collector's listing does, so
     an old window can come back empty. The table is written as Parquet,
     replacing earlier output; nothing is written when no post is kept.
     """
-    latest = ops.latest_snapshot(submissions)
-    cands = candidates(latest, community, terms)
-    top = ops.newest(cands, limit)
-    kept = ops.filter_window(ops.normalize_posts(top), start, end)
-    wrote = not kept.isEmpty()
+    end = end or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    start = start or end - WEEK
+    cands = listing(submissions, community, terms)
+    top = ops.newest(cands, limit).withColumn("publish_date", ops.publish_date())
+    listed = ops.filter_window(top, start, end)
+    wrote = not listed.isEmpty()
     if wrote:
-        kept.write.mode("overwrite").parquet(output_path)
+        kept = ops.normalize_posts(fetch(submissions, listed, limit))
+        kept.orderBy(*ops.newest_first()).write.mode("overwrite").parquet(output_path)
         posts = spark.read.schema(POSTS).parquet(output_path)
     else:
         posts = spark.createDataFrame([], POSTS)
@@ -108,18 +130,21 @@ def collect_job(
 # ---------------------------------------------------------------- report queries
 
 
+def _collection(spark: SparkSession, data_dir: str, name: str) -> Collection:
+    out = fresh_dir(spark, name, "posts")
+    return collect_job(spark, read_table(spark, data_dir, "submissions"), out, COMMUNITY, WINDOW_START, WINDOW_END)
+
+
 def collect_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "collect_posts", "posts")
-    return collect_job(spark, read_table(spark, data_dir, "submissions"), out).posts
+    return _collection(spark, data_dir, "collect_posts").posts
 
 
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "collection_summary", "posts")
-    return collect_job(spark, read_table(spark, data_dir, "submissions"), out).summary
+    return _collection(spark, data_dir, "collection_summary").summary
 
 
 def scanned_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    cands = candidates(latest_posts(spark, data_dir), COMMUNITY)
+    cands = listing(read_table(spark, data_dir, "submissions"), COMMUNITY)
     return scanned_bounds(cands, WINDOW_START, LIMIT)
 
 

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from tidemark.operators import posts as post_ops
 from tidemark.plans import posts as post_plans
 from tidemark.plans.feed import folded_batches, without_posts
-from tidemark.plans.posts import LATEST_SNAPSHOT_SQL
+from tidemark.plans.posts import LATEST_SNAPSHOT_SQL, WEEK
 from tidemark.plans.score_store import clean_and_bucketize_runs, refuse_same_paths
 from tidemark.plans.scoring import score_posts_job, sentiment_report_job, train_classifier
 from tidemark.schemas import METRICS, POSTS, SCORE_RUNS
 from tidemark.sources import fs, store, versioned
 from tidemark.sources.tables import fresh_dir, read_table
 
-WEEK = dt.timedelta(days=7)
 AS_OF = dt.datetime(2025, 4, 30)
 
 

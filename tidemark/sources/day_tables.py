@@ -31,9 +31,13 @@ def new_version() -> str:
     return f"v{uuid.uuid4().hex}"
 
 
-def write_version(root: str, table: str, version: str, rows: DataFrame) -> None:
-    """Write ``rows`` with their ``day`` as one table's part of a version that is not visible yet."""
-    rows.hint("rebalance", "day").write.partitionBy("day").parquet(f"{root.rstrip('/')}/{table}/version={version}")
+def write_version(root: str, table: str, version: str, rows: DataFrame, order: Iterable[str] = ()) -> None:
+    """Write ``rows`` with their ``day`` as one table's part of a version that is not visible yet.
+
+    Each file is sorted by the columns of ``order``, so that filters on them skip most of it.
+    """
+    rows = rows.hint("rebalance", "day").sortWithinPartitions("day", *order)
+    rows.write.partitionBy("day").parquet(f"{root.rstrip('/')}/{table}/version={version}")
 
 
 def read_version(spark: SparkSession, root: str, table: str, schema: T.StructType, version: str) -> DataFrame:
