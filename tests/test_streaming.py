@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from compare import diff, duck
 from tidemark.operators import feed as feed_ops
 from tidemark.plans.dashboard import EMOTION_COUNTS_SQL
-from tidemark.plans.feed import UPSERT_POSTS_SQL, fold_log, read_posts_view
+from tidemark.plans.feed import COMMUNITY_VOLUME_SQL, UPSERT_POSTS_SQL, fold_log, read_posts_view
 from tidemark.plans.score_store import BUCKET_MEAN_COUNT_SQL
 from tidemark.schemas import SCORE_RUNS
+from tidemark.sources import versioned
 from tidemark.sources.tables import read_table
 from tidemark.streaming import feed as feed_stream
 from tidemark.streaming import scores as score_stream
@@ -102,3 +103,13 @@ def test_a_second_checkpoint_adds_its_lines(spark, sf001, scratch):
         ).awaitTermination()
     read = feed_stream.read_accepted(spark, f"{scratch}/accepted").count()
     assert read + feed_stream.read_quarantine(spark, f"{scratch}/quarantine").count() == 40
+
+
+def test_volume_is_published_in_whole_versions(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    out = f"{scratch}/volume"
+    assert feed_stream.read_community_volume(spark, out).count() == 0
+    land(read_table(spark, data_dir, "feed_lines"), f"{scratch}/landing", feed_stream.KEPT_VERSIONS + 2)
+    run(feed_stream.start_community_volume(spark, f"{scratch}/landing", out, f"{scratch}/ck", max_files_per_trigger=1))
+    assert diff(feed_stream.read_community_volume(spark, out), duck(data_dir), COMMUNITY_VOLUME_SQL) is None
+    assert len(versioned.superseded(spark, out)) == feed_stream.KEPT_VERSIONS - 1

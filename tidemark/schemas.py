@@ -64,6 +64,8 @@ RAW_POST = _struct(
 
 SUBMISSIONS = T.StructType(RAW_POST.fields + [T.StructField("retrieved_utc", _D, True)])
 
+COMMUNITY_VOLUME = _struct(("community", _S), ("day", T.DateType()), ("n_posts", _L))
+
 FEED_LINES = _struct(
     ("line_id", _L), ("source_file", _S), ("received_at", _TS), ("line", _S)
 )

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators import feed as ops
 from tidemark.operators.posts import publish_date
 from tidemark.plans.feed import fold_log, log_batch, upsert_job
-from tidemark.schemas import FEED_LINES, FEED_POSTS, QUARANTINE
+from tidemark.schemas import COMMUNITY_VOLUME, FEED_LINES, FEED_POSTS, QUARANTINE
 from tidemark.sources import fs, versioned
 
+KEPT_VERSIONS = 5
+
 
 def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed lines landing as Parquet files in ``landing_dir``, read with the declared schema."""
@@ -126,6 +128,12 @@ def community_volume(lines: DataFrame) -> DataFrame:
     return keyed.groupBy("community", "day").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
+def read_community_volume(spark: SparkSession, result_dir: str) -> DataFrame:
+    """Distinct posts per community and day as published last; no rows before the first batch."""
+    volume = versioned.read_current(spark, result_dir, COMMUNITY_VOLUME)
+    return spark.createDataFrame([], COMMUNITY_VOLUME) if volume is None else volume
+
+
 def start_community_volume(
     spark: SparkSession,
     landing_dir: str,
@@ -135,10 +143,17 @@ def start_community_volume(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Maintain the community volume table at ``result_dir``, rewritten whole each batch."""
+    """Maintain the community volume table at ``result_dir``; read it with :func:`read_community_volume`.
+
+    Each batch publishes the whole table as its next version. Of the versions that
+    this run has made, the latest few stay for readers that still use them.
+    """
+    made: list[str] = []
 
     def write_batch(counts: DataFrame, batch_id: int) -> None:
-        counts.write.mode("overwrite").parquet(result_dir)
+        made.append(versioned.commit(spark, result_dir, counts))
+        if len(made) > KEPT_VERSIONS:
+            fs.remove(spark, made.pop(0))
 
     writer = (
         community_volume(feed_stream(spark, landing_dir, max_files_per_trigger))
