@@ -101,6 +101,21 @@ def test_texts_in_no_language_are_dropped(spark, sf001):
     assert kept.filter("doc_id < 0").count() == 0 and kept.count() == docs.filter("text is not null").count()
 
 
+def test_words_of_all_documents_are_learned(spark):
+    """Made-up languages of 3,000 words, which no hundred documents hold all of."""
+    letters = {"aa": "abcdefgh", "bb": "efghijkl"}
+    rng = random.Random(3)
+    words = {lang: ["".join(rng.choices(own, k=6)) for _ in range(3_000)] for lang, own in letters.items()}
+    rows = [(i, " ".join(rng.choices(words[lang], k=20)), lang) for i in range(2_000) for lang in letters]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = docs.withColumn("doc_id", F.monotonically_increasing_id())
+    model = language.fit_language(docs)
+    texts = [" ".join(listed) for listed in words.values()]
+    assert list(model.predict(texts)["lang"]) == list(letters)
+    # A known word is one phrase.
+    assert model.phrases(texts)[0].min(axis=1).max() <= 1.1 * 3_000
+
+
 def test_languages_of_odd_rows(spark, odd_docs):
     model = language.fit_language(odd_docs.limit(0))
     assert {r[0] for r in odd_docs.select(language.language_of(model, "text")["lang"]).collect()} == {"und"}

@@ -1,8 +1,8 @@
 """Language identification by cross-parsing against suffix automata.
 
-Each language has a sample text and the automaton of all its substrings. A text
-is cut greedily into the longest phrases that occur in a sample; the language
-whose sample needs the fewest phrases per letter wins. Missing transitions are
+Each language has a word list, the words that most of its documents hold, and the
+automaton of all substrings of that list. A text is cut greedily into the longest
+phrases that occur in a list; the language that needs the fewest phrases wins. Missing transitions are
 filled in as "end the phrase and start again", which makes the parse one table
 lookup per character, done for many stretches of text at a time.
 """
@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from tidemark.llm.corpus import held_out, table, text_slices
 
 UNDETERMINED = "und"
-#: Symbols that stand for no letter, for the end of a stretch and for letters in no sample.
+#: Symbols that stand for no letter, for the end of a stretch and for letters in no word list.
 _GAP, _PAD, _FOREIGN = range(3)
 _OWN = 60
 _SHARED = 32
@@ -30,6 +30,8 @@ _STRETCH = 256
 _PHRASE = 1 << 30
 #: Added to a text's letters when its phrases are set against them, so that short texts don't stand out.
 _FEW_LETTERS = 50
+#: Letters that belong together: two Chinese characters or kana, or up to 24 letters of another script.
+_WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]{1,2}|[\p{L}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]{1,24}"
 
 
 @cache
@@ -148,31 +150,23 @@ class LanguageModel:
         )
 
 
-def fit_language(
-    docs: DataFrame, documents_per_language: int = 100, chars_per_document: int = 400
-) -> LanguageModel:
-    """Learn from ``docs(doc_id, text, lang)``, held-out ids left out.
+def fit_language(docs: DataFrame, words_per_language: int = 6_000) -> LanguageModel:
+    """Learn from all texts of ``docs(doc_id, text, lang)``, held-out ids left out.
 
-    The sample of a language holds at most ``documents_per_language`` documents,
-    chosen uniformly, and of each ``chars_per_document`` characters from a place
-    chosen by hash in its whole text. Equal stretches count once. So its automaton
-    grows with the sample and not with the corpus, and a notice at the head of
-    every document doesn't fill it.
+    Every word of every text is counted, once per document. A language's list holds
+    the ``words_per_language`` words that are in most of its documents, so its
+    automaton doesn't grow with the corpus. Longer runs of letters count as several
+    words, and so do texts in scripts without spaces.
     """
-    after = F.greatest(F.char_length("text") - chars_per_document, F.lit(0)) + 1
-    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit("stretch")), after).cast("int")
-    usable = docs.filter(
-        ~held_out("doc_id") & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    ).select("doc_id", "lang", F.substring("text", start, F.lit(chars_per_document)).alias("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    rows = usable.withColumn("place", place).filter(F.col("place") <= 2 * documents_per_language)
-    samples: dict[str, dict[str, None]] = {}
+    usable = docs.filter(~held_out("doc_id") & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
+    counts = usable.select("lang", F.explode(found).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    rows = counts.withColumn("place", place).filter(F.col("place") <= words_per_language)
+    words: dict[str, list[str]] = {}
     for row in rows.orderBy("lang", "place").collect():
-        samples.setdefault(row["lang"], {})[row["text"]] = None
-    joined = {
-        lang: np.concatenate([_code_points(text + " ") for text in list(texts)[:documents_per_language]])
-        for lang, texts in samples.items()
-    }
+        words.setdefault(row["lang"], []).append(row["word"])
+    joined = {lang: _code_points(" ".join(["", *listed, ""])) for lang, listed in words.items()}
     symbols = _symbol_table(np.concatenate([np.zeros(0, np.uint32), *joined.values()]))
     width = max(int(symbols.max()), _FOREIGN) + 1
     if not joined:
@@ -184,7 +178,7 @@ def fit_language(
         tables.append(_parse_table(_suffix_automaton(_symbols(points, symbols).tolist()), size, width))
         size += len(tables[-1])
     if size >= _PHRASE:
-        raise ValueError("the language samples are too large; lower documents_per_language")
+        raise ValueError("the word lists are too large; lower words_per_language")
     bits = float(np.log2(max(map(len, joined.values()))))
     return LanguageModel(list(joined), symbols, np.array(roots, np.int32), np.concatenate(tables), bits)
 
@@ -215,20 +209,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, judged: int = 2_000, margin: float = 1.25) -> DataFrame:
+def keep_identified(docs: DataFrame, share: float = 0.9995, margin: float = 1.25) -> DataFrame:
     """The documents of ``docs(doc_id, text, lang)`` that are written in a learned language.
 
     Documents without a letter go, and so do those that need more phrases for
     their letters than texts of any learned language: over ``margin`` times as many
-    as the worst of ``judged`` labelled documents, chosen uniformly. Random letters,
-    encoded data and other languages are told by that. Without labelled documents,
-    letters are all that counts.
+    as ``share`` of all labelled documents keep to. Random letters, encoded data and
+    other languages are told by that. Without labelled documents, letters are all
+    that counts.
     """
-    model = fit_language(docs)
+    found = language_of(fit_language(docs), "text")
     labelled = docs.filter(~held_out("doc_id") & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit("judged")), "doc_id").limit(judged)
-    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    worst = known.select(language_of(model, "text")["rate"].alias("rate")).agg(F.max("rate")).first()[0]
-    found = language_of(model, "text")
-    fluent = F.lit(True) if worst is None else found["rate"] <= margin * worst
+    rates = labelled.select(F.round(found["rate"], 3).alias("rate"))
+    usual = rates.agg(F.percentile("rate", share)).first()[0]
+    fluent = F.lit(True) if usual is None else found["rate"] <= margin * usual
     return docs.filter((found["lang"] != UNDETERMINED) & fluent)
