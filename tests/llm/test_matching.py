@@ -81,6 +81,31 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_no_two_texts_are_compared_twice_in_a_round(spark, monkeypatch):
+    """Made-up texts: copies of one text with a third of it changed in turn, so many sketches are shared by unlike texts."""
+    base, rows, compared = words(5, 120), [], []
+    for i in range(90):
+        copy, rng = list(base), random.Random(i)
+        start = rng.randrange(80)
+        copy[start : start + 40] = words(100 + i % 30, 40)
+        copy[rng.randrange(120)] = "new"
+        rows.append((i, " ".join(copy)))
+    stored = near_duplicates._stored
+
+    def watched(df, path):
+        out = stored(df, path)
+        if "/pairs-" in path:
+            compared.append(out)
+        return out
+
+    monkeypatch.setattr(near_duplicates, "_stored", watched)
+    near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(compared) > 1
+    for pairs in compared[1:]:
+        pairs = [frozenset((r["a"], r["b"])) for r in pairs.collect()]
+        assert pairs and len(pairs) == len(set(pairs))
+
+
 def word_edits(a, b):
     """Least number of words to insert, delete or replace."""
     row = list(range(len(b) + 1))

@@ -10,9 +10,10 @@ word costs little more than itself. Linked documents form classes.
 A sketch can be shared by thousands of texts, so its pairs are not formed at
 once. In each round some members of each sketch, its centres, are compared with
 all others that are not in their class yet, and classes are joined. Centres come
-from the smallest classes and leave the sketch afterwards; it is done when one
-class is left. So a large group of copies is settled by few comparisons, no link
-between sketch partners is lost, and each round stays in proportion to the input.
+from the smallest classes and leave their sketches afterwards; a sketch is done
+when one class is left. So a large group of copies is settled by few comparisons
+and no link between sketch partners is lost. Two texts that share several sketches
+meet in one of them only.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ from tidemark.sources.tables import fresh_dir
 WORDS = 5
 SKETCHES = 16
 PICKED = 3
-#: Pairs compared in one round, by posting.
-PAIRS = 4
+#: Partners that a round may look at, by posting.
+PARTNERS = 64
+#: Parts that the comparisons with one text are dealt to.
+PARTS = 64
 _SALTS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -148,10 +151,9 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """Smallest linked id of each id in ``edges(a, b)``: columns id and class_id.
 
     Alternates between joining every larger and every smaller neighbour to the
-    smallest one until nothing changes; neighbours are never gathered in a list.
+    smallest one until only stars are left; neighbours are never gathered in a list.
     """
     edges = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    seen = None
     for step in range(1_000):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -160,10 +162,11 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         edges = _stored(small.select("e.*").filter("a != b").distinct(), f"{folder}/{step}")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        # Done when each id has one smaller neighbour, which itself has none.
+        ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("up")), F.struct(F.col("b").alias("id"), F.lit(0).alias("up")))).alias("e"))
+        ends = ends.groupBy("e.id").agg(F.sum("e.up").alias("up"), F.min("e.up").alias("least"))
+        if not ends.agg(F.count_if(F.expr("up > 1 or up > least"))).first()[0]:
             break
-        seen = state
     return edges.select(F.col("a").alias("id"), F.col("b").alias("class_id"))
 
 
@@ -214,49 +217,70 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     posted = posted.join(own, "doc_id", "left").select("key", "doc_id", words.alias("words"), (words - _words_of_own("own", "runs")).alias("common"))
     posted = _stored(posted.filter(F.col("common") >= threshold * F.col("words")), f"{folder}/bounded")
 
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
+    def linked(pairs: DataFrame, step: int) -> DataFrame:
         """The pairs (a, b) whose texts are similar enough."""
+        pairs = _stored(pairs.withColumn("part", F.pmod(F.xxhash64("a"), F.lit(PARTS))), f"{folder}/pairs-{step}")
         left = sequences.select(F.col("doc_id").alias("a"), F.col("short").alias("left"))
         right = sequences.select(F.col("doc_id").alias("b"), F.col("short").alias("right"))
+        # A centre can be in most of the pairs, so each part of them gets a copy of its runs.
+        right = pairs.select("b", "part").distinct().join(right, "b")
         similarity = F.arrow_udf(lambda x, y: _similarities(x, y, threshold), DoubleType())
-        pairs = pairs.distinct().join(left, "a").join(right, "b")
-        return _stored(pairs.filter(similarity("left", "right") >= threshold).select("a", "b"), f"{folder}/{name}")
+        pairs = pairs.join(left, "a").join(right, ["b", "part"])
+        return _stored(pairs.filter(similarity("left", "right") >= threshold).select("a", "b"), f"{folder}/links-{step}")
 
-    # A round compares at most PAIRS pairs for each posting of the first one; fewer postings get more centres.
+    def unsettled(waiting: DataFrame) -> DataFrame:
+        """Postings of the keys that more than one class is left of."""
+        split = waiting.groupBy("key").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).filter("lo < hi")
+        return waiting.join(split.select("key"), "key")
+
+    def joined_classes(name: int | str) -> DataFrame:
+        """Classes by all links so far."""
+        return connected_components(reduce(DataFrame.unionByName, links), f"{folder}/classes-{name}").withColumnRenamed("id", "doc_id")
+
+    # A round looks at about PARTNERS partners for each posting of the first one; fewer postings get more centres.
     links: list[DataFrame] = []
     postings = waiting_now = posted.count()
-    classes = spark.createDataFrame([], "doc_id long, class_id long")
     waiting = posted.withColumn("class_id", F.col("doc_id"))
+    possible = F.least("x.common", "y.common") >= threshold * F.greatest("x.words", "y.words")
     while waiting_now:
         step = len(links)
-        centred = PAIRS * postings // waiting_now if step else 1
-        sizes = waiting.groupBy("key", "class_id").agg(F.count("*").alias("members"))
-        smallest = Window.partitionBy("key").orderBy("members", F.col("words") - F.col("common"), "words", "doc_id")
-        centres = waiting.join(sizes, ["key", "class_id"]).withColumn("place", F.row_number().over(smallest))
-        centres = _stored(centres.filter(F.col("place") <= centred).select(waiting.columns), f"{folder}/centres-{step}")
-        x, y = waiting.alias("x"), centres.alias("y")
-        possible = F.least("x.common", "y.common") >= threshold * F.greatest("x.words", "y.words")
-        pairs = x.join(y, "key").filter((F.col("x.class_id") != F.col("y.class_id")) & possible)
         if step:
+            sizes = waiting.groupBy("key", "class_id").agg(F.count("*").alias("members"))
+            smallest = Window.partitionBy("key").orderBy("members", F.col("words") - F.col("common"), "words", "doc_id")
+            ranked = waiting.join(sizes, ["key", "class_id"]).withColumn("place", F.row_number().over(smallest))
+            chosen = ranked.filter(F.col("place") <= PARTNERS * postings // waiting_now).select("doc_id", F.lit(True).alias("central"))
+            waiting = waiting.join(chosen.distinct(), "doc_id", "left").withColumn("central", F.col("central").isNotNull())
+            waiting = _stored(waiting, f"{folder}/centred-{step}")
+            x, y = waiting.alias("x"), waiting.filter("central").alias("y")
+            once = ~F.col("x.central") | (F.col("x.doc_id") > F.col("y.doc_id"))
+            first_shared = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
+            pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class_id") != F.col("y.class_id")) & possible & once & first_shared)
             pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+            # Centres meet all others of their keys.
+            waiting = unsettled(waiting.filter("not central").drop("central"))
         else:
             # Most copies are linked by one comparison, which saves those with the centres of their other sketches.
-            nearest = F.min(F.struct(F.col("y.words") - F.col("y.common"), "y.doc_id")).alias("c")
+            centre = F.min(F.struct(F.col("words") - F.col("common"), "words", "doc_id", "common")).alias("y")
+            x, y = waiting.alias("x"), waiting.groupBy("key").agg(centre).select("key", "y.*").alias("y")
+            nearest = F.min(F.struct(F.col("y.words") - F.col("y.common"), "y.words", "y.doc_id")).alias("c")
+            pairs = x.join(y, "key").filter((F.col("x.doc_id") != F.col("y.doc_id")) & possible)
             pairs = pairs.groupBy(F.col("x.doc_id").alias("a")).agg(nearest).select("a", F.col("c.doc_id").alias("b"))
-        links.append(linked(pairs, f"links-{step}"))
-        if not links[-1].isEmpty():
-            classes = connected_components(reduce(DataFrame.unionByName, links), f"{folder}/classes-{step}")
-            classes = classes.withColumnRenamed("id", "doc_id")
-        if step:
-            # These centres have met all others of their keys.
-            waiting = waiting.join(centres, ["key", "doc_id"], "left_anti")
-        # A key is done when one class is left.
-        waiting = waiting.drop("class_id").join(classes, "doc_id", "left")
+        links.append(linked(pairs, step))
+        if not step:
+            # Each text has one link at most, so two steps along them lead most copies to the same one.
+            after = links[0].select(F.col("a").alias("b"), F.col("b").alias("c"))
+            classes = links[0].join(after, "b", "left").select(F.col("a").alias("doc_id"), F.coalesce("c", "b").alias("class_id"))
+        elif waiting.count():
+            classes = joined_classes(step)
+        else:
+            break
+        waiting = waiting.select("key", "doc_id", "words", "common").join(classes, "doc_id", "left")
         waiting = waiting.withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        split = waiting.groupBy("key").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).filter("lo < hi")
-        waiting = _stored(waiting.join(split.select("key"), "key"), f"{folder}/waiting-{step}")
+        waiting = waiting.withColumn("keys", F.collect_list("key").over(Window.partitionBy("doc_id")))
+        waiting = _stored(unsettled(waiting), f"{folder}/waiting-{step}")
         waiting_now = waiting.count()
 
+    classes = joined_classes("all") if links else spark.createDataFrame([], "doc_id long, class_id long")
     named = firsts.join(classes, "doc_id", "left")
     named = named.select("digest", F.coalesce("class_id", "doc_id").alias("class_id"))
     alone = sketches.filter("runs = 0").select("doc_id", F.col("doc_id").alias("class_id"))
