@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidemark.llm import byte_pairs, chat, shards, token_files
@@ -55,6 +56,20 @@ def test_token_files_hold_all_ids_in_order(spark, scratch):
         start += len(ids)
 
 
+def test_recurring_pieces_are_encoded_once(monkeypatch):
+    """Made-up batches: a few words recur, the others fill the memory for known pieces."""
+    monkeypatch.setattr(token_files.CachedTokenizer, "LIMIT", 100)
+    tokenizer = token_files.CachedTokenizer(open(tokenizer_file(token_files.TOKENIZER_FILE)).read())
+    learned, learn = [], tokenizer._learn
+    monkeypatch.setattr(tokenizer, "_learn", lambda pieces: (learned.extend(pieces), learn(pieces)))
+    for batch in range(6):
+        rows = [f"the river {batch}x{i} river the" for i in range(80)] + ["", None, " a  b ", "the"]
+        ids = tokenizer.encode(pa.array(rows), 7)
+        whole = tokenizer.tokenizer.encode_batch([text or "" for text in rows], add_special_tokens=False)
+        assert ids.to_pylist() == [[*text.ids, 7] for text in whole]
+    assert learned.count("river") == learned.count("the") == 1
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i, "x" * (i % 90)) for i in range(3000)] + [(5000, "y" * 4000), (5001, None)] + [(5002, "z" * 300)] * 9
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("bits", F.lit("mine"))

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -61,38 +62,43 @@ class CachedTokenizer:
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        split = [None if "  " in text or text.endswith(" ") else text.split(" ") for text in texts]
+    def encode(self, texts: pa.Array, end: int) -> pa.ListArray:
+        """Ids of each text, closed by ``end``; a null text counts as empty."""
+        texts = texts.fill_null("")
+        whole = pc.or_(pc.match_substring(texts, "  "), pc.ends_with(texts, " "))
+        split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        starts, pieces = split.offsets.to_numpy(), split.flatten()
+        firsts = pc.if_else(whole, texts, pieces.take(pa.array(starts[:-1])))
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
         if len(self.known) > self.LIMIT:
-            self.known.clear()
-        new: set[str] = set()
-        for pieces in split:
-            if pieces:
-                new.update(pieces[1:])
-        self._learn([piece for piece in new if piece and piece not in self.known])
-        firsts = self.tokenizer.encode_batch_fast(
-            [text if pieces is None else pieces[0] for text, pieces in zip(texts, split)], add_special_tokens=False
-        )
-        out = []
-        for first, pieces in zip(firsts, split):
-            head = np.array(first.ids, "<u4").tobytes()
-            out.append(head if pieces is None else head + b"".join(map(self.known.__getitem__, pieces[1:])))
-        return out
+            # What occurs again is worth its room; most pieces occur once.
+            self.known = {piece: self.known[piece] for piece in distinct if piece in self.known}
+        self._learn([piece for piece in distinct if piece and piece not in self.known])
+
+        rows = [self.known.get(piece, b"") for piece in distinct]
+        for first in self.tokenizer.encode_batch_fast(firsts.to_pylist(), add_special_tokens=False):
+            rows.append(np.array(first.ids, "<u4").tobytes())
+        rows.append(np.array([end], "<u4").tobytes())
+        bounds = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+        order = pieces.indices.to_numpy().copy()
+        order[starts[:-1]] = len(distinct) + np.arange(len(texts))
+        found = ids.take(pa.array(np.insert(order, starts[1:], len(rows) - 1)))
+        ends = found.offsets.to_numpy()[starts + np.arange(len(starts))]
+        return pa.ListArray.from_arrays(pa.array(ends), found.values)
 
 
 def encode_documents(text: str | Column, path: str | None = None, end: int = END_OF_DOCUMENT) -> Column:
     """Token ids of a text, closed by ``end``; a null text counts as empty."""
     with open(path or tokenizer_file(TOKENIZER_FILE), encoding="utf-8") as file:
         shipped = SparkSession.active().sparkContext.broadcast(CachedTokenizer(file.read()))
-    close = np.array([end], "<u4").tobytes()
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = [ids + close for ids in shipped.value.encode([text or "" for text in batch.to_pylist()])]
-            ends = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+            yield shipped.value.encode(batch, end)
 
     return encode(text)
 
