@@ -47,6 +47,19 @@ def test_toxic_phrase_of_ordinary_words(spark):
     assert bad > 0.5 > good
 
 
+def test_letters_of_many_words_are_judged_at_once():
+    """Made-up ratios for some of the letter runs of random words."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcé漢𝒳1", k=rng.randrange(1, 12))) for _ in range(500)]
+    runs = sorted({run for word in words for run in toxicity._runs(word)})
+    seen = {run: rng.uniform(-2, 2) for run in rng.sample(runs, len(runs) // 3)}
+    unseen = {run[:-1]: rng.uniform(-2, 2) for run in rng.sample(runs, len(runs) // 3)}
+    found = toxicity.LetterModel.of(seen, unseen).ratios(words)
+    for word, ratio in zip(words, found):
+        expected = sum(seen[run] if run in seen else unseen.get(run[:-1], 0.0) for run in toxicity._runs(word))
+        assert ratio == pytest.approx(expected, abs=1e-9)
+
+
 def test_left_contexts_are_counted_over_all_documents(spark):
     docs = spark.createDataFrame([(i, f"a{i % 70} b c") for i in range(200)] + [(200, None)], "doc_id long, text string")
     words = np.sort(np.array([xxhash.xxh64_intdigest(w) | 1 for w in ("b", "c")], np.uint64))

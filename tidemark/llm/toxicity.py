@@ -20,11 +20,12 @@ from math import log
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidemark.llm.corpus import WORD, held_out, mix, shingles, table, text_slices
 
@@ -69,20 +70,61 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, len(keys))
 
 
+def _hash_runs(letters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of contexts and of whole runs, from code points by place in the run, 0 where it is shorter."""
+    context = np.zeros(len(letters[-1]), np.uint64)
+    for points in letters[:-1]:
+        context = (context + points) * np.uint64(0x9E3779B97F4A7C15)
+    return mix(context), mix(context + letters[-1])
+
+
+def _listed_runs(runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    padded = np.array([run.rjust(CONTEXT + 1, "\0") for run in runs], f"<U{CONTEXT + 1}")
+    return _hash_runs(list(padded.view(np.uint32).reshape(-1, CONTEXT + 1).T.astype(np.uint64)))
+
+
 @dataclass
 class LetterModel:
-    """Log-likelihood ratios of letter runs, toxic over ordinary.
+    """Log-likelihood ratios of letter runs, toxic over ordinary, by sorted hashes.
 
-    ``seen`` holds runs that a class has; ``unseen`` holds, by context, the ratio
-    of the classes' backoff weights, as their shared probability cancels out.
+    ``seen`` belongs to ``runs`` that a class has; ``unseen`` to ``contexts``: the ratio
+    of the classes' backoff weights, as their shared probability cancels out. Both
+    end with a 0 for what is not listed.
     """
 
-    seen: dict[str, float]
-    unseen: dict[str, float]
-
-    def ratio(self, word: str) -> float:
-        seen, unseen = self.seen, self.unseen
-        return sum(seen[run] if run in seen else unseen.get(run[:-1], 0.0) for run in _runs(word))
+    runs: np.ndarray
+    seen: np.ndarray
+    contexts: np.ndarray
+    unseen: np.ndarray
+
+    @classmethod
+    def of(cls, seen: dict[str, float], unseen: dict[str, float]) -> LetterModel:
+        runs = _listed_runs(list(seen))[1]
+        contexts = _listed_runs([f"{context}$" for context in unseen])[0]
+        tables = []
+        for hashes, ratios in ((runs, seen), (contexts, unseen)):
+            order = np.argsort(hashes)
+            tables += [hashes[order], np.append(np.array(list(ratios.values()), float)[order], 0.0)]
+        return cls(*tables)
+
+    def ratios(self, words: list[str]) -> np.ndarray:
+        """Sum of the ratios of all letters, for each word."""
+        points = np.frombuffer("".join(f"^{word}$" for word in words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        starts = np.cumsum(sizes) - sizes
+        place = np.arange(len(points)) - np.repeat(starts, sizes)
+        letters = []
+        for back in range(CONTEXT, -1, -1):
+            earlier = np.zeros(len(points), np.uint64)
+            earlier[back:] = points[: len(points) - back]
+            letters.append(np.where(place >= back, earlier, 0))
+        contexts, runs = _hash_runs(letters)
+        at = _find(self.runs, runs)
+        found = self.seen[at]
+        missing = at == len(self.runs)
+        found[missing] = self.unseen[_find(self.contexts, contexts[missing])]
+        found[starts] = 0.0
+        return np.add.reduceat(found, starts)
 
 
 @dataclass
@@ -105,20 +147,26 @@ class ToxicityModel:
     rest: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
-    def ratios(self, text: str, known: KnownWords) -> np.ndarray:
-        """Log-likelihood ratio of each word of a text after the word before it."""
-        number = known.numbers(WORD.findall(text.lower()))
-        hashes = np.concatenate((np.zeros(1, np.uint64), known.hashes[number]))
-        rest = np.concatenate((self.rest[-1:], known.rest[number[:-1]]))[: len(number)]
-        both = self.paired[_find(self.pairs, shingles(hashes, 2))[: len(number)]] + rest * known.single[number]
+    def ratios(self, texts: list[list[str]], known: KnownWords) -> np.ndarray:
+        """Log-likelihood ratio of each word of all texts after the word before it."""
+        number = known.numbers([word for words in texts for word in words])
+        row = np.insert(number, np.cumsum([0, *map(len, texts)]), known.START)
+        word = row[1:] != known.START
+        paired = self.paired[_find(self.pairs, shingles(known.hashes[row], 2)[word])]
+        both = paired + known.rest[row[:-1][word]] * known.single[number]
         return np.log(both[:, 1] / both[:, 0])
 
     def evidence(self, texts: list[str], known: KnownWords) -> np.ndarray:
         """For each text: the logarithm of its words' mean likelihood ratio, and their mean log-ratio."""
         out = np.zeros((len(texts), 2))
-        for i, text in enumerate(texts):
-            ratios = self.ratios(text, known)
-            if len(ratios):
+        split = [WORD.findall(text.lower()) for text in texts]
+        if not any(split):
+            return out
+        found, end = self.ratios(split, known), 0
+        for i, words in enumerate(split):
+            if words:
+                ratios = found[end : end + len(words)]
+                end += len(words)
                 top = ratios.max()
                 out[i] = top + np.log(np.exp(ratios - top).mean()), ratios.mean()
         return out
@@ -128,9 +176,13 @@ class ToxicityModel:
 
 
 class KnownWords:
-    """What a model says about the words met so far, for a bounded number of words."""
+    """What a model says about the words met so far, for a bounded number of words.
+
+    The first row of the tables stands for the start of a text.
+    """
 
     LIMIT = 150_000
+    START = 0
 
     def __init__(self, model: ToxicityModel) -> None:
         self.model = model
@@ -138,8 +190,8 @@ class KnownWords:
 
     def _clear(self) -> None:
         self.number: dict[str, int] = {}
-        self.hashes = np.zeros(0, np.uint64)
-        self.single = self.rest = np.zeros((0, 2))
+        self.hashes = np.zeros(1, np.uint64)
+        self.single, self.rest = np.zeros((1, 2)), self.model.rest[-1:]
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """Row of each word in the tables, which are extended by new words."""
@@ -152,11 +204,11 @@ class KnownWords:
         return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
 
     def _add(self, words: list[str]) -> None:
-        model, first = self.model, len(self.number)
+        model, first = self.model, len(self.number) + 1
         self.number.update(zip(words, range(first, first + len(words))))
         hashes = np.array([xxhash.xxh64_intdigest(word) | 1 for word in words], np.uint64)
         at = _find(model.words, hashes)
-        toxic = 1 / (1 + np.exp(-np.clip([model.letters.ratio(word) for word in words], -30, 30)))
+        toxic = 1 / (1 + np.exp(-np.clip(model.letters.ratios(words), -30, 30)))
         split = np.column_stack((1 - toxic, toxic))
         single = model.single[at] + model.open * model.shared[at, None] * split
         if first + len(words) > len(self.hashes):
@@ -265,20 +317,32 @@ def _left_contexts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     """
     shipped = docs.sparkSession.sparkContext.broadcast(words)
 
-    def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, smallest = _Hashes(), _Smallest(len(shipped.value) + 1)
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"].to_pylist()):
                 hashes = np.concatenate([known.of(text) for text in part])
                 left, word = hashes[:-1], hashes[1:]
                 left, word = left[word != 0], _find(shipped.value, word[word != 0])
                 smallest.add(word, (mix(left * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)) >> np.uint64(1)).astype(np.int64))
         word, left = smallest.rows()
-        yield pd.DataFrame({"word": word, "left": left})
+        words, first = np.unique(word, return_index=True)
+        lists = pa.ListArray.from_arrays(np.append(first, len(left)).astype(np.int32), left)
+        for start in range(0, len(words), 10_000):
+            rows = slice(start, start + 10_000)
+            yield pa.RecordBatch.from_arrays([pa.array(words[rows]), lists[rows]], ["word", "left"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        smallest = _Smallest(len(shipped.value) + 1)
+        for batch in batches:
+            sizes = pc.list_value_length(batch["left"]).to_numpy()
+            smallest.add(np.repeat(batch["word"].to_numpy(), sizes), batch["left"].flatten().to_numpy())
+        word, left = smallest.rows()
+        words, first, n = np.unique(word, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n), pa.array(left[first + n - 1])], ["word", "n", "top"])
 
-    place = F.dense_rank().over(Window.partitionBy("word").orderBy("left"))
-    found = docs.select("text").mapInPandas(contexts, "word int, left long").withColumn("place", place)
-    found = found.filter(F.col("place") <= _Smallest.FEW).groupBy("word").agg(F.max("place").alias("n"), F.max("left").alias("top")).toPandas()
+    found = docs.select("text").mapInArrow(contexts, "word int, left array<long>")
+    found = found.repartition("word").mapInArrow(merge, "word int, n long, top long").toPandas()
     n = found["n"].to_numpy(float)
     out = np.zeros(len(words) + 1)
     out[found["word"].to_numpy(np.int64)] = np.where(n < _Smallest.FEW, n, (n - 1) / ((found["top"] + 1.0) / 2**63))
@@ -405,7 +469,7 @@ def _letter_model(runs: pd.DataFrame) -> LetterModel:
             for k in (1, 0)
         )
         seen[run] = log(toxic / ordinary)
-    return LetterModel(seen, {h: log(backoff(c, 1) / backoff(c, 0)) for h, c in contexts.items()})
+    return LetterModel.of(seen, {h: log(backoff(c, 1) / backoff(c, 0)) for h, c in contexts.items()})
 
 
 def toxicity_score(model: ToxicityModel, text: str | Column) -> Column:
